@@ -54,22 +54,27 @@ def top_n_with_ties(scores: DataFrame, n: int = 5, key: str = "word",
     return kept.join(F.broadcast(ranks), score).select(key, score, "rank")
 
 
-def _reduce_counters(counts: Counter, capacity: int) -> Counter:
-    """Misra-Gries reduction: subtract the ``capacity + 1``-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    floor = sorted(counts.values(), reverse=True)[capacity]
-    return Counter({w: c - floor for w, c in counts.items() if c > floor})
+def _summaries(capacity: int):
+    """Per-task Misra-Gries summaries of a ``word`` column, folded batch by batch.
 
+    Each task emits at most ``capacity`` ``(word, counter)`` rows and one row
+    with its total word count. The function is self-contained so it ships to
+    Python workers by value.
+    """
+    def reduce_counters(counts: Counter) -> Counter:
+        # subtract the (capacity + 1)-th largest counter and keep what stays positive
+        if len(counts) <= capacity:
+            return counts
+        floor = sorted(counts.values(), reverse=True)[capacity]
+        return Counter({w: c - floor for w, c in counts.items() if c > floor})
 
-def _summaries(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: Counter = Counter()
         total = 0
         for batch in batches:
             total += len(batch)
             counters.update(batch["word"].value_counts().to_dict())
-            counters = _reduce_counters(counters, capacity)
+            counters = reduce_counters(counters)
         rows = list(counters.items())
         yield pd.DataFrame({"word": [w for w, _ in rows] + [None],
                             "counter": [c for _, c in rows] + [0],

@@ -64,9 +64,8 @@ def pair_mutual_details(spark: SparkSession, data_dir: str, a: int | None = None
                         b: int | None = None) -> DataFrame:
     """Profiled common friends of users ``a`` and ``b``.
 
-    Without explicit ids, the job picks the pair with the most common
-    friends among users who are not friends themselves (the first in id
-    order on ties), so the job always has a meaningful pair to report on.
+    Without explicit ids the job reports on the two users with the most
+    friendship edges (the first in id order on ties).
     """
     adjacency = _adjacency(spark, data_dir)
     if a is None or b is None:
@@ -75,14 +74,12 @@ def pair_mutual_details(spark: SparkSession, data_dir: str, a: int | None = None
 
 
 def default_detail_pair(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """The best-connected pair of non-friends, from the suggestion ranking."""
-    best = (graph.friend_suggestions(_edges(spark, data_dir), k=1)
-            .where(F.col("user_id") < F.col("suggested_id"))
-            .orderBy(F.desc("n_mutual"), "user_id", "suggested_id")
-            .limit(1).collect())
-    if not best:
-        raise ValueError("the graph has no pair of users with a common friend")
-    return int(best[0]["user_id"]), int(best[0]["suggested_id"])
+    """The two users with the most friendship edges."""
+    top = (graph.edge_degrees(_edges(spark, data_dir))
+           .orderBy(F.desc("degree"), "user_id").limit(2).collect())
+    if len(top) < 2:
+        raise ValueError("the graph has fewer than two users with friends")
+    return int(top[0]["user_id"]), int(top[1]["user_id"])
 
 
 def youngest_friend_age(spark: SparkSession, data_dir: str, as_of_year: int = 2018) -> DataFrame:

@@ -53,7 +53,14 @@ def test_frequent_words_meet_their_guarantees(spark, phi, eps):
         assert abs(est - exact[word]) <= eps * total
 
 
-def test_counter_reduction_bounds_memory():
-    counts = Counter({w: c for w, c in zip("abcdefgh", [9, 8, 7, 6, 5, 4, 3, 2])})
-    reduced = words._reduce_counters(counts, 3)
-    assert len(reduced) <= 3 and reduced == Counter({"a": 3, "b": 2, "c": 1})
+def test_task_summary_bounds_memory():
+    import pandas as pd
+    batches = [pd.DataFrame({"word": list("aaaaaaaaabbbbbbbbcccccccdddddd")}),
+               pd.DataFrame({"word": list("eeeeeffffggghh")})]
+    [summary] = list(words._summaries(3)(iter(batches)))
+    counters = summary.dropna(subset=["word"])
+    assert len(counters) <= 3
+    assert summary["words"].sum() == 44
+    exact = {"a": 9, "b": 8, "c": 7, "d": 6, "e": 5, "f": 4, "g": 3, "h": 2}
+    for w, c in zip(counters["word"], counters["counter"]):
+        assert exact[w] - 44 / 4 <= c <= exact[w]
