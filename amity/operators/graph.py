@@ -102,26 +102,35 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 # Triangles and common friends
 # --------------------------------------------------------------------------
 
-def oriented_edges(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst)``."""
-    degrees = edge_degrees(edges) if degrees is None else degrees
-    deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
-    deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
-    ranked = edges.join(deg_a, "user_a").join(deg_b, "user_b")
+def oriented_edges(edges: DataFrame) -> DataFrame:
+    """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst)``.
+
+    Degrees come from a window over each user's edge rows, and the two
+    ends' degrees meet again in one grouping by the pair: two shuffles of
+    the edge set, with no join against a per-user table.
+    """
+    directed = _both_directions(edges).withColumn(
+        "degree", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    lower = F.col("user_id") < F.col("partner_id")
+    pairs = (directed.groupBy(F.least("user_id", "partner_id").alias("user_a"),
+                              F.greatest("user_id", "partner_id").alias("user_b"))
+             .agg(F.max(F.when(lower, F.col("degree"))).alias("deg_a"),
+                  F.max(F.when(~lower, F.col("degree"))).alias("deg_b")))
     a_first = (F.col("deg_a") < F.col("deg_b")) | (
         (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b")))
-    return ranked.select(
+    return pairs.select(
         F.when(a_first, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
         F.when(a_first, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"))
 
 
-def triangles(edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as ``(apex, user_a, user_b)`` with ``user_a < user_b``.
 
     ``apex`` is the triangle's lowest-ranked vertex; ``(user_a, user_b)`` is
-    the edge opposite to it.
+    the edge opposite to it. Both sides of the wedge join are the same
+    oriented edge set, so Spark shuffles it once and reuses the exchange.
     """
-    oriented = oriented_edges(edges, degrees)
+    oriented = oriented_edges(edges)
     x, y = oriented.alias("x"), oriented.alias("y")
     wedges = x.join(y, (F.col("x.src") == F.col("y.src")) & (F.col("x.dst") < F.col("y.dst")))
     open_pairs = wedges.select(F.col("x.src").alias("apex"),
@@ -170,7 +179,7 @@ def mutual_friend_counts(edges: DataFrame, keep_zero: bool = True) -> DataFrame:
 def user_triangle_counts(edges: DataFrame) -> DataFrame:
     """Per user with an edge: partner count and triangles through the user."""
     degrees = edge_degrees(edges)
-    through = (triangles(edges, degrees)
+    through = (triangles(edges)
                .select(F.explode(F.array("apex", "user_a", "user_b")).alias("user_id"))
                .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_triangles")))
     return (degrees.join(through, "user_id", "left")

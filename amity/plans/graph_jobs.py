@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity import tables
 from amity.operators import graph
+from amity.session import materialize
 
 
 def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,12 +18,17 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.undirected_edges(_adjacency(spark, data_dir))
+    """The edge set, written once to the shared folder.
+
+    Triangle listing, degrees and the final joins all read the edges; the
+    written copy keeps them from re-running the listing shuffle per branch.
+    """
+    return materialize(graph.undirected_edges(_adjacency(spark, data_dir)))
 
 
 def friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean undirected friendship edges, each once, smaller id first."""
-    return _edges(spark, data_dir)
+    return graph.undirected_edges(_adjacency(spark, data_dir))
 
 
 def asymmetric_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def pair_mutual_details(spark: SparkSession, data_dir: str, a: int | None = None
 
 def default_detail_pair(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     """The two users with the most friendship edges."""
-    top = (graph.edge_degrees(_edges(spark, data_dir))
+    top = (graph.edge_degrees(graph.undirected_edges(_adjacency(spark, data_dir)))
            .orderBy(F.desc("degree"), "user_id").limit(2).collect())
     if len(top) < 2:
         raise ValueError("the graph has fewer than two users with friends")

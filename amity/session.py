@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution re-plans joins from
 #: runtime sizes (broadcasting a side only when its measured size is below
@@ -52,3 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path below the shared folder, unique to this call."""
     return "/".join([checkpoint_root(spark), "amity", *parts, uuid.uuid4().hex])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back (lineage cut).
+
+    For an intermediate result that several branches of a job read: each
+    branch then scans the written copy instead of recomputing it, and a lost
+    executor cannot force the upstream shuffles to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
