@@ -126,3 +126,12 @@ def test_batch_jobs_agree(spark):
     assert joined.count() == scores.count() == labels.count()
     bad = joined.where(sent.sentiment_label(F.col("compound")) != F.col("sentiment")).count()
     assert bad == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job", ["decode_messages", "message_rejects"])
+def test_decoding_matches_reference_sql(spark, folder, job):
+    from amity.plans.reference import reference_sql
+    from tests.helpers import assert_same, duck
+    path = data_dir(folder)
+    assert_same(getattr(message_jobs, job)(spark, path), duck(path), reference_sql(job))

@@ -137,3 +137,12 @@ def test_als_beats_the_mean(spark):
     assert got.mse < got.base
     summary = ml_jobs.als_holdout_mse(spark, path).first()
     assert summary.n_scored == got.n and summary.mse == pytest.approx(got.mse, rel=1e-3)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job", ["holdout_split", "naive_bayes_predict"])
+def test_split_and_bayes_match_reference_sql(spark, folder, job):
+    from amity.plans.reference import reference_sql
+    from tests.helpers import assert_same, duck
+    path = data_dir(folder)
+    assert_same(getattr(ml_jobs, job)(spark, path), duck(path), reference_sql(job))
