@@ -187,6 +187,23 @@ def user_triangle_counts(edges: DataFrame) -> DataFrame:
                     F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles")))
 
 
+def canonical_pairs(edges: DataFrame, order: str = "numeric") -> DataFrame:
+    """Name each edge's ends ``user_a``/``user_b`` in numeric or text order.
+
+    ``order='text'`` compares the decimal strings, so (9, 10) becomes
+    (10, 9), the order of line-oriented tools that sort ids as text.
+    """
+    if order == "numeric":
+        return edges
+    if order != "text":
+        raise ValueError("order must be 'numeric' or 'text'")
+    swap = F.col("user_a").cast("string") > F.col("user_b").cast("string")
+    rest = [c for c in edges.columns if c not in ("user_a", "user_b")]
+    return edges.select(F.when(swap, F.col("user_b")).otherwise(F.col("user_a")).alias("user_a"),
+                        F.when(swap, F.col("user_a")).otherwise(F.col("user_b")).alias("user_b"),
+                        *rest)
+
+
 def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows with most common friends; ties broken by the pair ids."""
     return counts.orderBy(F.desc("n_mutual"), "user_a", "user_b").limit(k)
@@ -296,16 +313,22 @@ def profile_ages(profiles: DataFrame, as_of_year: int = 2018) -> DataFrame:
 
 
 def youngest_friend_age(adjacency: DataFrame, profiles: DataFrame, as_of_year: int = 2018,
-                        max_lookup_rows: int = 2_000_000) -> DataFrame:
+                        max_lookup_rows: int = 2_000_000,
+                        missing_age: int | None = None) -> DataFrame:
     """Per user with a listed friend, the smallest known friend age.
 
-    Lists are used as given: one-sided and self listings count.
+    Lists are used as given: one-sided and self listings count. A user
+    with no known friend age gets null, or ``missing_age`` when given (a
+    sentinel such as 10000 ranks such users first in the top list).
     """
     ages = profiles.select(F.col("user_id").alias("friend_id"),
                            age_in_year("dob", as_of_year).alias("age"))
     ages = broadcast_if_small(ages, max_lookup_rows)
+    youngest = F.min("age")
+    if missing_age is not None:
+        youngest = F.coalesce(youngest, F.lit(missing_age))
     return (friend_listings(adjacency).join(ages, "friend_id", "left")
-            .groupBy("user_id").agg(F.min("age").cast("int").alias("min_age")))
+            .groupBy("user_id").agg(youngest.cast("int").alias("min_age")))
 
 
 def top_youngest_friend_age(min_ages: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:

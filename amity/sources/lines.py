@@ -117,6 +117,10 @@ def parse_item_matrix(lines: DataFrame) -> DataFrame:
                         ratings.alias("ratings"))
 
 
+def read_item_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return parse_item_matrix(read_lines(spark, path))
+
+
 def parse_labeled(lines: DataFrame) -> DataFrame:
     """``id,x1,...,xn,label`` into ``(row_id, features, label)``."""
     parts = F.split(F.col("value"), ",", -1)
@@ -128,6 +132,10 @@ def parse_labeled(lines: DataFrame) -> DataFrame:
                         F.when(n >= 2, F.element_at(parts, -1)).try_cast("int").alias("label"))
 
 
+def read_labeled(spark: SparkSession, path: str) -> DataFrame:
+    return parse_labeled(read_lines(spark, path))
+
+
 # -------------------------------------------------------------------- scores
 
 SCORE_SCHEMA = [("key", "string"), ("score", "bigint")]

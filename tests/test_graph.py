@@ -176,3 +176,12 @@ def test_pair_details_matches_brute_force(spark):
         WHERE pr.user_id IN (SELECT y FROM p WHERE x = {a})
           AND pr.user_id IN (SELECT y FROM p WHERE x = {b})""").fetchone()[0]
     assert [(r.user_a, r.user_b, r.details) for r in got] == [(min(a, b), max(a, b), want)]
+
+
+def test_reference_style_options(spark, adjacency, profiles):
+    sentinel = graph.youngest_friend_age(adjacency, profiles, missing_age=10000)
+    assert {r.user_id: r.min_age for r in sentinel.collect()}[10] == 10000
+    top = graph.top_youngest_friend_age(sentinel, profiles, 2).collect()
+    assert [r.user_id for r in top] == [10, 3]
+    edges = spark.createDataFrame([(9, 10), (1, 2)], "user_a long, user_b long")
+    assert _rows(graph.canonical_pairs(edges, "text")) == [(1, 2), (10, 9)]
