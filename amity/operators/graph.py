@@ -105,20 +105,18 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 def oriented_edges(edges: DataFrame) -> DataFrame:
     """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst)``.
 
-    Degrees come from a window over each user's edge rows, and the two
-    ends' degrees meet again in one grouping by the pair: two shuffles of
-    the edge set, with no join against a per-user table.
+    Degrees are a grouped count (pre-aggregated before its shuffle) joined
+    to both ends. A hub's edges meet its degree through a join, which
+    adaptive execution can split, rather than through a window, which
+    would hold all of a hub's edges in one task.
     """
-    directed = _both_directions(edges).withColumn(
-        "degree", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
-    lower = F.col("user_id") < F.col("partner_id")
-    pairs = (directed.groupBy(F.least("user_id", "partner_id").alias("user_a"),
-                              F.greatest("user_id", "partner_id").alias("user_b"))
-             .agg(F.max(F.when(lower, F.col("degree"))).alias("deg_a"),
-                  F.max(F.when(~lower, F.col("degree"))).alias("deg_b")))
+    degrees = edge_degrees(edges)
+    deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
+    deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
+    ranked = edges.join(deg_a, "user_a").join(deg_b, "user_b")
     a_first = (F.col("deg_a") < F.col("deg_b")) | (
         (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b")))
-    return pairs.select(
+    return ranked.select(
         F.when(a_first, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
         F.when(a_first, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"))
 
@@ -356,9 +354,11 @@ def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = 1024) ->
     a hub. Pair counts are pre-aggregated before their shuffle.
     """
     both = _both_directions(edges).select(F.col("user_id").alias("middle"), "partner_id")
-    degree = F.count(F.lit(1)).over(Window.partitionBy("middle"))
-    blocked = both.withColumn(
-        "n_blocks", F.greatest(F.lit(1), F.ceil(degree / F.lit(block_size))).cast("int"))
+    blocks = edge_degrees(edges).select(
+        F.col("user_id").alias("middle"),
+        F.greatest(F.lit(1), F.ceil(F.col("degree") / F.lit(block_size))).cast("int")
+        .alias("n_blocks"))
+    blocked = both.join(blocks, "middle")
     block = F.pmod(F.xxhash64("partner_id"), F.col("n_blocks")).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     left = blocked.select("middle", F.col("partner_id").alias("u"),

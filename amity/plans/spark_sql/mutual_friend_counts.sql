@@ -7,12 +7,11 @@ pairs AS (
          max(CAST(u < f AS INT)) AS from_a, min(CAST(u < f AS INT)) AS not_from_b
   FROM listed GROUP BY least(u, f), greatest(u, f)),
 edges AS (SELECT user_a, user_b FROM pairs WHERE from_a = 1 AND not_from_b = 0),
-ends AS (SELECT user_a AS u, user_b AS v FROM edges UNION ALL SELECT user_b, user_a FROM edges),
-ranked AS (SELECT u, v, count(*) OVER (PARTITION BY u) AS d FROM ends),
+ends AS (SELECT user_a AS u FROM edges UNION ALL SELECT user_b FROM edges),
+degree AS (SELECT u, count(*) AS d FROM ends GROUP BY u),
 degrees AS (
-  SELECT least(u, v) AS user_a, greatest(u, v) AS user_b,
-         max(CASE WHEN u < v THEN d END) AS deg_a, max(CASE WHEN u > v THEN d END) AS deg_b
-  FROM ranked GROUP BY least(u, v), greatest(u, v)),
+  SELECT e.user_a, e.user_b, da.d AS deg_a, db.d AS deg_b
+  FROM edges e JOIN degree da ON da.u = e.user_a JOIN degree db ON db.u = e.user_b),
 oriented AS (
   SELECT CASE WHEN deg_a < deg_b OR (deg_a = deg_b AND user_a < user_b) THEN user_a ELSE user_b END
            AS src,
