@@ -78,24 +78,44 @@ def stop_words(lexicon: DataFrame) -> DataFrame:
     return lexicon.where(F.col("kind") == "stop").select("token")
 
 
+def _dropped(t):
+    return (tx.is_single_punctuation(t) | (t == "rt") | t.contains("http") | t.startswith("@"))
+
+
+def _clean_by_join(tokenized: DataFrame, stops: DataFrame) -> DataFrame:
+    """Cleaning for a stop list too large to ship: explode, anti-join, regroup in order."""
+    keep = [c for c in tokenized.columns if c != "tokens"]
+    exploded = tokenized.select(*keep, F.posexplode_outer("tokens").alias("pos", "token"))
+    kept = exploded.join(stops, "token", "left_anti")
+    entry = F.when(F.col("token").isNotNull() & ~_dropped(F.col("token")),
+                   F.struct("pos", "token"))
+    regrouped = kept.groupBy(*keep).agg(F.array_sort(F.collect_list(entry)).alias("_kept"))
+    return regrouped.select(*keep, F.transform("_kept", lambda e: e["token"]).alias("tokens"))
+
+
 def clean_tokens(tokenized: DataFrame, stop_list: list | None = None,
-                 lexicon: DataFrame | None = None) -> DataFrame:
+                 lexicon: DataFrame | None = None,
+                 max_stop_entries: int = 200_000) -> DataFrame:
     """Drop stop words, single punctuation marks, ``rt``, links and mentions.
 
-    The stop list comes from the lexicon's ``stop`` entries, evaluated once
-    as a scalar subquery and applied to each token array in place; order and
-    repeats of the kept tokens are preserved.
+    The stop list comes from the lexicon's ``stop`` entries. When it has at
+    most ``max_stop_entries`` words it is evaluated once as a scalar
+    subquery and applied to each token array in place; a larger list is
+    anti-joined against the exploded tokens instead. Order and repeats of
+    the kept tokens are preserved either way.
     """
     if stop_list is None:
         if lexicon is None:
             raise ValueError("give a stop list or a lexicon")
-        stops = stop_words(lexicon).agg(F.collect_set("token")).scalar()
+        stop_table = stop_words(lexicon).where(F.col("token").isNotNull()).distinct()
+        if stop_table.limit(max_stop_entries + 1).count() > max_stop_entries:
+            return _clean_by_join(tokenized, stop_table)
+        stops = stop_table.agg(F.collect_set("token")).scalar()
     else:
         stops = F.array(*[F.lit(w) for w in stop_list]).cast("array<string>")
     staged = tokenized.withColumn("_stops", stops)
     return staged.withColumn("tokens", F.filter("tokens", lambda t: ~(
-        F.array_contains(F.col("_stops"), t) | tx.is_single_punctuation(t) | (t == "rt")
-        | t.contains("http") | t.startswith("@")))).drop("_stops")
+        F.array_contains(F.col("_stops"), t) | _dropped(t)))).drop("_stops")
 
 
 def carries_terms(messages: DataFrame, terms: list[str]) -> DataFrame:
