@@ -89,6 +89,12 @@ def edge_degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def degree_distribution(edges: DataFrame) -> DataFrame:
+    """``(n_friends, n_users)``: how many users have each number of edges."""
+    return (edge_degrees(edges).groupBy(F.col("degree").alias("n_friends"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_users")))
+
+
 def _both_directions(edges: DataFrame) -> DataFrame:
     """Each edge twice, as ``(user_id, partner_id)`` and reversed."""
     return edges.select(

@@ -104,3 +104,15 @@ def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     return (reviews.select(*REVIEW_COLUMNS)
             .join(businesses.select("business_id"), "business_id", "left_anti")
             .select(*REVIEW_COLUMNS))
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: review rows, rows with stars, and mean stars.
+
+    The reviewer-side twin of ``business_average_ratings``; repeated rows
+    count each time.
+    """
+    return (reviews.groupBy("user_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+                 F.count("stars").cast("bigint").alias("n_rated"),
+                 F.avg("stars").alias("avg_stars")))

@@ -127,3 +127,12 @@ def user_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per user, the ``k`` best-connected non-friends."""
     return graph.friend_suggestions(_edges(spark, data_dir), k)
+
+
+def friend_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of users per friend count: the shape of the degree tail.
+
+    Read before the pair jobs to see how heavy the hubs are (the cost of
+    suggestions grows with the sum of squared friend counts).
+    """
+    return graph.degree_distribution(graph.undirected_edges(_adjacency(spark, data_dir)))

@@ -62,3 +62,8 @@ def top_rated_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of businesses missing from the directory."""
     return ops.orphan_reviews(_reviews(spark, data_dir), _businesses(spark, data_dir))
+
+
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean stars of every reviewer."""
+    return ops.reviewer_activity(_reviews(spark, data_dir))

@@ -151,7 +151,7 @@ GRAPH_JOBS = ["friend_pairs", "asymmetric_edges", "friend_list_quality", "mutual
               "mutual_friend_counts", "mutual_friend_counts_nonzero", "top_mutual_pairs",
               "mutual_friend_details", "youngest_friend_age", "top_youngest_friend_age",
               "top_pairs_with_profiles", "top_pairs_then_profiles", "profile_ages",
-              "user_triangle_counts", "friend_suggestions"]
+              "user_triangle_counts", "friend_suggestions", "friend_count_distribution"]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])

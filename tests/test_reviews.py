@@ -58,7 +58,8 @@ def test_directory_conflicts_and_orphans(reviews, businesses):
 
 REVIEW_JOBS = ["business_directory", "business_conflicts", "reviews_with_business",
                "ratings_in_place", "place_review_count", "place_star_histogram",
-               "business_average_ratings", "top_rated_businesses", "orphan_reviews"]
+               "business_average_ratings", "top_rated_businesses", "orphan_reviews",
+               "reviewer_activity"]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
