@@ -394,35 +394,31 @@ def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = 1024) ->
 def friend_list_quality(adjacency: DataFrame) -> DataFrame:
     """One-row summary of repeats, self loops, one-sided and dangling listings.
 
-    Each figure is a separate aggregate over the table, combined as scalar
-    subqueries, so every one of them runs distributed.
+    Figures that need only the lines come from one aggregate pass; the
+    others (distinct lines, per-user emptiness, one-sided and dangling
+    listings, edges) each need their own shuffle. All are combined as
+    scalar subqueries, so every one of them runs distributed.
     """
-    spark = adjacency.sparkSession
     lines = adjacency.select("user_id", "friends")
-    n_lines = lines.select(F.count(F.lit(1)))
-    n_users = lines.select(F.countDistinct("user_id"))
+    per_line = lines.agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.countDistinct("user_id").alias("n_users"),
+        F.countDistinct(F.when(F.array_contains("friends", F.col("user_id")), F.col("user_id")))
+        .alias("n_self_loops"),
+        F.coalesce(F.sum(F.size("friends") - F.size(F.array_distinct("friends"))), F.lit(0))
+        .alias("n_repeated_ids"))
     n_distinct_lines = lines.distinct().select(F.count(F.lit(1)))
     n_empty = (lines.groupBy("user_id").agg(F.max(F.size("friends")).alias("m"))
                .where(F.col("m") <= 0).select(F.count(F.lit(1))))
-    n_self = (lines.where(F.array_contains("friends", F.col("user_id")))
-              .select(F.countDistinct("user_id")))
-    n_repeated_ids = lines.select(F.coalesce(
-        F.sum(F.size("friends") - F.size(F.array_distinct("friends"))), F.lit(0)))
     n_one_sided = asymmetric_edges(adjacency).select(F.count(F.lit(1)))
     have_line = lines.select(F.col("user_id").alias("friend_id"))
     n_dangling = (friend_listings(lines).where(F.col("friend_id").isNotNull()).distinct()
                   .join(have_line, "friend_id", "left_anti").select(F.count(F.lit(1))))
     n_edges = undirected_edges(adjacency).select(F.count(F.lit(1)))
-    figures = {
-        "n_lines": n_lines, "n_users": n_users, "n_repeated_lines": None,
-        "n_empty_users": n_empty, "n_self_loops": n_self, "n_repeated_ids": n_repeated_ids,
-        "n_one_sided": n_one_sided, "n_dangling": n_dangling, "n_edges": n_edges,
-    }
-    cols = []
-    for name, query in figures.items():
-        if name == "n_repeated_lines":
-            value = n_lines.scalar() - n_distinct_lines.scalar()
-        else:
-            value = query.scalar()
-        cols.append(value.cast("bigint").alias(name))
-    return spark.range(1).select(*cols)
+    summary = per_line.select(
+        "n_lines", "n_users",
+        (F.col("n_lines") - n_distinct_lines.scalar()).alias("n_repeated_lines"),
+        n_empty.scalar().alias("n_empty_users"), "n_self_loops", "n_repeated_ids",
+        n_one_sided.scalar().alias("n_one_sided"), n_dangling.scalar().alias("n_dangling"),
+        n_edges.scalar().alias("n_edges"))
+    return summary.select(*[F.col(c).cast("bigint").alias(c) for c in summary.columns])
