@@ -146,3 +146,34 @@ def test_split_and_bayes_match_reference_sql(spark, folder, job):
     from tests.helpers import assert_same, duck
     path = data_dir(folder)
     assert_same(getattr(ml_jobs, job)(spark, path), duck(path), reference_sql(job))
+
+
+def test_clusters_follow_blobs_not_ids(spark):
+    # three far-apart made-up blobs with interleaved ids
+    rng = np.random.default_rng(5)
+    centres = [np.full(6, 0.0), np.full(6, 20.0), np.concatenate([np.full(3, 20.0), np.zeros(3)])]
+    rows = [(i, (centres[i % 3] + rng.normal(0, 0.5, 6)).tolist()) for i in range(300)]
+    items = spark.createDataFrame(rows, "item_id long, ratings array<double>")
+    model = ml.kmeans_fit(items, k=3, seed=1)
+    got = {r.item_id: r.cluster for r in ml.kmeans_assign(model, items).collect()}
+    for blob in range(3):
+        assert len({got[i] for i in range(blob, 300, 3)}) == 1
+    assert got[0] == 0
+
+
+def test_als_recovers_planted_ratings(spark):
+    # made-up rank-2 ratings, plus one user who appears only among test rows
+    rng = np.random.default_rng(11)
+    users, items = rng.normal(size=(60, 2)), rng.normal(size=(40, 2))
+    rows = [(u, i, float(np.clip(3 + users[u] @ items[i], 1, 5)), 1_500_000_000 + u * 100 + i)
+            for u in range(60) for i in range(40) if rng.random() < 0.7]
+    rows += [(999, i, 3.0, 1_600_000_000 + i) for i in range(5)]
+    ratings = (spark.createDataFrame(rows, "user_id long, item_id long, rating double, t long")
+               .withColumn("rated_at", F.timestamp_seconds("t")).drop("t"))
+    _, scored = ml.als_fit_predict(ratings, rank=2, iterations=15, reg=0.05)
+    out = scored.collect()
+    train_mean = np.mean([r[2] for r in rows])
+    mse = np.mean([(r.rating - r.prediction) ** 2 for r in out])
+    base = np.mean([(r.rating - train_mean) ** 2 for r in out])
+    assert out and all(math.isfinite(r.prediction) for r in out)
+    assert mse < base
