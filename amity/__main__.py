@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder of input tables (or score files)")
     parser.add_argument("--out", required=True)
     parser.add_argument("params", nargs="*", help="name=value parameters")
-    args = parser.parse_args(argv)
+    args = parser.parse_intermixed_args(argv)
     job = getattr(exports, f"export_{args.job}")
     params = dict(p.split("=", 1) for p in args.params)
     spark = build_session()

@@ -73,3 +73,11 @@ def test_exports_write_readable_outputs(spark):
     exports.export_classifier_comparison(spark, path, os.path.join(folder, "acc"))
     acc = spark.read.text(os.path.join(folder, "acc")).collect()
     assert sorted(r.value.split("\t")[0] for r in acc) == ["decision_tree", "naive_bayes"]
+
+
+def test_command_line_writes_a_job_output(spark):
+    from amity.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="amity-cli-"), "top")
+    main(["top_mutual_pairs", "--data", data_dir("sf0.001"), "--out", out, "k=3"])
+    lines_out = spark.read.text(out).collect()
+    assert len(lines_out) == 3 and all("\t" in r.value for r in lines_out)
