@@ -86,8 +86,11 @@ def start_sentiment(records: DataFrame, lexicon: DataFrame, out_dir: str, checkp
 
     ``<out>/scored`` holds one row per message, ``<out>/rejects`` the
     records that do not decode, and ``<out>/label_counts`` each batch's
-    messages per label, whose running sum is the count so far.
+    messages per label, whose running sum is the count so far. The static
+    lexicon is cached once for the life of the stream.
     """
+    lexicon = lexicon.persist()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = msg.classify_records(batch).persist()
         try:

@@ -151,7 +151,8 @@ GRAPH_JOBS = ["friend_pairs", "asymmetric_edges", "friend_list_quality", "mutual
               "mutual_friend_counts", "mutual_friend_counts_nonzero", "top_mutual_pairs",
               "mutual_friend_details", "youngest_friend_age", "top_youngest_friend_age",
               "top_pairs_with_profiles", "top_pairs_then_profiles", "profile_ages",
-              "user_triangle_counts", "friend_suggestions", "friend_count_distribution"]
+              "user_triangle_counts", "friend_suggestions", "friend_count_distribution",
+              "pair_mutual_details"]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
