@@ -126,7 +126,7 @@ def export_cluster_examples(spark: SparkSession, data_dir: str, out: str, k: int
     items = tables.load(spark, data_dir, "item_vectors")
     model = ml.kmeans_fit(items, k=k, seed=seed)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     examples = ml.cluster_examples(ml.kmeans_assign(model, items),
                                    tables.load(spark, data_dir, "movie_catalog"), per_cluster)
     line = F.concat_ws("\t", F.col("item_id").cast("string"), "title", "genres")

@@ -2,7 +2,8 @@
 
 A job's outputs are written by Spark's own writers from every task; the
 only exception is a deliberately single file, which shuffles into one
-partition at the very end so the work before it stays parallel.
+partition at the very end so the work before it stays parallel. Writers
+never replace existing data: a target path that already exists is an error.
 """
 
 from __future__ import annotations
@@ -27,26 +28,26 @@ def write_key_value(df: DataFrame, key: Column, value: Column, path: str,
                       *(sort or []))
     if sort:
         lines = lines.orderBy(*sort)
-    lines.select("value").write.mode("overwrite").text(path)
+    lines.select("value").write.mode("errorifexists").text(path)
 
 
 def write_single_file(df: DataFrame, path: str, line: Column) -> None:
     """One text part holding every line of a small result."""
-    df.select(line.alias("value")).repartition(1).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).repartition(1).write.mode("errorifexists").text(path)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Quoted CSV with a header line."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, line: Column) -> None:
     """One folder of text part files per value of ``by``."""
     (df.select(line.alias("value"), by).repartition(by)
-     .write.mode("overwrite").partitionBy(by).text(path))
+     .write.mode("errorifexists").partitionBy(by).text(path))
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Parquet that other jobs can read back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)

@@ -8,14 +8,17 @@ the delay is caught by the state, and a later copy is older than the
 watermark and dropped as late.
 
 Per-message work that needs grouping (scoring tokens) runs in
-``foreachBatch`` on each micro-batch as a static DataFrame. Every batch
-writes its outputs under ``batch=<id>`` with overwrite, so a batch replayed
-after a failure replaces its own output instead of adding to it, and the
+``foreachBatch`` on each micro-batch as a static DataFrame. Every attempt at
+a batch writes a new folder ``batch=<id>/attempt=<uuid>`` and nothing is
+ever deleted; a batch replayed after a failure carries the same records, so
+readers keep one row per record position and a replay adds nothing. The
 checkpoint makes a restarted query resume where it stopped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,7 +66,7 @@ def _start(frame: DataFrame, checkpoint: str, handler, once: bool) -> StreamingQ
 
 
 def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
-    frame.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    frame.write.parquet(f"{path}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
 def start_decode(records: DataFrame, out_dir: str, checkpoint: str,
@@ -82,12 +85,12 @@ def start_decode(records: DataFrame, out_dir: str, checkpoint: str,
 def start_sentiment(records: DataFrame, lexicon: DataFrame, out_dir: str, checkpoint: str,
                     pos_cut: float = 0.3, neg_cut: float = -0.2,
                     once: bool = False) -> StreamingQuery:
-    """Score and label every message; write scores, rejects and label counts.
+    """Score and label every message; write scores and rejects.
 
-    ``<out>/scored`` holds one row per message, ``<out>/rejects`` the
-    records that do not decode, and ``<out>/label_counts`` each batch's
-    messages per label, whose running sum is the count so far. The static
-    lexicon is cached once for the life of the stream.
+    ``<out>/scored`` holds one row per message and ``<out>/rejects`` the
+    records that do not decode; the running count per label is read from
+    the scored rows (``read_label_counts``). The static lexicon is cached
+    once for the life of the stream.
     """
     lexicon = lexicon.persist()
 
@@ -102,11 +105,8 @@ def start_sentiment(records: DataFrame, lexicon: DataFrame, out_dir: str, checkp
             scored = sent.sentiment_scores(cleaned, lexicon).withColumn(
                 "sentiment", sent.sentiment_label(F.col("compound"), pos_cut, neg_cut))
             scored = scored.select(*msg.POSITION, "text", "neg", "neu", "pos", "compound",
-                                   "sentiment").persist()
+                                   "sentiment")
             _write_batch(scored, f"{out_dir}/scored", batch_id)
-            _write_batch(scored.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n_messages")),
-                         f"{out_dir}/label_counts", batch_id)
-            scored.unpersist()
             _write_batch(msg.rejected_records(classified), f"{out_dir}/rejects", batch_id)
         finally:
             classified.unpersist()
@@ -141,14 +141,15 @@ def start_hashtag_counts(records: DataFrame, terms: list[str], out_dir: str, che
     """Running number of messages per tracked hashtag, kept as streaming state.
 
     The aggregation state lives in the checkpoint, so a restart continues
-    the counts; each batch rewrites the complete (small) count table.
+    the counts; each batch writes the complete (small) count table into a
+    new folder, and readers take the latest batch.
     """
     classified = msg.classify_records(records).where(F.col("reason").isNull())
     counts = msg.term_hits(classified, terms).groupBy("term").agg(
         F.count(F.lit(1)).alias("n_messages"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        _write_batch(batch, out_dir, batch_id)
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
@@ -161,44 +162,59 @@ def start_hashtag_counts(records: DataFrame, terms: list[str], out_dir: str, che
 # --------------------------------------------------------------------------
 
 def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every written attempt under ``path`` with its ``batch`` number."""
     try:
-        return spark.read.parquet(path).drop("batch")
+        return spark.read.parquet(path).drop("attempt")
     except Exception as error:  # an output that no batch has written yet
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], f"{schema}, batch int")
         raise
 
 
+def _one_per_record(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of all batches, once per record position (replays add nothing)."""
+    return _batches(spark, path, schema).drop("batch").dropDuplicates(msg.POSITION)
+
+
 def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _batches(spark, f"{out_dir}/messages",
-                    "kafka_partition int, kafka_offset bigint, message_id bigint, text string")
+    return _one_per_record(
+        spark, f"{out_dir}/messages",
+        "kafka_partition int, kafka_offset bigint, message_id bigint, text string")
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _batches(spark, f"{out_dir}/rejects",
-                    "kafka_partition int, kafka_offset bigint, value string, reason string")
+    return _one_per_record(
+        spark, f"{out_dir}/rejects",
+        "kafka_partition int, kafka_offset bigint, value string, reason string")
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _batches(spark, f"{out_dir}/scored",
-                    "kafka_partition int, kafka_offset bigint, text string, neg double, "
-                    "neu double, pos double, compound double, sentiment string")
+    return _one_per_record(
+        spark, f"{out_dir}/scored",
+        "kafka_partition int, kafka_offset bigint, text string, neg double, neu double, "
+        "pos double, compound double, sentiment string")
 
 
 def read_label_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Messages per label so far: the sum of every batch's counts."""
-    per_batch = _batches(spark, f"{out_dir}/label_counts", "sentiment string, n_messages bigint")
-    return per_batch.groupBy("sentiment").agg(
-        F.sum("n_messages").cast("bigint").alias("n_messages"))
+    """Messages per label so far, counted over the scored messages."""
+    return read_scored(spark, out_dir).groupBy("sentiment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_messages"))
 
 
 def read_relay(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _batches(spark, out_dir, "kafka_partition int, kafka_offset bigint, value string")
+    try:
+        return spark.read.parquet(out_dir)
+    except Exception as error:  # nothing relayed yet
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return spark.createDataFrame([], "kafka_partition int, kafka_offset bigint, value string")
+        raise
 
 
 def read_hashtag_counts(spark: SparkSession, out_dir: str, terms: list[str]) -> DataFrame:
-    """Counts per tracked term, a term never seen counting 0."""
-    counts = _batches(spark, out_dir, "term string, n_messages bigint")
+    """Counts per tracked term from the latest batch, a term never seen counting 0."""
+    tables = _batches(spark, out_dir, "term string, n_messages bigint")
+    latest = tables.where(F.col("batch") == tables.agg(F.max("batch")).scalar())
+    counts = latest.groupBy("term").agg(F.max("n_messages").alias("n_messages"))
     wanted = spark.createDataFrame([(t.lower(),) for t in dict.fromkeys(terms)], "term string")
     return (wanted.join(counts, "term", "left")
             .select("term", F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages")))
