@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession, functions as F
 
-from amity.operators import ml, words
+from amity.operators import graph, ml, reviews, words
+from amity.session import materialize
 from amity.plans import graph_jobs, ml_jobs, review_jobs, text_jobs
 from amity.sources import lines, sinks
 from amity import tables
@@ -131,3 +132,49 @@ def export_cluster_examples(spark: SparkSession, data_dir: str, out: str, k: int
                                    tables.load(spark, data_dir, "movie_catalog"), per_cluster)
     line = F.concat_ws("\t", F.col("item_id").cast("string"), "title", "genres")
     sinks.write_partitioned(examples, out, "cluster", line)
+
+
+# ------------------------------------------------------- jobs over text inputs
+
+def export_text_word_count(spark: SparkSession, text_dir: str, out: str) -> None:
+    """Word counts of a folder of text files, as ``word<TAB>count`` sorted by word."""
+    counts = words.word_count(lines.read_lines(spark, text_dir), line_col="value")
+    sinks.write_key_value(counts, F.col("word"), F.col("n"), out, sort=[F.col("word")])
+
+
+def export_mutual_friends_from_lines(spark: SparkSession, lines_path: str, out: str) -> None:
+    """Mutual friends from adjacency text lines (id, tab, comma-separated ids)."""
+    adjacency = lines.read_adjacency(spark, lines_path)
+    df = graph.mutual_friends(materialize(graph.undirected_edges(adjacency)))
+    sinks.write_key_value(df, _pair_key(), F.array_join(F.col("mutual").cast("array<string>"),
+                                                        ","), out)
+
+
+def export_adjacency_table(spark: SparkSession, lines_path: str, out: str) -> int:
+    """Parse adjacency text lines into a Parquet table; return the failed-line count.
+
+    The count (lines whose user id or a friend id is not an integer) is also
+    written next to the table as ``<out>_failures``.
+    """
+    raw = lines.read_lines(spark, lines_path)
+    sinks.write_table(lines.parse_adjacency(raw), out)
+    failures = lines.adjacency_parse_failures(raw)
+    sinks.write_single_file(failures, f"{out}_failures", F.col("n_failed").cast("string"))
+    return int(spark.read.text(f"{out}_failures").first()[0])
+
+
+def export_ratings_in_place_from_lines(spark: SparkSession, business_path: str,
+                                       review_path: str, out: str,
+                                       place: str = "Stanford, CA") -> None:
+    """Ratings in a place from ``::``-separated business and review files, as one text file."""
+    businesses = lines.read_double_colon(spark, business_path, lines.BUSINESS_SCHEMA)
+    reviews_df = lines.read_double_colon(spark, review_path, lines.REVIEW_SCHEMA)
+    df = reviews.ratings_in_place(reviews_df, businesses, place)
+    sinks.write_single_file(df, out, F.concat_ws("\t", "user_id", F.col("stars").cast("string")))
+
+
+def export_kmeans_model(spark: SparkSession, data_dir: str, out: str, k: int = 10,
+                        seed: int = 1) -> None:
+    """Fit k-means on the item vectors and save the model for later assignment."""
+    model = ml.kmeans_fit(tables.load(spark, data_dir, "item_vectors"), k=k, seed=seed)
+    model.write().save(out)

@@ -141,6 +141,15 @@ def read_labeled(spark: SparkSession, path: str) -> DataFrame:
 SCORE_SCHEMA = [("key", "string"), ("score", "bigint")]
 
 
+def parse_scores(lines: DataFrame) -> DataFrame:
+    """``key<TAB>integer`` lines split at the last tab, so keys may hold tabs."""
+    key = F.regexp_extract("value", r"^(.*)\t[^\t]*$", 1)
+    score = F.regexp_extract("value", r"\t([^\t]*)$", 1)
+    has_tab = F.col("value").contains("\t")
+    return lines.select(F.when(has_tab, key).otherwise(F.col("value")).alias("key"),
+                        F.when(has_tab, F.trim(score).try_cast("bigint")).alias("score"))
+
+
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """``key<TAB>integer`` lines, as ``write_key_value`` writes them."""
-    return parse_separated(read_lines(spark, path), SCORE_SCHEMA, "\t")
+    return parse_scores(read_lines(spark, path))

@@ -81,3 +81,47 @@ def test_command_line_writes_a_job_output(spark):
     main(["top_mutual_pairs", "--data", data_dir("sf0.001"), "--out", out, "k=3"])
     lines_out = spark.read.text(out).collect()
     assert len(lines_out) == 3 and all("\t" in r.value for r in lines_out)
+
+
+def test_jobs_over_text_inputs(spark):
+    from amity.operators import graph
+    from amity.plans import ml_jobs, review_jobs
+    folder = tempfile.mkdtemp(prefix="amity-text-")
+    path = data_dir("sf0.01")
+    # adjacency lines written from the table, plus one made-up bad line
+    adj = spark.read.parquet(f"{path}/friend_lists.parquet")
+    text = adj.select(F.concat(F.col("user_id").cast("string"), F.lit("\t"),
+                               F.array_join(F.col("friends").cast("array<string>"), ","))
+                      .alias("value"))
+    text = text.unionByName(spark.createDataFrame([("x\t1,2",)], "value string"))
+    text.write.text(os.path.join(folder, "adjacency"))
+    assert exports.export_adjacency_table(spark, os.path.join(folder, "adjacency"),
+                                          os.path.join(folder, "adj_table")) == 1
+    exports.export_mutual_friends_from_lines(spark, os.path.join(folder, "adjacency"),
+                                             os.path.join(folder, "mutual"))
+    written = spark.read.text(os.path.join(folder, "mutual")).count()
+    assert written == graph.undirected_edges(adj).count()
+    # business and review '::' files
+    biz = spark.read.parquet(f"{path}/businesses.parquet")
+    rev = spark.read.parquet(f"{path}/reviews.parquet")
+    biz.select(F.concat_ws("::", "business_id", "full_address", F.coalesce("categories", F.lit("")))
+               .alias("v")).write.text(os.path.join(folder, "biz"))
+    rev.select(F.concat_ws("::", "review_id", "user_id", "business_id",
+                           F.coalesce(F.col("stars").cast("string"), F.lit(""))).alias("v")
+               ).write.text(os.path.join(folder, "rev"))
+    exports.export_ratings_in_place_from_lines(spark, os.path.join(folder, "biz"),
+                                               os.path.join(folder, "rev"),
+                                               os.path.join(folder, "place"))
+    assert (spark.read.text(os.path.join(folder, "place")).count()
+            == review_jobs.ratings_in_place(spark, path).count())
+    # word count over text files
+    spark.read.parquet(f"{path}/text_lines.parquet").where("line is not null").select(
+        F.col("line").alias("value")).write.text(os.path.join(folder, "text"))
+    exports.export_text_word_count(spark, os.path.join(folder, "text"), os.path.join(folder, "wc"))
+    got = {r.key: r.score for r in lines.read_scores(spark, os.path.join(folder, "wc")).collect()}
+    lines_df = spark.read.parquet(f"{path}/text_lines.parquet")
+    assert got == {r.word: r.n for r in words.word_count(lines_df).collect()}
+    # a saved model assigns as the fitted one does
+    exports.export_kmeans_model(spark, path, os.path.join(folder, "kmeans"))
+    saved = ml_jobs.kmeans_assign_saved(spark, path, os.path.join(folder, "kmeans")).collect()
+    assert len(saved) == spark.read.parquet(f"{path}/item_vectors.parquet").count()
