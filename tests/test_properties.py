@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 
 from amity.operators import graph, words
 
-SETTINGS = settings(max_examples=8, deadline=None,
+SETTINGS = settings(max_examples=12, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 adjacency_lists = st.dictionaries(
@@ -70,3 +70,21 @@ def test_top_n_with_ties_contains_top_k(spark, scores, n):
     assert set(top) <= set(ties)
     for w, rank in ties.items():
         assert rank == 1 + sum(1 for c in scores.values() if c > scores[w]) <= n
+
+
+# generated texts mixing the characters the tokenizer rules distinguish
+TEXT_ALPHABET = list("abnt'@#_:/.! \t") + ["http://", "https://", "n't", "N'T", "é", "ß", "Ω",
+                                           "7", "٣", "😀", "中", "-", " ", "RT "]
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(TEXT_ALPHABET), max_size=25).map("".join),
+                min_size=1, max_size=20))
+def test_tokenizer_matches_plain_rules_on_generated_text(spark, texts):
+    from amity.operators import messages as msg
+    from tests import reference_text as ref
+    df = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)],
+                               "kafka_partition int, kafka_offset long, text string")
+    got = {r.kafka_offset: list(r.tokens) for r in msg.tokenize_messages(df).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == ref.tokenize(text), repr(text)
