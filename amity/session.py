@@ -7,6 +7,8 @@ names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +42,17 @@ def build_session(master: str | None = None, app_name: str = "amity",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a cluster job has no safe place to write then.
+    When it is unset on a local master (one machine, as in tests) a fresh
+    folder is created and set; on a cluster an unset folder is an error,
+    because no machine-local folder is visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = os.path.join(tempfile.mkdtemp(prefix="amity-"), "checkpoints")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
