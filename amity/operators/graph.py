@@ -350,14 +350,13 @@ def top_youngest_friend_age(min_ages: DataFrame, profiles: DataFrame, k: int = 1
 # Suggestions
 # --------------------------------------------------------------------------
 
-def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = 1024) -> DataFrame:
-    """Per user, the ``k`` non-friends sharing most friends with them.
+def two_path_pairs(edges: DataFrame, block_size: int = 1024) -> DataFrame:
+    """``(middle, block_u, block_v, u, v)`` for every two-path ``u - middle - v``, ``u < v``.
 
-    Two-paths ``u - w - v`` are enumerated by joining each middle user's
-    partners with themselves. A middle user with more than ``block_size``
-    partners is split into ``ceil(degree / block_size)`` blocks on each side
-    of the join, so no task pairs up more than ``block_size^2`` partners of
-    a hub. Pair counts are pre-aggregated before their shuffle.
+    A middle user's partners are hashed into ``ceil(degree / block_size)``
+    blocks; each partner row is repeated once per block of the other side,
+    and the self-join is keyed by ``(middle, block_u, block_v)``, so one join
+    key never pairs more than about ``block_size^2`` partners.
     """
     both = _both_directions(edges).select(F.col("user_id").alias("middle"), "partner_id")
     blocks = edge_degrees(edges).select(
@@ -371,8 +370,20 @@ def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = 1024) ->
                           block.alias("block_u"), every_block.alias("block_v"))
     right = blocked.select("middle", F.col("partner_id").alias("v"),
                            every_block.alias("block_u"), block.alias("block_v"))
-    two_paths = (left.join(right, ["middle", "block_u", "block_v"])
-                 .where(F.col("u") < F.col("v")))
+    return (left.join(right, ["middle", "block_u", "block_v"])
+            .where(F.col("u") < F.col("v")))
+
+
+def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = 1024) -> DataFrame:
+    """Per user, the ``k`` non-friends sharing most friends with them.
+
+    Two-paths ``u - w - v`` are enumerated by joining each middle user's
+    partners with themselves. A middle user with more than ``block_size``
+    partners is split into ``ceil(degree / block_size)`` blocks on each side
+    of the join, so no task pairs up more than ``block_size^2`` partners of
+    a hub. Pair counts are pre-aggregated before their shuffle.
+    """
+    two_paths = two_path_pairs(edges, block_size).select("u", "v")
     counts = (two_paths.groupBy("u", "v").agg(F.count(F.lit(1)).alias("n_mutual"))
               .join(edges.select(F.col("user_a").alias("u"), F.col("user_b").alias("v")),
                     ["u", "v"], "left_anti"))

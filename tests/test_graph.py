@@ -186,3 +186,35 @@ def test_reference_style_options(spark, adjacency, profiles):
     assert [r.user_id for r in top] == [10, 3]
     edges = spark.createDataFrame([(9, 10), (1, 2)], "user_a long, user_b long")
     assert _rows(graph.canonical_pairs(edges, "text")) == [(1, 2), (10, 9)]
+
+
+def _hub_graph(spark, hub_degree=900, others=300, seed=3):
+    # made-up graph: one hub linked to most users, plus sparse edges among the rest
+    rng = random.Random(seed)
+    pairs = {(0, v) for v in range(1, hub_degree + 1)}
+    for _ in range(others):
+        a, b = rng.sample(range(1, hub_degree + 1), 2)
+        pairs.add((min(a, b), max(a, b)))
+    return pairs, spark.createDataFrame(sorted(pairs), "user_a long, user_b long")
+
+
+def test_hub_out_degree_is_bounded_by_orientation(spark):
+    pairs, edges = _hub_graph(spark)
+    out = graph.oriented_edges(edges).groupBy("src").count().agg({"count": "max"}).first()[0]
+    assert out <= (2 * len(pairs)) ** 0.5
+    hub_out = graph.oriented_edges(edges).where("src = 0").count()
+    assert hub_out == 0
+
+
+def test_two_path_join_keys_are_bounded_by_blocks(spark):
+    pairs, edges = _hub_graph(spark)
+    block = 100
+    per_key = (graph.two_path_pairs(edges, block).groupBy("middle", "block_u", "block_v")
+               .count().agg({"count": "max"}).first()[0])
+    assert per_key <= 2 * block * block
+    total = graph.two_path_pairs(edges, block).count()
+    nbrs = {}
+    for a, b in pairs:
+        nbrs.setdefault(a, set()).add(b)
+        nbrs.setdefault(b, set()).add(a)
+    assert total == sum(len(n) * (len(n) - 1) // 2 for n in nbrs.values())
