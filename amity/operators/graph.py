@@ -24,10 +24,6 @@ from amity.functions.dates import age_in_year, birth_year
 from amity.operators.joins import attach_to_top, broadcast_if_small
 
 
-def _empty_ids():
-    return F.array().cast("array<bigint>")
-
-
 # --------------------------------------------------------------------------
 # Listings and edges
 # --------------------------------------------------------------------------
@@ -161,23 +157,29 @@ def common_friend_rows(edges: DataFrame) -> DataFrame:
     return _triangle_credits(triangles(edges))
 
 
+def _with_every_edge(edges: DataFrame) -> DataFrame:
+    """Common-friend rows plus one row per edge with a null ``third``.
+
+    Grouping this union keeps edges without common friends (their only row
+    has a null ``third``) in the same aggregation, with no join back.
+    """
+    return common_friend_rows(edges).unionByName(
+        edges.select("user_a", "user_b", F.lit(None).cast("bigint").alias("third")))
+
+
 def mutual_friends(edges: DataFrame) -> DataFrame:
     """Per edge, the ascending array of common friends (empty when none)."""
-    lists = (common_friend_rows(edges).groupBy("user_a", "user_b")
-             .agg(F.array_sort(F.collect_list("third")).alias("mutual")))
-    return (edges.join(lists, ["user_a", "user_b"], "left")
-            .select("user_a", "user_b", F.coalesce("mutual", _empty_ids()).alias("mutual")))
+    return (_with_every_edge(edges).groupBy("user_a", "user_b")
+            .agg(F.array_sort(F.collect_list("third")).alias("mutual")))
 
 
 def mutual_friend_counts(edges: DataFrame, keep_zero: bool = True) -> DataFrame:
     """Per edge, the number of common friends."""
-    counts = (common_friend_rows(edges).groupBy("user_a", "user_b")
-              .agg(F.count(F.lit(1)).alias("n_mutual")))
     if not keep_zero:
-        return counts.select("user_a", "user_b", "n_mutual")
-    return (edges.join(counts, ["user_a", "user_b"], "left")
-            .select("user_a", "user_b",
-                    F.coalesce("n_mutual", F.lit(0)).cast("bigint").alias("n_mutual")))
+        return (common_friend_rows(edges).groupBy("user_a", "user_b")
+                .agg(F.count(F.lit(1)).cast("bigint").alias("n_mutual")))
+    return (_with_every_edge(edges).groupBy("user_a", "user_b")
+            .agg(F.count("third").cast("bigint").alias("n_mutual")))
 
 
 def user_triangle_counts(edges: DataFrame) -> DataFrame:
@@ -381,12 +383,19 @@ def friend_suggestions(edges: DataFrame, k: int = 10, block_size: int = 1024) ->
     partners with themselves. A middle user with more than ``block_size``
     partners is split into ``ceil(degree / block_size)`` blocks on each side
     of the join, so no task pairs up more than ``block_size^2`` partners of
-    a hub. Pair counts are pre-aggregated before their shuffle.
+    a hub. Pair counts are pre-aggregated before their shuffle, and the
+    per-user top ``k`` is pre-filtered before the last shuffle.
     """
-    two_paths = two_path_pairs(edges, block_size).select("u", "v")
-    counts = (two_paths.groupBy("u", "v").agg(F.count(F.lit(1)).alias("n_mutual"))
-              .join(edges.select(F.col("user_a").alias("u"), F.col("user_b").alias("v")),
-                    ["u", "v"], "left_anti"))
+    paths = two_path_pairs(edges, block_size).select(
+        "u", "v", F.lit(1).alias("path"), F.lit(0).alias("edge"))
+    links = edges.select(F.col("user_a").alias("u"), F.col("user_b").alias("v"),
+                         F.lit(0).alias("path"), F.lit(1).alias("edge"))
+    # Friends are marked inside the same aggregation instead of anti-joined
+    # afterwards, so the pair shuffle carries pre-aggregated rows only.
+    counts = (paths.unionByName(links).groupBy("u", "v")
+              .agg(F.sum("path").alias("n_mutual"), F.max("edge").alias("is_edge"))
+              .where((F.col("is_edge") == 0) & (F.col("n_mutual") > 0))
+              .select("u", "v", "n_mutual"))
     directed = counts.select(F.explode(F.array(
         F.struct(F.col("u").alias("user_id"), F.col("v").alias("suggested_id"), "n_mutual"),
         F.struct(F.col("v").alias("user_id"), F.col("u").alias("suggested_id"), "n_mutual"),
