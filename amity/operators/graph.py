@@ -183,14 +183,18 @@ def mutual_friend_counts(edges: DataFrame, keep_zero: bool = True) -> DataFrame:
 
 
 def user_triangle_counts(edges: DataFrame) -> DataFrame:
-    """Per user with an edge: partner count and triangles through the user."""
-    degrees = edge_degrees(edges)
-    through = (triangles(edges)
-               .select(F.explode(F.array("apex", "user_a", "user_b")).alias("user_id"))
-               .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_triangles")))
-    return (degrees.join(through, "user_id", "left")
-            .select("user_id", F.col("degree").alias("n_friends"),
-                    F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles")))
+    """Per user with an edge: partner count and triangles through the user.
+
+    Edge ends and triangle corners are counted in one grouped aggregation.
+    """
+    ends = edges.select(F.explode(F.array("user_a", "user_b")).alias("user_id"),
+                        F.lit(1).alias("friend"), F.lit(0).alias("corner"))
+    corners = triangles(edges).select(
+        F.explode(F.array("apex", "user_a", "user_b")).alias("user_id"),
+        F.lit(0).alias("friend"), F.lit(1).alias("corner"))
+    return (ends.unionByName(corners).groupBy("user_id")
+            .agg(F.sum("friend").cast("bigint").alias("n_friends"),
+                 F.sum("corner").cast("bigint").alias("n_triangles")))
 
 
 def canonical_pairs(edges: DataFrame, order: str = "numeric") -> DataFrame:
