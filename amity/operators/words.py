@@ -57,9 +57,8 @@ def top_n_with_ties(scores: DataFrame, n: int = 5, key: str = "word",
 def _summaries(capacity: int):
     """Per-task Misra-Gries summaries of a ``word`` column, folded batch by batch.
 
-    Each task emits at most ``capacity`` ``(word, counter)`` rows and one row
-    with its total word count. The function is self-contained so it ships to
-    Python workers by value.
+    Each task emits at most ``capacity`` ``(word, counter)`` rows. The
+    function is self-contained so it ships to Python workers by value.
     """
     def reduce_counters(counts: Counter) -> Counter:
         # subtract the (capacity + 1)-th largest counter and keep what stays positive
@@ -70,15 +69,11 @@ def _summaries(capacity: int):
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: Counter = Counter()
-        total = 0
         for batch in batches:
-            total += len(batch)
             counters.update(batch["word"].value_counts().to_dict())
             counters = reduce_counters(counters)
-        rows = list(counters.items())
-        yield pd.DataFrame({"word": [w for w, _ in rows] + [None],
-                            "counter": [c for _, c in rows] + [0],
-                            "words": [0] * len(rows) + [total]})
+        yield pd.DataFrame({"word": list(counters.keys()),
+                            "counter": list(counters.values())}, columns=["word", "counter"])
     return summarise
 
 
@@ -93,15 +88,14 @@ def approx_top_words(lines: DataFrame, phi: float = 0.001, eps: float = 0.0001,
     Agarwal et al., "Mergeable Summaries", PODS 2012). A word is reported
     when its merged counter reaches ``(phi - eps) * N``: every word with
     true count ``>= phi * N`` qualifies and none below ``(phi - eps) * N``
-    can. N is the exact number of words.
+    can. N, the exact number of words, is a JVM-side count.
     """
     if not 0 < eps < phi:
         raise ValueError("need 0 < eps < phi")
     capacity = int(-(-1 // eps))
-    summaries = words(lines, line_col).mapInPandas(
-        _summaries(capacity), "word string, counter long, words long")
-    total = summaries.agg(F.sum("words")).scalar()
-    merged = (summaries.where(F.col("word").isNotNull())
-              .groupBy("word").agg(F.sum("counter").alias("est_n")))
+    pieces = words(lines, line_col)
+    total = pieces.agg(F.count(F.lit(1))).scalar()
+    summaries = pieces.mapInPandas(_summaries(capacity), "word string, counter long")
+    merged = summaries.groupBy("word").agg(F.sum("counter").alias("est_n"))
     return (merged.where(F.col("est_n") >= F.lit(phi - eps) * total)
             .select("word", F.col("est_n").cast("bigint")))

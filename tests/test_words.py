@@ -58,9 +58,7 @@ def test_task_summary_bounds_memory():
     batches = [pd.DataFrame({"word": list("aaaaaaaaabbbbbbbbcccccccdddddd")}),
                pd.DataFrame({"word": list("eeeeeffffggghh")})]
     [summary] = list(words._summaries(3)(iter(batches)))
-    counters = summary.dropna(subset=["word"])
-    assert len(counters) <= 3
-    assert summary["words"].sum() == 44
+    assert len(summary) <= 3
     exact = {"a": 9, "b": 8, "c": 7, "d": 6, "e": 5, "f": 4, "g": 3, "h": 2}
-    for w, c in zip(counters["word"], counters["counter"]):
+    for w, c in zip(summary["word"], summary["counter"]):
         assert exact[w] - 44 / 4 <= c <= exact[w]
