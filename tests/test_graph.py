@@ -12,7 +12,7 @@ from amity.plans import graph_jobs
 from amity.plans.reference import reference_sql
 from tests.helpers import assert_same, data_dir, duck
 
-# A small graph: users 1, 2, 3 form a triangle; 9 is a friend of 1 and 2;
+# A small made-up graph: users 1, 2, 3 form a triangle; 9 is a friend of 1 and 2;
 # 10 is a friend of 9 only; 11 lists nobody. User 9 has no profile.
 ADJACENCY = [(1, [2, 3, 9]), (2, [1, 3, 9]), (3, [1, 2]), (9, [1, 2, 10]), (10, [9]), (11, [])]
 PROFILES = [

@@ -10,6 +10,9 @@ from amity.plans.reference import reference_sql
 from tests.helpers import assert_same, data_dir, duck
 
 
+# Made-up directory and reviews: a business listed twice, a lower-case place,
+# a business without reviews, an '_' in an address, a review of an unknown
+# business and a review without stars.
 @pytest.fixture(scope="module")
 def businesses(spark):
     return spark.createDataFrame(

@@ -18,6 +18,7 @@ def _lines(spark, values):
 
 
 def test_adjacency_lines(spark):
+    # made-up lines, including malformed ones
     df = _lines(spark, ["1\t2,3,2", "4\t", "5", "x\t1", "6\t7,y"])
     got = [(r.user_id, list(r.friends)) for r in lines.parse_adjacency(df).collect()]
     assert got == [(1, [2, 3, 2]), (4, []), (5, []), (None, [1]), (6, [7, None])]
