@@ -28,7 +28,7 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = stream.read_records(spark, data_dir, file_glob="tweet_records.parquet")
+    records = stream.read_records(spark, tables.stream_path(data_dir, "tweet_records"))
     return stream.deduplicated(records)
 
 

@@ -20,6 +20,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A glob naming the table, for file stream sources.
+
+    A stream source needs a folder or a glob; the one-character class makes
+    the path a glob that matches the table whether it is a single Parquet
+    file or a folder of part files.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
