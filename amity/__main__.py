@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(exports, f"export_{args.job}")
     params = dict(p.split("=", 1) for p in args.params)
     spark = build_session()
-    job(spark, args.data, args.out, **{k: _value(v) for k, v in params.items()})
+    job(spark, args.data, out=args.out, **{k: _value(v) for k, v in params.items()})
 
 
 if __name__ == "__main__":
