@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from amity.functions import text as tx
+from amity.operators import lexicon as lx
 
 POSITION = ["kafka_partition", "kafka_offset"]
 RECORD_SCHEMA = ("value string, topic string, kafka_partition int, kafka_offset bigint, "
@@ -75,7 +76,7 @@ def tokenize_messages(messages: DataFrame) -> DataFrame:
 
 
 def stop_words(lexicon: DataFrame) -> DataFrame:
-    return lexicon.where(F.col("kind") == "stop").select("token")
+    return lexicon.where((F.col("kind") == "stop") & F.col("token").isNotNull()).select("token")
 
 
 def _dropped(t):
@@ -94,26 +95,27 @@ def _clean_by_join(tokenized: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def clean_tokens(tokenized: DataFrame, stop_list: list | None = None,
-                 lexicon: DataFrame | None = None,
-                 max_stop_entries: int = 200_000) -> DataFrame:
+                 lexicon: DataFrame | None = None, fits: bool | None = None) -> DataFrame:
     """Drop stop words, single punctuation marks, ``rt``, links and mentions.
 
-    The stop list comes from the lexicon's ``stop`` entries. When it has at
-    most ``max_stop_entries`` words it is evaluated once as a scalar
-    subquery and applied to each token array in place; a larger list is
-    anti-joined against the exploded tokens instead. Order and repeats of
-    the kept tokens are preserved either way.
+    Stop words are given as a list, or are the ``stop`` entries of a
+    lexicon. A lexicon within the map bound (``fits``, checked here when not
+    given) is read as a map evaluated once per query and applied to each
+    token array in place; a larger one is anti-joined against the exploded
+    tokens. Order and repeats of the kept tokens are preserved either way.
     """
-    if stop_list is None:
-        if lexicon is None:
-            raise ValueError("give a stop list or a lexicon")
-        stop_table = stop_words(lexicon).where(F.col("token").isNotNull()).distinct()
-        if stop_table.limit(max_stop_entries + 1).count() > max_stop_entries:
-            return _clean_by_join(tokenized, stop_table)
-        stops = stop_table.agg(F.collect_set("token")).scalar()
+    if stop_list is not None:
+        staged = tokenized.withColumn(
+            "_stops", F.array(*[F.lit(w) for w in stop_list]).cast("array<string>"))
+    elif lexicon is None:
+        raise ValueError("give a stop list or a lexicon")
     else:
-        stops = F.array(*[F.lit(w) for w in stop_list]).cast("array<string>")
-    staged = tokenized.withColumn("_stops", stops)
+        if fits is None:
+            fits = lx.fits_in_map(lexicon)
+        if not fits:
+            return _clean_by_join(tokenized, stop_words(lexicon).distinct())
+        staged = (tokenized.withColumn("_lexicon", lx.lexicon_map(lexicon))
+                  .withColumn("_stops", lx.stop_list(F.col("_lexicon"))).drop("_lexicon"))
     return staged.withColumn("tokens", F.filter("tokens", lambda t: ~(
         F.array_contains(F.col("_stops"), t) | _dropped(t)))).drop("_stops")
 

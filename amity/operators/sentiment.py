@@ -9,8 +9,8 @@ preceding tokens) * product of negator weights among them``. With
 method of Hutto and Gilbert, "VADER", ICWSM 2014). A message without tokens
 scores zero.
 
-The lexicon becomes a map that is evaluated once (a scalar subquery) when it
-has at most ``max_map_entries`` rows; each message is then scored in place
+The lexicon becomes a map that is evaluated once per query (a scalar
+subquery) when it fits the map bound; each message is then scored in place
 with higher-order array functions, without any shuffle. A larger lexicon is
 joined instead: tokens are exploded with their positions, looked up by a
 join, and the scores are aggregated per message.
@@ -20,15 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from amity.operators import lexicon as lx
 from amity.operators.messages import POSITION
 
-DEFAULT_MAP_ENTRIES = 200_000
-
-
-def _lexicon_entries(lexicon: DataFrame) -> DataFrame:
-    return lexicon.where(F.col("token").isNotNull()).select(
-        "token", F.struct("kind", "weight").alias("entry"))
-
 
 def _token_score(entry: Column, preceding: Column) -> Column:
     boost = F.aggregate(preceding, F.lit(0.0), lambda acc, p: acc + F.coalesce(
@@ -60,9 +54,7 @@ def _shares(total: Column, pos: Column, neg: Column, neu: Column) -> list[Column
 
 
 def _scores_by_map(cleaned: DataFrame, lexicon: DataFrame) -> DataFrame:
-    lookup = _lexicon_entries(lexicon).agg(
-        F.map_from_entries(F.collect_list(F.struct("token", "entry")))).scalar()
-    entries = cleaned.withColumn("_lexicon", lookup).withColumn(
+    entries = cleaned.withColumn("_lexicon", lx.lexicon_map(lexicon)).withColumn(
         "_entries", F.transform("tokens", lambda t: F.try_element_at(F.col("_lexicon"), t)))
     scored = entries.withColumn("_scores", F.transform("_entries", lambda e, i: _token_score(
         e, F.slice("_entries", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))))))
@@ -72,7 +64,7 @@ def _scores_by_map(cleaned: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _scores_by_join(cleaned: DataFrame, lexicon: DataFrame) -> DataFrame:
     exploded = cleaned.select(*POSITION, F.posexplode("tokens").alias("pos", "token"))
-    looked_up = exploded.join(_lexicon_entries(lexicon), "token", "left")
+    looked_up = exploded.join(lx.entries(lexicon), "token", "left")
     order = Window.partitionBy(*POSITION).orderBy("pos")
     previous = F.array_compact(F.array(*[F.lag("entry", k).over(order) for k in (3, 2, 1)]))
     per_token = looked_up.select(*POSITION, _token_score(F.col("entry"), previous).alias("s"))
@@ -87,11 +79,15 @@ def _scores_by_join(cleaned: DataFrame, lexicon: DataFrame) -> DataFrame:
                                       for c in ("_total", "_pos", "_neg", "_neu")))))
 
 
-def sentiment_scores(cleaned: DataFrame, lexicon: DataFrame,
-                     max_map_entries: int = DEFAULT_MAP_ENTRIES) -> DataFrame:
-    """``neg, neu, pos, compound`` of each message's cleaned ``tokens``."""
-    small = lexicon.limit(max_map_entries + 1).count() <= max_map_entries
-    return (_scores_by_map if small else _scores_by_join)(cleaned, lexicon)
+def sentiment_scores(cleaned: DataFrame, lexicon: DataFrame, fits: bool | None = None) -> DataFrame:
+    """``neg, neu, pos, compound`` of each message's cleaned ``tokens``.
+
+    ``fits`` says whether the lexicon is within the map bound; it is checked
+    here when not given.
+    """
+    if fits is None:
+        fits = lx.fits_in_map(lexicon)
+    return (_scores_by_map if fits else _scores_by_join)(cleaned, lexicon)
 
 
 def sentiment_label(compound: Column, pos_cut: float = 0.3, neg_cut: float = -0.2) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity import tables
+from amity.operators import lexicon as lx
 from amity.operators import messages as msg
 from amity.operators import sentiment as sent
 from amity.session import scratch_path
@@ -51,8 +52,10 @@ def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = _lexicon(spark, data_dir)
+    fits = lx.fits_in_map(lexicon)
     tokenized = msg.tokenize_messages(msg.decode_messages(_records(spark, data_dir)))
-    return sent.sentiment_scores(msg.clean_tokens(tokenized, lexicon=lexicon), lexicon)
+    cleaned = msg.clean_tokens(tokenized, lexicon=lexicon, fits=fits)
+    return sent.sentiment_scores(cleaned, lexicon, fits=fits)
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amity.functions.text import tokens
+from amity.operators import lexicon as lx
 from amity.operators import messages as msg
 from amity.operators import sentiment as sent
 
@@ -93,6 +94,7 @@ def start_sentiment(records: DataFrame, lexicon: DataFrame, out_dir: str, checkp
     once for the life of the stream.
     """
     lexicon = lexicon.persist()
+    fits = lx.fits_in_map(lexicon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = msg.classify_records(batch).persist()
@@ -101,8 +103,8 @@ def start_sentiment(records: DataFrame, lexicon: DataFrame, out_dir: str, checkp
             cleaned = msg.clean_tokens(
                 messages.select(*msg.POSITION, "text",
                                 tokens(F.col("text")).alias("tokens")),
-                lexicon=lexicon)
-            scored = sent.sentiment_scores(cleaned, lexicon).withColumn(
+                lexicon=lexicon, fits=fits)
+            scored = sent.sentiment_scores(cleaned, lexicon, fits=fits).withColumn(
                 "sentiment", sent.sentiment_label(F.col("compound"), pos_cut, neg_cut))
             scored = scored.select(*msg.POSITION, "text", "neg", "neu", "pos", "compound",
                                    "sentiment")

@@ -112,7 +112,7 @@ def test_cleaning_and_scores_match_plain_rules(odd_messages):
     tokens = {(r.kafka_partition, r.kafka_offset): list(r.tokens) for r in cleaned.collect()}
     for key, text in texts.items():
         assert tokens[key] == ref.clean(ref.tokenize(text), stops)
-    joined = msg.clean_tokens(msg.tokenize_messages(messages), lexicon=lexicon, max_stop_entries=1)
+    joined = msg.clean_tokens(msg.tokenize_messages(messages), lexicon=lexicon, fits=False)
     assert {(r.kafka_partition, r.kafka_offset): list(r.tokens) for r in joined.collect()} == tokens
     for path in (sent._scores_by_map, sent._scores_by_join):
         for r in path(cleaned, lexicon).collect():
