@@ -27,13 +27,13 @@ def entries(lexicon: DataFrame) -> DataFrame:
 def lexicon_map(lexicon: DataFrame) -> Column:
     """``map<token, struct<kind, weight>>`` as a scalar subquery.
 
-    The expression is the same wherever it is built from the same lexicon,
-    so one query that cleans and scores evaluates it once.
+    Evaluated once per query, then read by every row.
     """
     return entries(lexicon).agg(
         F.map_from_entries(F.collect_list(F.struct("token", "entry")))).scalar()
 
 
-def stop_list(lookup: Column) -> Column:
-    """The ``stop`` tokens of a lexicon map, as an array."""
-    return F.map_keys(F.map_filter(lookup, lambda _, e: e["kind"] == "stop"))
+def stop_array(lexicon: DataFrame) -> Column:
+    """The lexicon's ``stop`` tokens as one array, a scalar subquery."""
+    stops = lexicon.where((F.col("kind") == "stop") & F.col("token").isNotNull())
+    return stops.agg(F.collect_set("token")).scalar()

@@ -99,10 +99,11 @@ def clean_tokens(tokenized: DataFrame, stop_list: list | None = None,
     """Drop stop words, single punctuation marks, ``rt``, links and mentions.
 
     Stop words are given as a list, or are the ``stop`` entries of a
-    lexicon. A lexicon within the map bound (``fits``, checked here when not
-    given) is read as a map evaluated once per query and applied to each
-    token array in place; a larger one is anti-joined against the exploded
-    tokens. Order and repeats of the kept tokens are preserved either way.
+    lexicon. Within the lexicon's map bound (``fits``, checked here when not
+    given) the stop words are one array evaluated once per query and applied
+    to each token array in place; beyond it they are anti-joined against the
+    exploded tokens. Order and repeats of the kept tokens are preserved
+    either way.
     """
     if stop_list is not None:
         staged = tokenized.withColumn(
@@ -114,8 +115,7 @@ def clean_tokens(tokenized: DataFrame, stop_list: list | None = None,
             fits = lx.fits_in_map(lexicon)
         if not fits:
             return _clean_by_join(tokenized, stop_words(lexicon).distinct())
-        staged = (tokenized.withColumn("_lexicon", lx.lexicon_map(lexicon))
-                  .withColumn("_stops", lx.stop_list(F.col("_lexicon"))).drop("_lexicon"))
+        staged = tokenized.withColumn("_stops", lx.stop_array(lexicon))
     return staged.withColumn("tokens", F.filter("tokens", lambda t: ~(
         F.array_contains(F.col("_stops"), t) | _dropped(t)))).drop("_stops")
 
