@@ -23,6 +23,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one export job."""
     parser = argparse.ArgumentParser(prog="amity")
     parser.add_argument("job")
     parser.add_argument("--data", required=True, help="folder of input tables (or score files)")

@@ -42,5 +42,6 @@ def hashtags(text: Column) -> Column:
 
 
 def is_single_punctuation(token: Column) -> Column:
+    """True for a token that is exactly one ASCII punctuation character."""
     return (F.length(token) == 1) & F.array_contains(
         F.array(*[F.lit(c) for c in ASCII_PUNCTUATION]), token)

@@ -63,10 +63,12 @@ def rejected_records(classified: DataFrame) -> DataFrame:
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
+    """Valid messages of a record table, one per record position."""
     return decoded_messages(classify_records(unique_records(records)))
 
 
 def message_rejects(records: DataFrame) -> DataFrame:
+    """Records of a record table that do not decode, one per position, with the reason."""
     return rejected_records(classify_records(unique_records(records)))
 
 
@@ -76,6 +78,7 @@ def tokenize_messages(messages: DataFrame) -> DataFrame:
 
 
 def stop_words(lexicon: DataFrame) -> DataFrame:
+    """The ``stop`` tokens of a lexicon table."""
     return lexicon.where((F.col("kind") == "stop") & F.col("token").isNotNull()).select("token")
 
 

@@ -16,6 +16,7 @@ from amity import tables
 
 
 def spark_sql_text(name: str, **params: int) -> str:
+    """The Spark SQL text of job ``name`` with integer parameters filled in."""
     text = resources.files("amity.plans").joinpath("spark_sql", f"{name}.sql").read_text()
     return text.format(**{k: int(v) for k, v in params.items()})
 

@@ -53,6 +53,7 @@ def adjacency_parse_failures(lines: DataFrame) -> DataFrame:
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """Adjacency lines from one file or a folder of files."""
     return parse_adjacency(read_lines(spark, path))
 
 
@@ -71,6 +72,7 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """Profile lines from one file or a folder of files."""
     return parse_profiles(read_lines(spark, path))
 
 
@@ -100,6 +102,7 @@ def parse_separated(lines: DataFrame, schema: list[tuple[str, str]],
 
 def read_double_colon(spark: SparkSession, path: str,
                       schema: list[tuple[str, str]]) -> DataFrame:
+    """``::``-separated lines from one file or a folder, typed by ``schema``."""
     return parse_separated(read_lines(spark, path), schema, "::")
 
 
@@ -118,6 +121,7 @@ def parse_item_matrix(lines: DataFrame) -> DataFrame:
 
 
 def read_item_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Item vector lines from one file or a folder of files."""
     return parse_item_matrix(read_lines(spark, path))
 
 
@@ -133,6 +137,7 @@ def parse_labeled(lines: DataFrame) -> DataFrame:
 
 
 def read_labeled(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled numeric lines from one file or a folder of files."""
     return parse_labeled(read_lines(spark, path))
 
 

@@ -179,18 +179,21 @@ def _one_per_record(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Decoded messages written by ``start_decode``, one per record."""
     return _one_per_record(
         spark, f"{out_dir}/messages",
         "kafka_partition int, kafka_offset bigint, message_id bigint, text string")
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected records written by a stream job, one per record."""
     return _one_per_record(
         spark, f"{out_dir}/rejects",
         "kafka_partition int, kafka_offset bigint, value string, reason string")
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Scored and labelled messages written by ``start_sentiment``, one per record."""
     return _one_per_record(
         spark, f"{out_dir}/scored",
         "kafka_partition int, kafka_offset bigint, text string, neg double, neu double, "
@@ -204,6 +207,7 @@ def read_label_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_relay(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records forwarded by ``start_topic_relay`` (the file sink's committed output)."""
     try:
         return spark.read.parquet(out_dir)
     except Exception as error:  # nothing relayed yet

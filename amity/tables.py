@@ -17,6 +17,7 @@ TABLE_NAMES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
