@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions.dates import age_in_year, birth_year
-from amity.operators.joins import attach_to_top, broadcast_if_small
+from amity.operators.joins import attach_to_top, broadcast_if_small, salted_join
 
 
 # --------------------------------------------------------------------------
@@ -329,16 +329,21 @@ def youngest_friend_age(adjacency: DataFrame, profiles: DataFrame, as_of_year: i
 
     Lists are used as given: one-sided and self listings count. A user
     with no known friend age gets null, or ``missing_age`` when given (a
-    sentinel such as 10000 ranks such users first in the top list).
+    sentinel such as 10000 ranks such users first in the top list). Ages
+    are broadcast when within ``max_lookup_rows``; beyond it a friend listed
+    by a large share of users (a hub) is salted across tasks.
     """
     ages = profiles.select(F.col("user_id").alias("friend_id"),
                            age_in_year("dob", as_of_year).alias("age"))
-    ages = broadcast_if_small(ages, max_lookup_rows)
     youngest = F.min("age")
     if missing_age is not None:
         youngest = F.coalesce(youngest, F.lit(missing_age))
-    return (friend_listings(adjacency).join(ages, "friend_id", "left")
-            .groupBy("user_id").agg(youngest.cast("int").alias("min_age")))
+    listings = friend_listings(adjacency)
+    if ages.limit(max_lookup_rows + 1).count() <= max_lookup_rows:
+        joined = listings.join(F.broadcast(ages), "friend_id", "left")
+    else:
+        joined = salted_join(listings, ages, "friend_id", "left")
+    return joined.groupBy("user_id").agg(youngest.cast("int").alias("min_age"))
 
 
 def top_youngest_friend_age(min_ages: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from amity.operators.joins import salted_join
+
 DIRECTORY_COLUMNS = ["business_id", "full_address", "categories"]
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars"]
 
@@ -32,9 +34,13 @@ def business_conflicts(businesses: DataFrame) -> DataFrame:
 
 
 def reviews_with_business(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Inner join on business id; copies on either side multiply."""
-    return (reviews.select(*REVIEW_COLUMNS)
-            .join(businesses.select(*DIRECTORY_COLUMNS), "business_id")
+    """Inner join on business id; copies on either side multiply.
+
+    The one join of raw reviews: a business holding a large share of them
+    is salted across tasks (``salted_join``) rather than left to one task.
+    """
+    return (salted_join(reviews.select(*REVIEW_COLUMNS),
+                        businesses.select(*DIRECTORY_COLUMNS), "business_id")
             .select(*REVIEW_COLUMNS, "full_address", "categories"))
 
 

@@ -66,3 +66,28 @@ def hot_business_folder(spark):
 def test_review_jobs_with_a_hot_business(spark, hot_business_folder, job):
     assert_same(getattr(review_jobs, job)(spark, hot_business_folder), duck(hot_business_folder),
                 reference_sql(job))
+
+
+def test_salted_join_equals_a_plain_join(spark):
+    from amity.operators.joins import salted_join
+    from tests.helpers import rows_of
+    # made-up rows: key "h" holds most of the big side; "x" has no match
+    big = spark.createDataFrame([("h", i) for i in range(500)] + [("a", 1), ("b", 2), ("x", 3),
+                                                                   (None, 4)], "k string, v int")
+    small = spark.createDataFrame([("h", "H1"), ("h", "H2"), ("a", "A"), ("b", "B")],
+                                  "k string, w string")
+    for how in ("inner", "left"):
+        want = rows_of(big.join(small, "k", how))
+        got = rows_of(salted_join(big, small, "k", how, buckets=7, hot_share=0.1))
+        assert got == want
+
+
+def test_youngest_friend_age_salted_path(spark, hub_folder):
+    from amity.operators import graph
+    from tests.helpers import rows_of
+    adjacency = spark.read.parquet(os.path.join(hub_folder, "friend_lists.parquet"))
+    profiles = spark.createDataFrame([(u, f"1/1/{1950 + u % 50}") for u in range(0, 4500, 2)],
+                                     "user_id long, dob string")
+    broadcast_rows = rows_of(graph.youngest_friend_age(adjacency, profiles))
+    salted_rows = rows_of(graph.youngest_friend_age(adjacency, profiles, max_lookup_rows=10))
+    assert salted_rows == broadcast_rows
