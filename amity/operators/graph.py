@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions.dates import age_in_year, birth_year
-from amity.operators.joins import attach_to_top, broadcast_if_small, salted_join
+from amity.operators.joins import attach_to_top, salted_join
 
 
 # --------------------------------------------------------------------------
@@ -74,7 +74,7 @@ def asymmetric_edges(adjacency: DataFrame) -> DataFrame:
                          .otherwise(F.col("user_a")).alias("friend_id")))
     with_line = (adjacency.select(F.col("user_id").alias("friend_id")).distinct()
                  .withColumn("friend_has_line", F.lit(True)))
-    return (one_sided.join(with_line, "friend_id", "left")
+    return (salted_join(one_sided, with_line, "friend_id", "left")
             .select("user_id", "friend_id",
                     F.coalesce("friend_has_line", F.lit(False)).alias("friend_has_line")))
 
@@ -232,9 +232,21 @@ def friend_label(profiles: DataFrame, fields: tuple[str, str] = ("first_name", "
                  F.coalesce(F.col(second), F.lit(""))).alias("label"))
 
 
-def _join_labels(rows: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
-    """Comma-join the labels of each group's profiled ``third`` ids, by id."""
-    labelled = rows.join(labels.withColumnRenamed("user_id", "third"), "third")
+def _join_labels(rows: DataFrame, labels: DataFrame, keys: list[str],
+                 lookup: str = "broadcast") -> DataFrame:
+    """Comma-join the labels of each group's profiled ``third`` ids, by id.
+
+    ``lookup`` is ``broadcast`` (labels within a checked bound), ``salted``
+    (many rows, where a hub can be the common friend of many pairs) or
+    ``plain`` (few rows, each id once).
+    """
+    labels = labels.withColumnRenamed("user_id", "third")
+    if lookup == "broadcast":
+        labelled = rows.join(F.broadcast(labels), "third")
+    elif lookup == "salted":
+        labelled = salted_join(rows, labels, "third")
+    else:
+        labelled = rows.join(labels, "third")
     ordered = F.array_sort(F.collect_list(F.struct("third", "label")))
     return (labelled.groupBy(*keys)
             .agg(F.array_join(F.transform(ordered, lambda s: s["label"]), ",").alias("details")))
@@ -246,11 +258,13 @@ def mutual_friend_details(edges: DataFrame, profiles: DataFrame,
     """Per edge, ``first:city`` of each profiled common friend, in id order.
 
     Profiles are a lookup side: broadcast when at most ``max_lookup_rows``
-    rows, else joined by a shuffle. Edges left with no profiled common
-    friend give no row.
+    rows, else joined by a shuffle with hot friend ids salted. Edges left
+    with no profiled common friend give no row.
     """
-    labels = broadcast_if_small(friend_label(profiles, fields), max_lookup_rows)
-    return _join_labels(common_friend_rows(edges), labels, ["user_a", "user_b"])
+    labels = friend_label(profiles, fields)
+    small = labels.limit(max_lookup_rows + 1).count() <= max_lookup_rows
+    return _join_labels(common_friend_rows(edges), labels, ["user_a", "user_b"],
+                        "broadcast" if small else "salted")
 
 
 def pair_mutual_details(adjacency: DataFrame, profiles: DataFrame, a: int, b: int,
@@ -274,7 +288,7 @@ def pair_mutual_details(adjacency: DataFrame, profiles: DataFrame, a: int, b: in
               .select("third",
                       F.lit(min(a, b)).cast("bigint").alias("user_a"),
                       F.lit(max(a, b)).cast("bigint").alias("user_b")))
-    return _join_labels(common, friend_label(profiles, fields), ["user_a", "user_b"])
+    return _join_labels(common, friend_label(profiles, fields), ["user_a", "user_b"], "plain")
 
 
 def _profile_parts(profiles: DataFrame, prefix: str, key: str) -> DataFrame:

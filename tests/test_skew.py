@@ -91,3 +91,15 @@ def test_youngest_friend_age_salted_path(spark, hub_folder):
     broadcast_rows = rows_of(graph.youngest_friend_age(adjacency, profiles))
     salted_rows = rows_of(graph.youngest_friend_age(adjacency, profiles, max_lookup_rows=10))
     assert salted_rows == broadcast_rows
+
+
+def test_details_and_asymmetric_edges_on_the_salted_path(spark, hub_folder):
+    from amity.operators import graph
+    from tests.helpers import rows_of
+    adjacency = spark.read.parquet(os.path.join(hub_folder, "friend_lists.parquet"))
+    profiles = spark.createDataFrame([(u, f"n{u}", None if u % 7 == 0 else f"c{u}")
+                                      for u in range(0, 4500, 3)],
+                                     "user_id long, first_name string, city string")
+    edges = graph.undirected_edges(adjacency)
+    assert (rows_of(graph.mutual_friend_details(edges, profiles, max_lookup_rows=10))
+            == rows_of(graph.mutual_friend_details(edges, profiles)))
