@@ -29,14 +29,15 @@ def attach_to_top(top: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFr
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                buckets: int = 32, hot_share: float | None = None) -> DataFrame:
+                hot_share: float | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on ``key`` when a few keys may hold much of ``big``.
 
     A key is hot when it holds more than ``hot_share`` of ``big``'s rows
     (default: one shuffle partition's fair share), so there are at most
-    ``1 / hot_share`` hot keys and their list is safe to broadcast. Rows of
-    ``big`` with a hot key are spread over ``buckets`` salts by a hash of the
-    whole row; the matching rows of ``small`` are repeated once per salt.
+    ``1 / hot_share`` hot keys and their list is safe to broadcast. A hot
+    key's rows are spread by a hash of the whole row over as many salts as
+    it has fair shares (a key with a third of the rows gets a third of the
+    partitions); the matching rows of ``small`` are repeated once per salt.
     Every other key joins as usual. The counts are pre-aggregated before
     their shuffle. ``how`` is ``inner`` or ``left`` (``big`` on the left).
     """
@@ -45,15 +46,15 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = hot_share if hot_share is not None else 1.0 / partitions
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    hot = (counts.where(F.col(key).isNotNull() & (F.col("_n") > F.lit(share) * total))
-           .select(key, F.lit(True).alias("_hot")))
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                        F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    fair = F.lit(share) * counts.agg(F.sum("_n")).scalar()
+    hot = (counts.where(F.col(key).isNotNull() & (F.col("_n") > fair))
+           .select(key, F.ceil(F.col("_n") / fair).cast("int").alias("_salts")))
+    salt = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_salts")),
+                      F.lit(0)).cast("int")
     salted_big = big.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
-    every_salt = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
+    every_salt = F.when(F.col("_salts").isNotNull(),
+                        F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
     salted_small = (small.join(F.broadcast(hot), key, "left")
-                    .withColumn("_salt", F.explode(every_salt)).drop("_hot"))
+                    .withColumn("_salt", F.explode(every_salt)).drop("_salts"))
     return (salted_big.join(salted_small, [key, "_salt"], how)
-            .drop("_salt", "_hot"))
+            .drop("_salt", "_salts"))

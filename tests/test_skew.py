@@ -76,9 +76,12 @@ def test_salted_join_equals_a_plain_join(spark):
                                                                    (None, 4)], "k string, v int")
     small = spark.createDataFrame([("h", "H1"), ("h", "H2"), ("a", "A"), ("b", "B")],
                                   "k string, w string")
+    salted = salted_join(big, small, "k", "inner", hot_share=0.1)
+    # "h" holds 500 of 504 rows, about 10 fair shares of 50.4 rows: about 10 salts
+    assert salted.where("k = 'h'").count() == 1000
     for how in ("inner", "left"):
         want = rows_of(big.join(small, "k", how))
-        got = rows_of(salted_join(big, small, "k", how, buckets=7, hot_share=0.1))
+        got = rows_of(salted_join(big, small, "k", how, hot_share=0.1))
         assert got == want
 
 
