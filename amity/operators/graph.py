@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions.dates import age_in_year, birth_year
-from amity.operators.joins import attach_to_top, salted_join
+from amity.operators.joins import attach_to_top, salted_join, within_rows
 
 
 # --------------------------------------------------------------------------
@@ -262,9 +262,8 @@ def mutual_friend_details(edges: DataFrame, profiles: DataFrame,
     with no profiled common friend give no row.
     """
     labels = friend_label(profiles, fields)
-    small = labels.limit(max_lookup_rows + 1).count() <= max_lookup_rows
-    return _join_labels(common_friend_rows(edges), labels, ["user_a", "user_b"],
-                        "broadcast" if small else "salted")
+    lookup = "broadcast" if within_rows(labels, max_lookup_rows) else "salted"
+    return _join_labels(common_friend_rows(edges), labels, ["user_a", "user_b"], lookup)
 
 
 def pair_mutual_details(adjacency: DataFrame, profiles: DataFrame, a: int, b: int,
@@ -353,7 +352,7 @@ def youngest_friend_age(adjacency: DataFrame, profiles: DataFrame, as_of_year: i
     if missing_age is not None:
         youngest = F.coalesce(youngest, F.lit(missing_age))
     listings = friend_listings(adjacency)
-    if ages.limit(max_lookup_rows + 1).count() <= max_lookup_rows:
+    if within_rows(ages, max_lookup_rows):
         joined = listings.join(F.broadcast(ages), "friend_id", "left")
     else:
         joined = salted_join(listings, ages, "friend_id", "left")

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def within_rows(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows: the bound for broadcasting it.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large side. Beyond the bound the side is left to the planner, which uses
-    a shuffled join (and adaptive execution splits skewed keys).
+    large side. Beyond the bound callers join by a shuffle instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def attach_to_top(top: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFrame:

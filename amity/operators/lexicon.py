@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from amity.operators.joins import within_rows
+
 DEFAULT_MAP_ENTRIES = 200_000
 
 
 def fits_in_map(lexicon: DataFrame, max_entries: int = DEFAULT_MAP_ENTRIES) -> bool:
     """True when the lexicon has at most ``max_entries`` rows (counts at most one more)."""
-    return lexicon.limit(max_entries + 1).count() <= max_entries
+    return within_rows(lexicon, max_entries)
 
 
 def entries(lexicon: DataFrame) -> DataFrame:
