@@ -121,3 +121,12 @@ def tracked_hashtag_counts(spark: SparkSession, data_dir: str,
     _run(stream.start_hashtag_counts(_record_stream(spark, data_dir), list(terms),
                                      f"{out}/counts", f"{out}/_checkpoint", once=True))
     return stream.read_hashtag_counts(spark, f"{out}/counts", list(terms))
+
+
+def stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records of the stream per reason, to watch the feed's health."""
+    out = scratch_path(spark, "decode")
+    _run(stream.start_decode(_record_stream(spark, data_dir), out, f"{out}/_checkpoint",
+                             once=True))
+    return stream.read_rejects(spark, out).groupBy("reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_records"))

@@ -132,7 +132,7 @@ def test_batch_jobs_agree(spark):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job", ["decode_messages", "message_rejects", "stream_topic_relay",
-                                 "tracked_hashtag_counts"])
+                                 "tracked_hashtag_counts", "stream_rejects_by_reason"])
 def test_decoding_matches_reference_sql(spark, folder, job):
     from amity.plans.reference import reference_sql
     from tests.helpers import assert_same, duck
