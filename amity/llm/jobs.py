@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from amity.llm import decontamination, line_quality, simhash_groups
+from amity.llm import decontamination, line_quality, raking, simhash_groups, token_files
 from amity.tables import load
 
 
@@ -27,3 +29,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the alignment score and place."""
     return decontamination.contaminated_documents(
         load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell, calibrated weight and sampling decision of every document."""
+    return (raking.calibrated(load(spark, data_dir, "documents"))
+            .select("row.doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "sampled"))
+
+
+def default_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_files_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents and list each one's place, size and checksum."""
+    manifest = token_files.write_token_files(load(spark, data_dir, "documents"), default_tokenizer())
+    return token_files.read_token_files(manifest)
