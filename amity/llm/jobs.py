@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from amity.llm import decontamination, line_quality, raking, simhash_groups, token_files
+from amity.llm import (
+    decontamination, line_quality, ppm, raking, simhash_groups, token_files, toxicity)
+from amity.llm.text import held_out
 from amity.tables import load
 
 
@@ -46,3 +48,20 @@ def token_files_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents and list each one's place, size and checksum."""
     manifest = token_files.write_token_files(load(spark, data_dir, "documents"), default_tokenizer())
     return token_files.read_token_files(manifest)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out fold."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    model = toxicity.train(docs, labels.where(~held_out(F.col("doc_id"), 5, 0)))
+    return (docs.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"),
+                        toxicity.toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from those outside the held-out fold."""
+    fold = held_out(F.col("doc_id"), 7, 2)
+    scored = ppm.scored(load(spark, data_dir, "documents"), ~fold)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
