@@ -34,8 +34,9 @@ ORDER = 5
 #: A word, or a context of the trie, is held in memory from this share of the corpus on.
 WORD_SHARE = 2.0 ** -20
 CONTEXT_SHARE = 2.0 ** -17
-#: Words counted, and bytes looked at, at once in a task; only a matter of memory.
-WORDS_HELD = 500_000
+#: Words counted, texts scored and bytes looked at at once in a task; only a matter of memory.
+WORDS_HELD = 300_000
+ROWS = 500
 CHUNK = 1 << 22
 
 
@@ -186,37 +187,34 @@ def scored(docs: DataFrame, learn: Column) -> DataFrame:
     table = words.where(frequent).toArrow()
     known = dict(zip(table.column("word").to_pylist(), np.log10(table.column("n").to_numpy() + 1.0).tolist()))
     model = train_bytes(counts)
-    kind = pa.struct([("word", pa.binary()), ("times", pa.int64())])
     schema = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()),
-                        ("rare", pa.list_(kind))])
+                        ("rare", pa.list_(pa.binary()))])
 
     def score(batches):
-        for batch in batches:
+        for batch in (batch.slice(start, ROWS) for batch in batches for start in range(0, len(batch), ROWS)):
             out = {name: [] for name in schema.names[2:]}
             for text in batch.column("text"):
                 text = text.as_py()
                 tokens = [*lower_words(text), END_WORD]
                 logs = [known[t] for t in tokens if t in known]
-                rare = Counter([t for t in tokens if t not in known]) if len(logs) < len(tokens) else {}
                 out["n_tokens"].append(len(tokens))
                 out["n_known"].append(len(logs))
                 out["logs"].append(sum(logs))
                 out["score"].append(model.score(text))
-                out["rare"].append([{"word": w, "times": n} for w, n in rare.items()])
+                out["rare"].append([t for t in tokens if t not in known])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("learned"),
                  *(pa.array(out[f.name], f.type) for f in list(schema)[2:])], schema=schema)
 
     parts = stored(docs.mapInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, logs double, score double, "
-               "rare array<struct<word: binary, times: long>>")
+               "rare array<binary>")
         .withColumn("row", F.monotonically_increasing_id()))
     own = ["n_tokens", "n_known", "logs", "score"]
-    looked_up = (parts.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")
+    looked_up = (parts.select("row", F.explode("rare").alias("word"))
                  .join(words.where(~frequent), "word")
-                 .groupBy("row").agg(F.sum("times").alias("n_known"),
-                                     F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs")))
+                 .groupBy("row").agg(F.count("n").alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
     whole = (parts.select("row", "doc_id", "learned", *own)
              .unionByName(looked_up, allowMissingColumns=True)
              .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("learned").alias("learned"),
