@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.llm import (
-    decontamination, line_quality, ppm, raking, simhash_groups, token_files, toxicity)
+    decontamination, line_quality, ppm, raking, simhash_groups, token_files, toxicity, warc)
 from amity.llm.text import held_out
 from amity.tables import load
 
@@ -65,3 +65,11 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = ppm.scored(load(spark, data_dir, "documents"), ~fold)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, one gzip member each and equal pages once, and list the records read back."""
+    written = warc.write_archives(load(spark, data_dir, "pages"))
+    archives = warc.normalise(written, warc.repeated_payloads(written))
+    return warc.read_archives(archives, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

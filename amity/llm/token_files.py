@@ -23,12 +23,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
+from amity.llm.files import open_folder, open_random
 from amity.llm.text import stored
 from amity.session import scratch_path
 
@@ -144,8 +144,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
 
     def write(batches):
         encode = encoder(definition).encode
-        store, root = pyarrow.fs.FileSystem.from_uri(_uri(folder))
-        store.create_dir(root, recursive=True)
+        store, root = open_folder(folder)
         partition = TaskContext.get().partitionId()
         name = f"part-{partition:06d}-{uuid.uuid4().hex}"
         n_docs = n_ids = n_unnamed = 0
@@ -177,17 +176,6 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     return manifest.withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
 
-def _uri(path: str) -> str:
-    return path if "://" in path else f"file://{os.path.abspath(path)}" if not path.startswith("file:") \
-        else f"file://{path[5:]}"
-
-
-def _open(path: str) -> pa.NativeFile:
-    """A memory map where the file system is mounted, else a random-access file."""
-    store, name = pyarrow.fs.FileSystem.from_uri(_uri(path))
-    return pa.memory_map(name) if isinstance(store, pyarrow.fs.LocalFileSystem) else store.open_input_file(name)
-
-
 def read_token_files(manifest: DataFrame, batch_docs: int = 10_000) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of every document in the files."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()),
@@ -195,8 +183,8 @@ def read_token_files(manifest: DataFrame, batch_docs: int = 10_000) -> DataFrame
 
     def read(batches):
         for file in (row for batch in batches for row in batch.to_pylist()):
-            with (_open(file["path"] + ".ids") as ids, _open(file["path"] + ".docs") as names,
-                  _open(file["path"] + ".offsets") as offsets):
+            with (open_random(file["path"] + ".ids") as ids, open_random(file["path"] + ".docs") as names,
+                  open_random(file["path"] + ".offsets") as offsets):
                 for first in range(0, file["n_docs"], batch_docs):
                     size = min(batch_docs, file["n_docs"] - first)
                     at = np.frombuffer(offsets.read_at(8 * (size + 1), 8 * first), dtype="<i8")
