@@ -97,17 +97,22 @@ def answered(messages: DataFrame) -> DataFrame:
 def roots(links: DataFrame) -> DataFrame:
     """``message_id``, ``parent_id``, first message (``root``) and ``depth`` of every answer.
 
-    Each round doubles how far every message looks back, so a chain of a thousand
-    answers takes ten rounds.
+    Each round doubles how far back messages look, so a chain of a thousand
+    answers takes ten rounds. Messages that have reached their first one rest.
     """
-    state = stored(links.select("message_id", "parent_id", F.col("parent_id").alias("root"),
-                                F.lit(1).cast("long").alias("depth"), F.lit(True).alias("moved")))
-    while not state.where("moved").isEmpty():
-        ahead = state.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        state = stored(state.join(ahead, "root", "left").select(
+    columns = ["message_id", "parent_id", "root", "depth"]
+    looking = stored(links.select("message_id", "parent_id", F.col("parent_id").alias("root"),
+                                  F.lit(1).cast("long").alias("depth")))
+    arrived = looking.limit(0)
+    while not looking.isEmpty():
+        ahead = arrived.unionAll(looking).select(
+            F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        looked = stored(looking.join(ahead, "root", "left").select(
             "message_id", "parent_id", F.coalesce("next", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-    return state.drop("moved")
+        arrived = arrived.unionAll(looked.where("not moved").select(columns))
+        looking = looked.where("moved").select(columns)
+    return arrived
 
 
 def conversations(messages: DataFrame) -> DataFrame:
