@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions.dates import age_in_year, birth_year
 from amity.operators.joins import attach_to_top, salted_join, within_rows
+from amity.session import materialize
 
 
 # --------------------------------------------------------------------------
@@ -72,8 +73,9 @@ def asymmetric_edges(adjacency: DataFrame) -> DataFrame:
                          .otherwise(F.col("user_b")).alias("user_id"),
                          F.when(F.col("from_a") == 1, F.col("user_b"))
                          .otherwise(F.col("user_a")).alias("friend_id")))
-    with_line = (adjacency.select(F.col("user_id").alias("friend_id")).distinct()
-                 .withColumn("friend_has_line", F.lit(True)))
+    # written, so that the join shuffles both sides and a much-listed friend can be split
+    with_line = materialize(adjacency.select(F.col("user_id").alias("friend_id")).distinct()
+                            .withColumn("friend_has_line", F.lit(True)))
     return (one_sided.join(with_line, "friend_id", "left")
             .select("user_id", "friend_id",
                     F.coalesce("friend_has_line", F.lit(False)).alias("friend_has_line")))
@@ -108,11 +110,11 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
     """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst)``.
 
     Degrees are a grouped count (pre-aggregated before its shuffle) joined
-    to both ends. A hub's edges meet its degree through a join, which
-    adaptive execution can split, rather than through a window, which
-    would hold all of a hub's edges in one task.
+    to both ends. They are written first: a join shuffles a table it reads,
+    and adaptive execution splits a hub's edges between shuffles, but not
+    where the other side comes straight from an aggregation.
     """
-    degrees = edge_degrees(edges)
+    degrees = materialize(edge_degrees(edges))
     deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
     deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
     ranked = edges.join(deg_a, "user_a").join(deg_b, "user_b")
@@ -383,7 +385,7 @@ def two_path_pairs(edges: DataFrame, block_size: int = 1024) -> DataFrame:
     key never pairs more than about ``block_size^2`` partners.
     """
     both = _both_directions(edges).select(F.col("user_id").alias("middle"), "partner_id")
-    blocks = edge_degrees(edges).select(
+    blocks = materialize(edge_degrees(edges)).select(
         F.col("user_id").alias("middle"),
         F.greatest(F.lit(1), F.ceil(F.col("degree") / F.lit(block_size))).cast("int")
         .alias("n_blocks"))
@@ -438,8 +440,9 @@ def friend_list_quality(adjacency: DataFrame) -> DataFrame:
 
     Figures that need only the lines come from one aggregate pass; the
     others (distinct lines, per-user emptiness, one-sided and dangling
-    listings, edges) each need their own shuffle. All are combined as
-    scalar subqueries, so every one of them runs distributed.
+    listings) each need their own shuffle; one-sided listings and edges come
+    from one. All are combined as scalar subqueries, so every one of them runs
+    distributed.
     """
     lines = adjacency.select("user_id", "friends")
     per_line = lines.agg(
@@ -452,15 +455,16 @@ def friend_list_quality(adjacency: DataFrame) -> DataFrame:
     n_distinct_lines = lines.distinct().select(F.count(F.lit(1)))
     n_empty = (lines.groupBy("user_id").agg(F.max(F.size("friends")).alias("m"))
                .where(F.col("m") <= 0).select(F.count(F.lit(1))))
-    n_one_sided = asymmetric_edges(adjacency).select(F.count(F.lit(1)))
+    mutual = F.col("from_a") == F.col("from_b")
+    pairs = _pair_directions(adjacency).agg(F.struct(
+        F.count_if(~mutual).alias("one_sided"), F.count_if(mutual).alias("edges"))).scalar()
     have_line = lines.select(F.col("user_id").alias("friend_id"))
     n_dangling = (friend_listings(lines).where(F.col("friend_id").isNotNull()).distinct()
                   .join(have_line, "friend_id", "left_anti").select(F.count(F.lit(1))))
-    n_edges = undirected_edges(adjacency).select(F.count(F.lit(1)))
     summary = per_line.select(
         "n_lines", "n_users",
         (F.col("n_lines") - n_distinct_lines.scalar()).alias("n_repeated_lines"),
         n_empty.scalar().alias("n_empty_users"), "n_self_loops", "n_repeated_ids",
-        n_one_sided.scalar().alias("n_one_sided"), n_dangling.scalar().alias("n_dangling"),
-        n_edges.scalar().alias("n_edges"))
+        pairs["one_sided"].alias("n_one_sided"), n_dangling.scalar().alias("n_dangling"),
+        pairs["edges"].alias("n_edges"))
     return summary.select(*[F.col(c).cast("bigint").alias(c) for c in summary.columns])

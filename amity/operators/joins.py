@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, functions as F
 
 #: Default row bound for a lookup side that is shipped to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+#: Bound on the text in such a side.
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
-def within_rows(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows: the bound for broadcasting it.
+def within_rows(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` of text.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large side. Beyond the bound callers join by a shuffle instead.
+    This is the bound for broadcasting it; beyond it callers join by a shuffle
+    instead. Rows and bytes are summed where they lie.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(sum(text, F.lit(0)).cast("long"))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def attach_to_top(top: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFrame:

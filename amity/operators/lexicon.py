@@ -16,14 +16,17 @@ DEFAULT_MAP_ENTRIES = 200_000
 
 
 def fits_in_map(lexicon: DataFrame, max_entries: int = DEFAULT_MAP_ENTRIES) -> bool:
-    """True when the lexicon has at most ``max_entries`` rows (counts at most one more)."""
+    """True when the lexicon has at most ``max_entries`` rows."""
     return within_rows(lexicon, max_entries)
 
 
 def entries(lexicon: DataFrame) -> DataFrame:
-    """``(token, entry struct<kind, weight>)`` rows with a token."""
-    return lexicon.where(F.col("token").isNotNull()).select(
-        "token", F.struct("kind", "weight").alias("entry"))
+    """``(token, entry struct<kind, weight>)``, each token once.
+
+    Of rows that repeat a token the first by kind and weight is used.
+    """
+    return (lexicon.where(F.col("token").isNotNull()).groupBy("token")
+            .agg(F.min(F.struct("kind", "weight")).alias("entry")))
 
 
 def lexicon_map(lexicon: DataFrame) -> Column:
@@ -37,5 +40,5 @@ def lexicon_map(lexicon: DataFrame) -> Column:
 
 def stop_array(lexicon: DataFrame) -> Column:
     """The lexicon's ``stop`` tokens as one array, a scalar subquery."""
-    stops = lexicon.where((F.col("kind") == "stop") & F.col("token").isNotNull())
+    stops = entries(lexicon).where(F.col("entry.kind") == "stop")
     return stops.agg(F.collect_set("token")).scalar()

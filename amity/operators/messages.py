@@ -33,9 +33,12 @@ def classify_records(records: DataFrame) -> DataFrame:
     ``null_text`` when ``text`` is present and null, and ``missing_text``
     when the key is absent or not a string.
     """
-    parsed = F.try_parse_json("value")
-    is_object = parsed.isNotNull() & F.col("value").rlike(r"^[ \t\n\r]*\{")
-    staged = records.withColumn("_json", F.when(is_object, parsed))
+    # the parser ignores what follows a value, so it is read inside an object and inside an
+    # array: text after the value breaks one or the other
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}")))
+    whole = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNotNull()
+    is_object = whole & F.col("value").rlike(r"^[ \t\n\r]*\{")
+    staged = records.withColumn("_json", F.when(is_object, F.variant_get(inside, "$.v", "variant")))
     text_value = F.variant_get("_json", "$.text", "variant")
     text_type = F.schema_of_variant(text_value)
     id_value = F.variant_get("_json", "$.id", "variant")

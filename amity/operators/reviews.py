@@ -45,19 +45,21 @@ def reviews_with_business(reviews: DataFrame, businesses: DataFrame) -> DataFram
 
 
 def businesses_in_place(businesses: DataFrame, place: str) -> DataFrame:
-    """Distinct ids of businesses with an address containing ``place``.
+    """Ids of the directory rows with an address containing ``place``.
 
     A literal, case-sensitive substring test: ``_`` and ``%`` are ordinary
     characters. The filter reaches the Parquet scan.
     """
     return (businesses.where(F.col("full_address").contains(place))
-            .select("business_id").distinct())
+            .select("business_id"))
 
 
 def reviews_in_place(reviews: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
     """Every review row of a business located in ``place``, once each.
 
     A semi-join: however many directory rows match, a review appears once.
+    The ids are not made distinct first, as adaptive execution then could not
+    split the reviews of a hot business.
     """
     return reviews.join(businesses_in_place(businesses, place), "business_id", "left_semi")
 
@@ -82,6 +84,33 @@ def place_star_histogram(reviews: DataFrame, businesses: DataFrame,
             .groupBy("stars").agg(F.count(F.lit(1)).cast("bigint").alias("n")))
 
 
+def place_top_reviewers(reviews: DataFrame, businesses: DataFrame, place: str = "Stanford, CA",
+                        k: int = 10) -> DataFrame:
+    """The ``k`` reviewers with most reviews of businesses in ``place``, ties by id."""
+    return (reviews_in_place(reviews, businesses, place)
+            .groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_reviews"))
+            .orderBy(F.desc("n_reviews"), "user_id").limit(k))
+
+
+def category_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per category: businesses that name it, their starred reviews and the mean stars.
+
+    ``categories`` is text such as ``List(Cafes, Food)``; other text names none.
+    Reviews are summed per business before they meet its categories, so a much
+    reviewed business is one row in the join.
+    """
+    names = F.split(F.regexp_extract("categories", r"(?s)^List\((.*)\)$", 1), ",")
+    named = (businesses.select("business_id", F.explode(names).alias("category"))
+             .select("business_id", F.btrim("category").alias("category"))
+             .where(F.col("category") != "").distinct())
+    stars = reviews.groupBy("business_id").agg(F.count("stars").alias("n"), F.sum("stars").alias("total"))
+    total = F.coalesce(F.sum("n"), F.lit(0))
+    return (named.join(stars, "business_id", "left").groupBy("category")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_businesses"),
+                 total.cast("bigint").alias("n_reviews"),
+                 F.when(total > 0, F.sum("total") / total).alias("avg_rating")))
+
+
 def business_average_ratings(reviews: DataFrame) -> DataFrame:
     """Per reviewed business id: non-null star count and mean stars."""
     return (reviews.groupBy("business_id")

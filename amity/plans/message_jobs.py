@@ -29,8 +29,7 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = stream.read_records(spark, tables.stream_path(data_dir, "tweet_records"))
-    return stream.deduplicated(records)
+    return stream.read_records(spark, tables.stream_path(data_dir, "tweet_records"))
 
 
 def _run(query) -> None:
@@ -83,9 +82,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the stream that do not decode, with the reason."""
-    out = scratch_path(spark, "decode")
-    _run(stream.start_decode(_record_stream(spark, data_dir), out, f"{out}/_checkpoint",
-                             once=True))
+    out = scratch_path(spark, "rejects")
+    _run(stream.start_rejects(_record_stream(spark, data_dir), out, f"{out}/_checkpoint",
+                              once=True))
     return stream.read_rejects(spark, out)
 
 
@@ -125,8 +124,5 @@ def tracked_hashtag_counts(spark: SparkSession, data_dir: str,
 
 def stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records of the stream per reason, to watch the feed's health."""
-    out = scratch_path(spark, "decode")
-    _run(stream.start_decode(_record_stream(spark, data_dir), out, f"{out}/_checkpoint",
-                             once=True))
-    return stream.read_rejects(spark, out).groupBy("reason").agg(
+    return message_rejects(spark, data_dir).groupBy("reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_records"))

@@ -67,3 +67,14 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count and mean stars of every reviewer."""
     return ops.reviewer_activity(_reviews(spark, data_dir))
+
+
+def place_top_reviewers(spark: SparkSession, data_dir: str, place: str = "Stanford, CA",
+                        k: int = 10) -> DataFrame:
+    """The ``k`` reviewers with most reviews of businesses in ``place``."""
+    return ops.place_top_reviewers(_reviews(spark, data_dir), _businesses(spark, data_dir), place, k)
+
+
+def category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviews and mean stars of every business category."""
+    return ops.category_ratings(_reviews(spark, data_dir), _businesses(spark, data_dir))

@@ -42,3 +42,9 @@ def top_rated_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     """Highest mean stars per directory row, in SQL."""
     _views(spark, data_dir, "businesses", "reviews")
     return spark.sql(spark_sql_text("top_rated_businesses", k=k))
+
+
+def ratings_in_place(spark: SparkSession, data_dir: str, place: str = "Stanford, CA") -> DataFrame:
+    """Reviewer and stars of every review of a business in ``place``, in SQL."""
+    _views(spark, data_dir, "businesses", "reviews")
+    return spark.sql(spark_sql_text("ratings_in_place"), args={"place": place})

@@ -42,18 +42,19 @@ def build_session(master: str | None = None, app_name: str = "amity",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When it is unset on a local master (one machine, as in tests) a fresh
-    folder is created and set; on a cluster an unset folder is an error,
+    When it is unset on a local master (one machine) a new folder is made once
+    and set on the Spark context; on a cluster an unset folder is an error,
     because no machine-local folder is visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        root = os.path.join(tempfile.mkdtemp(prefix="amity-"), "checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = tempfile.mkdtemp(prefix="amity-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,11 +1,13 @@
 """Structured Streaming jobs over message records.
 
 Records are read from a Kafka topic or from a folder of files. A record
-delivered twice keeps its position ``(kafka_partition, kafka_offset)`` and
-its arrival timestamp, so duplicates are dropped by a watermarked
-deduplication whose state expires with the watermark: a copy arriving within
-the delay is caught by the state, and a later copy is older than the
-watermark and dropped as late.
+delivered twice keeps its position ``(kafka_partition, kafka_offset)``.
+Decoding and scoring write every delivery and readers keep one row per
+position, so these streams hold no state. The relay and the hashtag counts
+first keep only the records with a tracked hashtag, then drop repeated
+positions; their state grows with those records. No watermark is used: the
+partitions of a topic do not advance together, and a watermark would drop the
+first delivery of a slow one.
 
 Per-message work that needs grouping (scoring tokens) runs in
 ``foreachBatch`` on each micro-batch as a static DataFrame. Every attempt at
@@ -27,8 +29,6 @@ from amity.operators import lexicon as lx
 from amity.operators import messages as msg
 from amity.operators import sentiment as sent
 
-DEFAULT_DELAY = "1 hour"
-
 
 def read_records(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
                  file_glob: str | None = None, max_files_per_trigger: int | None = None,
@@ -54,10 +54,10 @@ def read_records(spark: SparkSession, path: str | None = None, fmt: str = "parqu
     return reader.load(path)
 
 
-def deduplicated(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a position, with state bounded by ``delay``."""
-    return (records.withWatermark("kafka_timestamp", delay)
-            .dropDuplicatesWithinWatermark(msg.POSITION))
+def _tracked(records: DataFrame, terms: list[str]) -> DataFrame:
+    """Valid records with a tracked hashtag, each position once."""
+    valid = msg.classify_records(records).where(F.col("reason").isNull())
+    return msg.carries_terms(valid, terms).dropDuplicates(msg.POSITION)
 
 
 def _start(frame: DataFrame, checkpoint: str, handler, once: bool) -> StreamingQuery:
@@ -70,6 +70,14 @@ def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
     frame.write.parquet(f"{path}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
+def start_rejects(records: DataFrame, out_dir: str, checkpoint: str,
+                  once: bool = False) -> StreamingQuery:
+    """Write only the records that do not decode, to ``<out>/rejects``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(msg.rejected_records(msg.classify_records(batch)), f"{out_dir}/rejects", batch_id)
+    return _start(records, checkpoint, handle, once)
+
+
 def start_decode(records: DataFrame, out_dir: str, checkpoint: str,
                  once: bool = False) -> StreamingQuery:
     """Decode records into ``<out>/messages``; rejects go to ``<out>/rejects``."""
@@ -125,8 +133,7 @@ def start_topic_relay(records: DataFrame, terms: list[str], out_dir: str, checkp
     ``fmt='kafka'`` the payloads are published to the topic named in
     ``options`` instead.
     """
-    classified = msg.classify_records(records).where(F.col("reason").isNull())
-    matching = msg.carries_terms(classified, terms)
+    matching = _tracked(records, terms)
     if fmt == "kafka":
         out = matching.select(F.col("value"))
         writer = out.writeStream.format("kafka").options(**(options or {}))
@@ -146,8 +153,7 @@ def start_hashtag_counts(records: DataFrame, terms: list[str], out_dir: str, che
     the counts; each batch writes the complete (small) count table into a
     new folder, and readers take the latest batch.
     """
-    classified = msg.classify_records(records).where(F.col("reason").isNull())
-    counts = msg.term_hits(classified, terms).groupBy("term").agg(
+    counts = msg.term_hits(_tracked(records, terms), terms).groupBy("term").agg(
         F.count(F.lit(1)).alias("n_messages"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

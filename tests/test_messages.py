@@ -138,3 +138,29 @@ def test_decoding_matches_reference_sql(spark, folder, job):
     from tests.helpers import assert_same, duck
     path = data_dir(folder)
     assert_same(getattr(message_jobs, job)(spark, path), duck(path), reference_sql(job))
+
+
+def test_payloads_that_are_more_or_less_than_one_object(spark):
+    # made-up payloads: text after the object, two objects, and look-alikes
+    bad = ['{"text":"a"} junk', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}',
+           '{"text":"a"},"b":2', '{"text":"a"}]', '{"text":"a"}}', '["text"]', "", None]
+    good = ['{"text":"a"}', '  {"text": "a"}  ', '{"text":"a","more":{"text":"b"}}']
+    rows = [(v, "t", 0, i, None) for i, v in enumerate(bad + good)]
+    got = msg.classify_records(spark.createDataFrame(rows, msg.RECORD_SCHEMA)).collect()
+    reasons = {r.kafka_offset: r.reason for r in got}
+    assert [reasons[i] for i in range(len(rows))] == ["malformed"] * len(bad) + [None] * len(good)
+
+
+def test_lexicon_with_a_repeated_token_scores_alike_on_both_paths(spark):
+    # a made-up lexicon that gives one token two weights
+    lexicon = spark.createDataFrame(
+        [("good", "valence", 1.5), ("good", "valence", 2.0), ("the", "stop", 0.0), ("the", "stop", 0.0)],
+        "token string, kind string, weight double")
+    records = spark.createDataFrame([('{"text":"the good day"}', "t", 0, 1, None)], msg.RECORD_SCHEMA)
+    tokenized = msg.tokenize_messages(msg.decode_messages(records))
+    scores = []
+    for fits in (True, False):
+        cleaned = msg.clean_tokens(tokenized, lexicon=lexicon, fits=fits)
+        scores.append([tuple(r) for r in sent.sentiment_scores(cleaned, lexicon, fits=fits)
+                       .select("neg", "neu", "pos", "compound").collect()])
+    assert scores[0] == scores[1] and scores[0][0][3] > 0

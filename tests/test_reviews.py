@@ -70,3 +70,20 @@ REVIEW_JOBS = ["business_directory", "business_conflicts", "reviews_with_busines
 def test_review_jobs_match_reference_sql(spark, folder, job):
     path = data_dir(folder)
     assert_same(getattr(review_jobs, job)(spark, path), duck(path), reference_sql(job))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job", ["place_top_reviewers", "category_ratings"])
+def test_reports_match_reference_sql(spark, folder, job):
+    path = data_dir(folder)
+    assert_same(getattr(review_jobs, job)(spark, path), duck(path), reference_sql(job))
+
+
+def test_categories_count_each_business_once(spark, reviews):
+    # made-up directory: a business listed twice, spaces, empty pieces and text of another form
+    directory = spark.createDataFrame(
+        [("b1", "List(Food, Cafes)"), ("b1", "List(Food)"), ("b2", "List(,  Food ,)"), ("b3", "List()"),
+         ("b4", "Food"), ("b5", None), ("b6", "List(Bars)")], "business_id string, categories string")
+    rows = {r.category: (r.n_businesses, r.n_reviews, r.avg_rating)
+            for r in ops.category_ratings(reviews, directory).collect()}
+    assert rows == {"Food": (2, 4, 3.5), "Cafes": (1, 3, 3.0), "Bars": (1, 0, None)}

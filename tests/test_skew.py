@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from amity.operators import graph
 from amity.plans import graph_jobs, review_jobs
 from amity.plans.reference import reference_sql
 from tests.helpers import assert_same, duck
@@ -55,7 +56,7 @@ def hot_business_folder(spark):
     spark.createDataFrame(businesses, "business_id string, full_address string, categories string"
                           ).write.parquet(os.path.join(folder, "businesses.parquet"))
     spark.createDataFrame(reviews, "review_id string, user_id string, business_id string, "
-                                   "stars double").write.parquet(
+                                   "stars double").repartition(16).write.parquet(
         os.path.join(folder, "reviews.parquet"))
     return folder
 
@@ -106,3 +107,35 @@ def test_details_and_asymmetric_edges_on_the_salted_path(spark, hub_folder):
     edges = graph.undirected_edges(adjacency)
     assert (rows_of(graph.mutual_friend_details(edges, profiles, max_lookup_rows=10))
             == rows_of(graph.mutual_friend_details(edges, profiles)))
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Joins are shuffled, and a partition counts as skewed from a few kilobytes on."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _splits_a_join(df) -> bool:
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_reviews_of_a_hot_business_are_split(spark, hot_business_folder, small_partitions):
+    assert _splits_a_join(review_jobs.ratings_in_place(spark, hot_business_folder))
+
+
+def test_the_edges_of_a_hub_are_split(spark, small_partitions):
+    # made-up edges: user 0 has a third of them; several files, as a shuffle splits by its map tasks
+    edges = [(0, v) for v in range(1, 4001)] + [(v, v + 1) for v in range(1, 8001)]
+    frame = spark.createDataFrame(edges, "user_a long, user_b long").repartition(16)
+    assert _splits_a_join(graph.oriented_edges(frame))

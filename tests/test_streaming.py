@@ -20,12 +20,16 @@ def _rows(df, cols):
 
 @pytest.fixture(scope="module")
 def split_records(spark):
-    """The odd records in arrival order, as three files (the later ones added on restart)."""
+    """The odd records as three files, the later ones added on restart.
+
+    Each file has other partitions of the topic, in no order of time, as when
+    partitions are read at different speeds.
+    """
     records = spark.read.parquet(f"{data_dir('odd')}/tweet_records.parquet")
-    ordered = records.orderBy("kafka_timestamp", "kafka_partition", "kafka_offset").collect()
+    rows = records.collect()
     folder = tempfile.mkdtemp(prefix="amity-stream-")
-    chunk = len(ordered) // 3 + 1
-    parts = [ordered[i:i + chunk] for i in range(0, len(ordered), chunk)]
+    parts = [[r for r in rows if (r.kafka_partition or 0) % 3 == i] for i in range(3)]
+    parts[2] += parts[0][:50]  # delivered again
     staged = []
     for i, part in enumerate(parts):
         staged_path = os.path.join(folder, f"staged-{i}")
@@ -47,7 +51,7 @@ def test_sentiment_stream_restarts_without_loss_or_repeats(spark, split_records)
     checkpoint = os.path.join(out, "_checkpoint")
     for i, path in enumerate(staged):
         _publish(path, inbox, i)
-        source = stream.deduplicated(stream.read_records(spark, inbox, max_files_per_trigger=1))
+        source = stream.read_records(spark, inbox, max_files_per_trigger=1)
         stream.start_sentiment(source, lexicon, out, checkpoint, once=True).awaitTermination()
         if i == 0:
             first = stream.read_scored(spark, out).count()
@@ -78,16 +82,26 @@ def test_replayed_batch_replaces_its_output(spark, split_records):
     assert counts[0] == counts[1] > 0
 
 
+def test_rejects_only(spark, split_records):
+    records, staged, folder = split_records
+    out = os.path.join(folder, "rejects-only")
+    stream.start_rejects(stream.read_records(spark, os.path.join(folder, "staged-*"), file_glob="*.parquet"),
+                         out, f"{out}/_checkpoint", once=True).awaitTermination()
+    cols = [*msg.POSITION, "reason"]
+    assert _rows(stream.read_rejects(spark, out), cols) == _rows(msg.message_rejects(records), cols)
+    assert not os.path.exists(os.path.join(out, "messages"))
+
+
 def test_relay_and_hashtag_counts_restart(spark, split_records):
     records, staged, folder = split_records
     inbox = os.path.join(folder, "inbox-tags")
     relay_out, counts_out = os.path.join(folder, "relay"), os.path.join(folder, "tags")
     for i, path in enumerate(staged):
         _publish(path, inbox, i)
-        source = stream.deduplicated(stream.read_records(spark, inbox, max_files_per_trigger=1))
+        source = stream.read_records(spark, inbox, max_files_per_trigger=1)
         stream.start_topic_relay(source, ["#launch"], f"{relay_out}/data",
                                  f"{relay_out}/_checkpoint", once=True).awaitTermination()
-        source = stream.deduplicated(stream.read_records(spark, inbox, max_files_per_trigger=1))
+        source = stream.read_records(spark, inbox, max_files_per_trigger=1)
         stream.start_hashtag_counts(source, ["#launch", "#nothing"], f"{counts_out}/data",
                                     f"{counts_out}/_checkpoint", once=True).awaitTermination()
     valid = msg.classify_records(msg.unique_records(records)).where(F.col("reason").isNull())
