@@ -2,9 +2,10 @@
 
 A logistic model over the words of a text. Its weights are fitted on labelled
 texts and on counterfactual copies of them, in which an identity term is swapped
-for another of its group ("women" for "men"). The fit adds the squared change of
-the score under such swaps as a penalty, so a group that toxic texts mention
-often does not itself become a sign of toxicity.
+for another of its group ("women" for "men") or for a word that names no group
+("people"). The fit adds the squared change of the score under such swaps as a
+penalty, so a group that toxic texts mention often does not itself become a sign
+of toxicity.
 
 Training uses a bounded sample; only its term numbers reach the driver. Texts are
 scored where they lie. Null and empty texts get the score of a text without any
@@ -25,14 +26,14 @@ from amity.llm.text import labelled_sample, map_columns
 
 #: Terms of one group can stand for each other without making a text more toxic.
 IDENTITY_GROUPS = (
-    ("people", "women", "men", "girls", "boys"),
-    ("people", "christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
-    ("people", "immigrants", "refugees", "foreigners", "natives"),
-    ("person", "woman", "man", "girl", "boy"),
-    ("person", "christian", "muslim", "jew", "hindu", "buddhist", "atheist"),
-    ("person", "immigrant", "refugee", "foreigner", "native"),
-    ("local", "african", "american", "arab", "asian", "european", "latino", "black", "white"),
-    ("young", "old", "gay", "lesbian", "straight", "transgender", "blind", "deaf", "disabled"),
+    ("women", "men", "girls", "boys"),
+    ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
+    ("immigrants", "refugees", "foreigners", "natives"),
+    ("woman", "man", "girl", "boy"),
+    ("christian", "muslim", "jew", "hindu", "buddhist", "atheist"),
+    ("immigrant", "refugee", "foreigner", "native"),
+    ("african", "american", "arab", "asian", "european", "latino", "black", "white"),
+    ("gay", "lesbian", "straight", "transgender", "blind", "deaf", "disabled"),
 )
 #: Labelled documents of each class that the model is fitted on.
 TRAINING_DOCUMENTS = 4000
@@ -67,13 +68,17 @@ class ToxicityModel:
 
 
 def swaps(present: set[bytes], groups=IDENTITY_GROUPS) -> list[tuple[set[bytes], set[bytes]]]:
-    """For every swap of one identity term: the terms a text loses and gains by it."""
+    """For every swap of one identity term: the terms a text loses and gains by it.
+
+    The last swap of each term is for a word that names no group, which gains nothing.
+    """
     out = []
     for group in groups:
         names = [name.encode() for name in group]
         for name in names:
             if name in present:
                 out += [({name}, {other} - present) for other in names if other != name]
+                out.append(({name}, set()))
     return out
 
 
