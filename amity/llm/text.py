@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -36,11 +35,6 @@ def map_columns(df: DataFrame, function: Callable[[dict], dict], schema: str) ->
     return df.mapInArrow(run, schema)
 
 
-def id_remainder(doc_id: int | None, divisor: int) -> int | None:
-    """crc32 of the id written as text, modulo ``divisor``; null for a null id."""
-    return None if doc_id is None else zlib.crc32(str(doc_id).encode()) % divisor
-
-
 def held_out(doc_id: Column, divisor: int, remainder: int) -> Column:
     """True for the fold of ids whose crc32 (of the id as text) leaves ``remainder``.
 
