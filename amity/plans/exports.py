@@ -76,7 +76,7 @@ def export_top_youngest_friend_age(spark: SparkSession, data_dir: str, out: str,
 def export_top_pairs_with_profiles(spark: SparkSession, data_dir: str, out: str,
                                    k: int = 10) -> None:
     """CSV with a header line."""
-    sinks.write_csv(graph_jobs.top_pairs_with_profiles(spark, data_dir, k), out)
+    sinks.write_csv(graph_jobs.top_pairs_with_profiles(spark, data_dir, k), out, single_file=True)
 
 
 def export_ratings_in_place(spark: SparkSession, data_dir: str, out: str,
@@ -89,7 +89,7 @@ def export_ratings_in_place(spark: SparkSession, data_dir: str, out: str,
 def export_top_rated_businesses(spark: SparkSession, data_dir: str, out: str,
                                 k: int = 10) -> None:
     """CSV with a header line."""
-    sinks.write_csv(review_jobs.top_rated_businesses(spark, data_dir, k), out)
+    sinks.write_csv(review_jobs.top_rated_businesses(spark, data_dir, k), out, single_file=True)
 
 
 def export_orphan_reviews(spark: SparkSession, data_dir: str, out: str) -> None:

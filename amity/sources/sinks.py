@@ -36,8 +36,8 @@ def write_single_file(df: DataFrame, path: str, line: Column) -> None:
     df.select(line.alias("value")).repartition(1).write.mode("errorifexists").text(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Quoted CSV with a header line."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Quoted CSV with a header line; ``single_file`` only for small results."""
     out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
