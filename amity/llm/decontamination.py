@@ -1,11 +1,12 @@
 """Find documents that hold benchmark items, also edited or paraphrased ones.
 
-1. Count, over all documents, the word trigrams that benchmark items contain.
-2. The rarer half of each item's trigrams are its seeds, so every item keeps
-   seeds however common its wording is.
-3. A document with a seed is aligned with the item around that place
-   (Smith-Waterman over words). The score is the share of the best possible
-   alignment score; from ``MIN_SCORE`` on the document counts as contaminated.
+1. A document that shares a word trigram with an item is a candidate, however
+   common the trigram is: in an edited copy any of them may be the only one left.
+2. Candidates are dropped where the words around that place cannot reach
+   ``MIN_SCORE`` in any order; this loses no match.
+3. The others are aligned with the item around that place (Smith-Waterman over
+   words). The score is the share of the best possible alignment score; from
+   ``MIN_SCORE`` on the document counts as contaminated.
 
 The benchmark is the query set. It is read in blocks of at most
 ``BLOCK_BYTES`` of text and each block is searched for in all documents where
@@ -26,8 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from amity.llm.text import map_columns
-
 SEED_WORDS = 3
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -88,7 +87,11 @@ class ItemIndex:
         self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         self.place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, int)
         self.gram = np.concatenate(grams) if grams else np.empty(0, int)
-        self.sort(np.ones(len(self.gram), dtype=bool))
+        order = np.argsort(self.gram, kind="stable")
+        self.owner, self.place, self.gram = self.owner[order], self.place[order], self.gram[order]
+        self.distinct, self.first = np.unique(self.gram, return_index=True)
+        self.size = np.diff(self.first, append=len(self.gram))
+        self.near = np.zeros(len(known) + 1, dtype=bool)  # the last one stands for words of no item
 
     def grams(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and codes of the trigrams made only of words that items use."""
@@ -100,11 +103,6 @@ class ItemIndex:
         places = np.flatnonzero(known)
         return places, code[places]
 
-    def sort(self, chosen: np.ndarray) -> None:
-        order = np.flatnonzero(chosen)[np.argsort(self.gram[chosen], kind="stable")]
-        self.owner, self.place, self.gram = self.owner[order], self.place[order], self.gram[order]
-        self.distinct = np.unique(self.gram)
-
     def found(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in a text and numbers (in ``distinct``) of the item trigrams there."""
         if len(numbers) < SEED_WORDS or not len(self.distinct):
@@ -114,29 +112,33 @@ class ItemIndex:
         hit = self.distinct[at] == codes
         return places[hit], at[hit]
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keep as seeds each item's trigrams that are no more common than its median one."""
-        count = counts[np.searchsorted(self.distinct, self.gram)]
-        order = np.lexsort((count, self.owner))
-        sizes = np.bincount(self.owner, minlength=len(self.items))
-        middle = np.cumsum(sizes) - sizes + (sizes - 1) // 2
-        self.sort(count <= count[order][middle][self.owner])
+    def can_match(self, item: np.ndarray, passage: np.ndarray) -> bool:
+        """Whether enough of the item's words occur in the passage for ``MIN_SCORE``."""
+        self.near[passage] = True
+        self.near[-1] = False
+        shared = np.count_nonzero(self.near[item])
+        self.near[passage] = False
+        return shared >= MIN_SCORE * len(item)
 
     def matches(self, numbers: np.ndarray) -> list[dict]:
         """Items aligned with a text at ``MIN_SCORE`` or better, each at its best place."""
         places, hits = self.found(numbers)
-        first = np.searchsorted(self.gram, self.distinct[hits], "left")
-        size = np.searchsorted(self.gram, self.distinct[hits], "right") - first
+        first, size = self.first[hits], self.size[hits]
         entry = np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         owner, start = self.owner[entry], np.repeat(places, size) - self.place[entry]
+        order = np.lexsort((start, owner))
+        owner, start = owner[order], start[order]
         out = []
-        for k in np.unique(owner):
-            item, begins = self.items[k], np.unique(start[owner == k])
+        for own in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1) if len(owner) else []:
+            k, begins = owner[own[0]], start[own]
+            item = self.items[k]
             slack = len(item) // 2
             best = (0.0, 0, 0)
             for group in np.split(begins, np.flatnonzero(np.diff(begins) > slack) + 1):
                 low = max(0, int(group[0]) - slack)
                 high = int(group[-1]) + len(item) + slack
+                if not self.can_match(item, numbers[low:high]):
+                    continue
                 score, end = align(item, numbers[low:high])
                 best = max(best, (score / (MATCH * len(item)), -low, end))
             if best[0] >= MIN_SCORE:
@@ -147,31 +149,15 @@ class ItemIndex:
         return out
 
 
-def _indexes(docs: DataFrame, benchmark: DataFrame, block_bytes: int) -> Iterator[ItemIndex]:
-    """The benchmark block by block, each with its seeds chosen over all documents."""
+def _indexes(benchmark: DataFrame, block_bytes: int) -> Iterator[ItemIndex]:
+    """The benchmark block by block."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-size // block_bytes)
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
         rows = rows.sort_by([("item_id", "ascending"), ("text", "ascending")]).to_pydict()
-        index = ItemIndex(rows["item_id"], rows["text"])
-
-        def count(columns: dict, index=index) -> dict:
-            numbers = WordNumbers(index.known)
-            total = np.zeros(len(index.distinct), dtype=np.int64)
-            for text in columns["text"]:
-                np.add.at(total, index.found(numbers.read(text))[1], 1)
-            seen = np.flatnonzero(total)
-            return {"gram": seen, "n": total[seen]}
-
-        # at most one row per trigram of this block reaches the driver
-        seen = (map_columns(docs.select("text"), count, "gram long, n long")
-                .groupBy("gram").agg(F.sum("n").alias("n")).toArrow().to_pydict())
-        counts = np.zeros(len(index.distinct), dtype=np.int64)
-        counts[seen["gram"]] = seen["n"]
-        index.keep_rare(counts)
-        yield index
+        yield ItemIndex(rows["item_id"], rows["text"])
 
 
 def _matches(text: Column, index: ItemIndex) -> Column:
@@ -191,7 +177,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
                            block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and the place of each benchmark item in a document."""
     found = docs.sparkSession.createDataFrame([], f"doc_id long, match {MATCHES[6:-1]}")
-    for index in _indexes(docs, benchmark, block_bytes):
+    for index in _indexes(benchmark, block_bytes):
         found = found.unionAll(docs.select("doc_id", F.explode(_matches(F.col("text"), index))))
     return found.select("doc_id", "match.*")
 
@@ -200,6 +186,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame,
                          block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     clean = docs
-    for index in _indexes(docs, benchmark, block_bytes):
+    for index in _indexes(benchmark, block_bytes):
         clean = clean.where(F.size(_matches(F.col("text"), index)) == 0)
     return clean

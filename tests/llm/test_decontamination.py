@@ -39,3 +39,15 @@ def test_copies_and_edited_copies_are_found(spark):
     clean = dec.without_contaminated(frame, benchmark)
     assert clean.columns == frame.columns and sorted(r.doc_id for r in clean.collect()) == [7, 8, 9]
     assert dec.without_contaminated(frame, benchmark.limit(0)).count() == len(docs)
+
+
+def test_heavily_edited_copies_are_found(spark):
+    # made-up benchmark and documents: every fifth word is changed, so most trigrams are broken
+    words = [f"word{i}" for i in range(400)]
+    items = [" ".join(rng.choices(words, k=40)) for _ in range(10)]
+    edited = [" ".join(w if k % 5 else "changed" for k, w in enumerate(item.split())) for item in items]
+    texts = edited + items[:5]  # some items also have an exact copy
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in dec.contaminated_documents(docs, benchmark).collect())
+    assert found == [(i, i % 10) for i in range(15)]
