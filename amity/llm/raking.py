@@ -4,7 +4,7 @@ Every document falls into a cell of source, language and topic. The tokens of
 each cell are scaled until the source, language and topic totals all match
 their targets; the ratio of new to old tokens is the weight of the cell's
 documents. Documents are then sampled with probabilities proportional to the
-weights, the largest being one, so the sample keeps the target mix.
+weights.
 
 Only cell totals reach the driver. Their number is bounded: each dimension
 names at most ``MAX_CATEGORIES`` values, the rest share one cell.
@@ -23,6 +23,9 @@ OTHER = "(other)"
 #: A target share is proportional to the present share to this power: 1 keeps
 #: the mix, 0 makes all categories equal.
 FLATTEN = 0.9
+#: Share of the tokens that sets the sampling rate. The rest, with larger weights, is
+#: drawn whole, so that a rare category does not lower the rate of all others.
+BULK = 0.99
 #: The first topic with one of its phrases in the lower-case text is taken.
 TOPICS = {
     "licensing": ("licensed under", "copyright"),
@@ -91,6 +94,9 @@ def calibrated(docs: DataFrame, targets: dict[str, dict[str, float]] | None = No
     carry no tokens; they get the weight of their cell, or zero where the whole
     cell has none. A document is drawn by a hash of its id (of its text where
     the id is null), so a rerun draws the same ones and repeated rows stay together.
+
+    The few tokens with the largest weights (see ``BULK``) are all drawn. They may
+    stay below their target in the sample, but cost no other document its place.
     """
     cells = _cells(docs)
     totals = stored(cells.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")))
@@ -130,7 +136,10 @@ def _cell_weights(table: list[dict], targets: dict[str, dict[str, float]]) -> li
         places.append(place)
         wanted.append(target / target.sum())
     weight = np.divide(rake(tokens, places, wanted), tokens, out=np.zeros_like(tokens), where=tokens > 0)
-    return [(*(cell[d] for d in DIMENSIONS), float(w), float(w / weight.max()))
+    order = np.argsort(weight)
+    held = np.cumsum(np.where(weight > 0, tokens, 0.0)[order])
+    full = weight[order][np.searchsorted(held, BULK * held[-1])] or 1.0
+    return [(*(cell[d] for d in DIMENSIONS), float(w), float(min(1.0, w / full)))
             for cell, w in zip(table, weight)]
 
 

@@ -29,3 +29,12 @@ def test_sample_keeps_the_target_mix(spark):
     assert len(got) > 2000 and abs(sum(got)) < 0.05 * sum(map(abs, got))
     assert raking.calibrated(docs, targets).count() == len(rows)
     assert raking.sample_to_targets(docs.limit(0)).count() == 0
+
+
+def test_a_rare_cell_does_not_lower_the_rate(spark):
+    # made-up documents: two equal sources, and one document with a source and language of its own
+    rows = [(i, "some words here " * 30, "en", f"source{i % 2}") for i in range(2000)]
+    docs = spark.createDataFrame([*rows, (-1, "rare words " * 5, "xx", "rare")],
+                                 "doc_id long, text string, lang string, source string")
+    drawn = {r.doc_id for r in raking.sample_to_targets(docs).collect()}
+    assert -1 in drawn and len(drawn) > 1900
