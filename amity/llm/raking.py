@@ -6,20 +6,23 @@ their targets; the ratio of new to old tokens is the weight of the cell's
 documents. Documents are then sampled with probabilities proportional to the
 weights.
 
-Only cell totals reach the driver. Their number is bounded: each dimension
-names at most ``MAX_CATEGORIES`` values, the rest share one cell.
+Every category has a target of its own, however many there are. Up to
+``HELD_CELLS`` cells are raked in memory; a larger table stays in Spark and is
+raked by grouped sums and joins.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from amity.llm.text import stored
+from amity.operators.joins import salted_join, within_rows
 
 DIMENSIONS = ("source", "lang", "topic")
-MAX_CATEGORIES = 200
-OTHER = "(other)"
+#: Cells raked in memory; only a matter of speed.
+HELD_CELLS = 100_000
 #: A target share is proportional to the present share to this power: 1 keeps
 #: the mix, 0 makes all categories equal.
 FLATTEN = 0.9
@@ -57,12 +60,6 @@ def _cells(docs: DataFrame) -> DataFrame:
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"))
 
 
-def flattened_targets(shares: dict[str, float], power: float = FLATTEN) -> dict[str, float]:
-    """Target shares that lean towards rare categories."""
-    raised = {k: v ** power for k, v in shares.items() if v > 0}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
-
-
 def rake(tokens: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray],
          tolerance: float = 1e-9, max_rounds: int = 10_000) -> np.ndarray:
     """Scale the cells' ``tokens`` until the totals of every dimension match its targets.
@@ -83,6 +80,87 @@ def rake(tokens: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray]
     return mass * tokens.sum()
 
 
+def _with_targets(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """The cells with the target share of their category in every dimension, as ``<dimension>_share``."""
+    spark = cells.sparkSession
+    for dimension in DIMENSIONS:
+        present = cells.groupBy(dimension).agg(F.sum("n_tokens").alias("n")).where("n > 0")
+        if targets.get(dimension):
+            named = spark.createDataFrame([(k, float(v)) for k, v in targets[dimension].items()],
+                                          f"{dimension} string, share double")
+            present = present.join(named, dimension)
+        else:
+            present = present.withColumn("share", F.pow("n", F.lit(FLATTEN)))
+        present = stored(present.select(dimension, "share"))
+        total = present.agg(F.sum("share")).first()[0]
+        if not total:
+            raise ValueError(f"no document has a {dimension} with a target")
+        cells = (cells.join(present, dimension, "left")
+                 .withColumn(f"{dimension}_share", F.coalesce(F.col("share") / total, F.lit(0.0))).drop("share"))
+    return stored(cells)
+
+
+def _rake_in_memory(cells: DataFrame) -> DataFrame:
+    table = cells.orderBy(*DIMENSIONS).toArrow()
+    tokens = table.column("n_tokens").to_numpy().astype(float)
+    places, wanted = [], []
+    for dimension in DIMENSIONS:
+        _, first, place = np.unique(np.array(table.column(dimension).to_pylist(), dtype=object),
+                                    return_index=True, return_inverse=True)
+        places.append(place)
+        wanted.append(table.column(f"{dimension}_share").to_numpy()[first])
+    weight = np.divide(rake(tokens, places, wanted), tokens, out=np.zeros_like(tokens), where=tokens > 0)
+    return cells.sparkSession.createDataFrame(
+        table.select([*DIMENSIONS, "n_tokens"]).append_column("weight", pa.array(weight)))
+
+
+def _rake_in_spark(cells: DataFrame, total: int, tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
+    """As ``rake``; also ends when a round brings the totals no closer to their targets."""
+    cells = cells.withColumn("mass", F.col("n_tokens") / total)
+    before = float("inf")
+    for _ in range(max_rounds):
+        cells = cells.withColumn("off", F.lit(0.0))
+        for dimension in DIMENSIONS:
+            target = F.col(f"{dimension}_share")
+            sums = cells.groupBy(dimension).agg(F.sum("mass").alias("sum"))
+            cells = (cells.join(sums, dimension)
+                     .withColumn("off", F.greatest("off", F.abs(F.col("sum") - target)))
+                     .withColumn("mass", F.when(F.col("sum") > 0, F.col("mass") * target / F.col("sum"))
+                                 .otherwise(0.0)).drop("sum"))
+        cells = stored(cells)
+        off = cells.agg(F.max("off")).first()[0]
+        cells = cells.drop("off")
+        if off <= tolerance or abs(before - off) <= tolerance / 10:
+            break
+        before = off
+    weight = F.when(F.col("n_tokens") > 0, F.col("mass") * total / F.col("n_tokens")).otherwise(0.0)
+    return cells.select(*DIMENSIONS, "n_tokens", weight.alias("weight"))
+
+
+def _full_weight(weights: DataFrame) -> float:
+    """The weight from which on documents are always drawn: ``BULK`` of the tokens weigh no more.
+
+    Weights are grouped in steps of a sixteenth of a doubling, so few rows reach the driver.
+    """
+    steps = (weights.where("weight > 0 and n_tokens > 0").groupBy(F.floor(F.log2("weight") * 16).alias("step"))
+             .agg(F.sum("n_tokens").alias("n"), F.max("weight").alias("top")).orderBy("step").toArrow())
+    if not len(steps):
+        return 1.0
+    held = np.cumsum(steps.column("n").to_numpy())
+    return float(steps.column("top")[int(np.searchsorted(held, BULK * held[-1]))].as_py())
+
+
+def _cell_weights(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """``weight`` and ``probability`` of every cell."""
+    total, n_cells = cells.agg(F.sum("n_tokens"), F.count(F.lit(1))).first()
+    if not total:
+        return cells.select(*DIMENSIONS, F.lit(0.0).alias("weight"), F.lit(0.0).alias("probability"))
+    cells = _with_targets(cells, targets)
+    weights = _rake_in_memory(cells) if n_cells <= HELD_CELLS else _rake_in_spark(cells, total)
+    probability = F.least(F.lit(1.0), F.col("weight") / _full_weight(weights))
+    return weights.select(*DIMENSIONS, "weight", probability.alias("probability"))
+
+
 def calibrated(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
                seed: int = 0) -> DataFrame:
     """``row`` (all columns of ``docs``), its cell, ``weight``, ``probability`` and ``sampled``.
@@ -100,47 +178,18 @@ def calibrated(docs: DataFrame, targets: dict[str, dict[str, float]] | None = No
     """
     cells = _cells(docs)
     totals = stored(cells.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")))
-    names = {}
-    for dimension in DIMENSIONS:
-        wanted = (targets or {}).get(dimension)
-        names[dimension] = sorted(wanted) if wanted else [
-            r[0] for r in totals.groupBy(dimension).agg(F.sum("n_tokens").alias("n"))
-            .orderBy(F.desc("n"), dimension).limit(MAX_CATEGORIES).collect()]
-    category = {d: F.when(F.col(d).isin(names[d]), F.col(d)).otherwise(OTHER) for d in DIMENSIONS}
-    table = (totals.groupBy(*[category[d].alias(d) for d in DIMENSIONS])
-             .agg(F.sum("n_tokens").alias("n_tokens")).toArrow().to_pylist())
-    weights = _cell_weights(table, targets or {})
-    lookup = cells.sparkSession.createDataFrame(
-        weights, "_source string, _lang string, _topic string, weight double, probability double")
+    weights = _cell_weights(totals, targets or {})
+    if within_rows(weights):
+        found = cells.join(F.broadcast(weights), list(DIMENSIONS), "left")
+    else:
+        cell = F.struct(*DIMENSIONS).alias("cell")
+        found = salted_join(cells.select("row", cell, "n_tokens"),
+                            weights.select(cell, "weight", "probability"), "cell", "left")
     draw = F.xxhash64(F.coalesce(F.col("row.doc_id").cast("string"), F.col("row.text")), F.lit(seed))
     share = F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))
-    return (cells.join(F.broadcast(lookup), [category[d] == F.col(f"_{d}") for d in DIMENSIONS], "left")
-            .drop("_source", "_lang", "_topic").withColumn("sampled", share < F.col("probability")))
-
-
-def _cell_weights(table: list[dict], targets: dict[str, dict[str, float]]) -> list[tuple]:
-    """(source, lang, topic, weight, probability) of every cell."""
-    table = sorted(table, key=lambda cell: [cell[d] for d in DIMENSIONS])
-    tokens = np.array([cell["n_tokens"] for cell in table], dtype=float)
-    if not tokens.sum():
-        return [(*(cell[d] for d in DIMENSIONS), 0.0, 0.0) for cell in table]
-    places, wanted = [], []
-    for dimension in DIMENSIONS:
-        values, place = np.unique([cell[dimension] for cell in table], return_inverse=True)
-        present = np.bincount(place, tokens)
-        shares = targets.get(dimension) or flattened_targets(
-            dict(zip(values.tolist(), (present / tokens.sum()).tolist())))
-        target = np.array([shares.get(v, 0.0) if n else 0.0 for v, n in zip(values.tolist(), present)])
-        if not target.sum():
-            raise ValueError(f"no document has a {dimension} with a target")
-        places.append(place)
-        wanted.append(target / target.sum())
-    weight = np.divide(rake(tokens, places, wanted), tokens, out=np.zeros_like(tokens), where=tokens > 0)
-    order = np.argsort(weight)
-    held = np.cumsum(np.where(weight > 0, tokens, 0.0)[order])
-    full = weight[order][np.searchsorted(held, BULK * held[-1])] or 1.0
-    return [(*(cell[d] for d in DIMENSIONS), float(w), float(min(1.0, w / full)))
-            for cell, w in zip(table, weight)]
+    place = [F.col(d if d in found.columns else f"cell.{d}") for d in DIMENSIONS]
+    return found.select("row", *place, "n_tokens", "weight", "probability",
+                        (share < F.col("probability")).alias("sampled"))
 
 
 def sample_to_targets(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,

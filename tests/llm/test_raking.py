@@ -38,3 +38,28 @@ def test_a_rare_cell_does_not_lower_the_rate(spark):
                                  "doc_id long, text string, lang string, source string")
     drawn = {r.doc_id for r in raking.sample_to_targets(docs).collect()}
     assert -1 in drawn and len(drawn) > 1900
+
+
+def test_every_category_has_its_own_target(spark, monkeypatch):
+    # made-up documents: 300 sources of very different size, each in two languages
+    rows = [(i, "word " * (1 + i % 300) * (1 + i // 300), "en" if i < 300 else "fr", f"host{i % 300}")
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    tokens = {f"host{i}": 3 * (i + 1) for i in range(300)}
+    want = {k: n ** raking.FLATTEN for k, n in tokens.items()}
+    for held in (raking.HELD_CELLS, 10):  # also with the cells raked in Spark
+        monkeypatch.setattr(raking, "HELD_CELLS", held)
+        got = dict.fromkeys(tokens, 0.0)
+        for r in raking.calibrated(docs).select("source", "n_tokens", "weight").collect():
+            got[r.source] += r.n_tokens * r.weight
+        for source in tokens:
+            assert abs(got[source] / sum(tokens.values()) - want[source] / sum(want.values())) < 1e-5
+
+
+def test_cells_too_many_to_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "a b " * (i % 7), "en", f"host{i % 50}") for i in range(500)],
+                                 "doc_id long, text string, lang string, source string")
+    table = lambda: sorted(map(tuple, raking.calibrated(docs).drop("row").collect()))
+    want = table()
+    monkeypatch.setattr(raking, "within_rows", lambda weights: False)
+    assert table() == want
