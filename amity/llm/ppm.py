@@ -1,6 +1,6 @@
 """Language-model scores: prediction by partial matching, and a word baseline.
 
-The model is a trie of byte contexts up to five bytes long. Each context gives
+The model has all byte contexts up to five bytes long. Each context gives
 the bytes seen after it their share of the counts, and leaves the rest (as many
 counts as it has different followers) to the bytes it never saw; those are shared
 out by the next shorter context, from which the bytes already covered are
@@ -8,16 +8,16 @@ excluded. The log probability of a text is the sum over its bytes and its end.
 
 The baseline scores each word by its add-one smoothed frequency.
 
-Both learn from counts over all training documents. Frequent words and contexts
-are looked up in tables whose size is bounded by the share of the corpus that an
-entry must hold, whatever the size of the corpus. Rare words are joined to their
-counts instead; rare contexts fall back to their shorter ones.
+Both learn from counts over all training documents, and what they learn grows
+with the corpus. Frequent words and windows (a context and the byte after it) are
+looked up in tables whose size is bounded by the share of the corpus that an entry
+must hold. Rare ones are joined to their counts instead: texts are dealt into
+chunks, and each chunk gets the rare windows that occur in it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +31,13 @@ END = 255
 END_WORD = b""
 #: Bytes in the longest context.
 ORDER = 5
-#: A word, or a context of the trie, is held in memory from this share of the corpus on.
+#: A word or window is held in memory from this share of the corpus on.
 WORD_SHARE = 2.0 ** -20
-CONTEXT_SHARE = 2.0 ** -17
-#: Words counted, texts scored and bytes looked at at once in a task; only a matter of memory.
+WINDOW_SHARE = 2.0 ** -20
+#: Words counted, bytes looked at and bytes of text scored at once in a task; only a matter of memory.
 WORDS_HELD = 300_000
-ROWS = 500
 CHUNK = 1 << 22
+SCORED_BYTES = 8 << 20
 
 
 def padded(text: str | None) -> np.ndarray:
@@ -86,88 +86,78 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word", "window").agg(F.sum("n").alias("n")))
 
 
-@dataclass(frozen=True)
-class ByteModel:
-    """The context trie: nodes are numbered from short contexts to long ones.
+def shorter(length: Column | int) -> Column:
+    """The context of one byte less than ``length``, without the byte in front."""
+    mask = F.shiftleft(F.lit(1).cast("long"), 8 * (length - 1)) - 1 if isinstance(length, int) else (
+        F.element_at(F.array(*[F.lit((1 << 8 * size) - 1).cast("long") for size in range(ORDER)]), length))
+    return F.col("context").bitwiseAND(mask)
 
-    Both tables have 256 places for each node and are laid out flat. ``child``
-    has, for the context with one more byte in front, the place where that
-    node starts, 0 if the trie lacks it; node 1 is the empty context. ``logs``
-    has the log10 probability of each byte after a context.
-    """
 
-    child: np.ndarray
-    logs: np.ndarray
-
-    def score(self, text: str | None) -> float:
-        """Log10 probability of the text and its end."""
-        total, data = 0.0, padded(text)
-        for start in range(ORDER, len(data), CHUNK):
-            end = min(start + CHUNK, len(data))
-            longest = node = np.full(end - start, 256, dtype=np.int32)
-            for back in range(1, ORDER + 1):
-                # "clip" only saves numpy a copy: every place is inside the table
-                node = self.child.take(node | data[start - back:end - back], mode="clip")
-                longest = np.maximum(longest, node)
-            total += float(self.logs.take(longest | data[start:end], mode="clip").sum(dtype=np.float64))
-        return total
-
-
-def extend(shorter: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Probabilities after longer contexts from their counts and those after the shorter ones."""
-    seen = counts > 0
-    escape = seen.sum(axis=1, keepdims=True)
-    total = counts.sum(axis=1, keepdims=True) + escape
-    rest = np.where(seen, 0, shorter)
-    left = rest.sum(axis=1, keepdims=True)
-    return counts / total + rest * np.divide(escape / total, left, out=np.zeros_like(left), where=left > 0)
-
-
-def fit_bytes(length: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> ByteModel:
-    """The trie from how often each byte follows each context of ``length`` bytes."""
-    chances = [np.full((2, 256), 1 / 256)]
-    links, names, first = [], np.zeros(1, dtype=np.int64), 1
-    for size in range(ORDER + 1):
-        own = length == size
-        if not own.any():
-            break
-        shorter = names
-        names, row = np.unique(context[own], return_inverse=True)
-        counts = np.bincount(row * 256 + byte[own], n[own], 256 * len(names)).reshape(-1, 256)
-        if size == 0:
-            chances = [chances[0][:1], extend(chances[0][:1], counts)]
-            continue
-        parent = np.searchsorted(shorter, names & (1 << 8 * size - 8) - 1)
-        links.append((first + parent, names >> 8 * size - 8))
-        chances.append(extend(chances[-1][parent], counts))
-        first += len(shorter)
-    logs = np.log10(np.concatenate(chances)).astype(np.float32)
-    child = np.zeros((len(logs), 256), dtype=np.int32)
-    if links:
-        parents, fronts = map(np.concatenate, zip(*links))
-        child[parents, fronts] = 256 * np.arange(2, len(logs))
-    return ByteModel(child.ravel(), logs.ravel())
-
-
-def train_bytes(counts: DataFrame) -> ByteModel:
-    """The byte model of ``corpus_counts``.
-
-    The driver gets the followers of at most ``1 / CONTEXT_SHARE`` contexts of
-    each length.
+def learned_bytes(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The byte model of ``corpus_counts``: followers and contexts of every ``length``.
+
+    Followers have the ``chance`` of each ``byte`` seen after a ``context``.
+    Contexts have the ``escape`` by which the chances after the next shorter
+    context are multiplied for all other bytes.
     """
-    seen = counts.where(F.col("window").isNotNull())
-    total = seen.agg(F.sum("n")).first()[0] or 0
     lengths = F.explode(F.array(*[
         F.struct(F.lit(size).alias("length"),
                  F.shiftright("window", 8).bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("context"))
         for size in range(ORDER + 1)]))
     byte = F.col("window").bitwiseAND(F.lit(255).cast("long"))
-    followers = stored(seen.select(lengths.alias("c"), byte.alias("byte"), "n")
+    followers = stored(counts.where(F.col("window").isNotNull()).select(lengths.alias("c"), byte.alias("byte"), "n")
                        .groupBy("c.length", "c.context", "byte").agg(F.sum("n").alias("n")))
-    common = (followers.groupBy("length", "context").agg(F.sum("n").alias("held"))
-              .where(F.col("held") >= CONTEXT_SHARE * total).select("length", "context"))
-    table = followers.join(F.broadcast(common), ["length", "context"], "left_semi").toArrow()
-    return fit_bytes(*(table.column(c).to_numpy() for c in ("length", "context", "byte", "n")))
+    sizes = followers.groupBy("length", "context").agg(F.sum("n").alias("total"), F.count("n").alias("kinds"))
+    followers = stored(followers.join(sizes, ["length", "context"]).select(
+        "length", "context", "byte", "n", "kinds", (F.col("total") + F.col("kinds")).alias("whole"),
+        (F.col("n") / (F.col("total") + F.col("kinds"))).alias("chance")))
+    below = followers.select((F.col("length") + 1).alias("length"), F.col("context").alias("short"),
+                             "byte", F.col("chance").alias("below"))
+    longer = followers.where("length > 0").withColumn("short", shorter(F.col("length")))
+    covered = (longer.join(below, ["length", "short", "byte"]).select("length", "context", "kinds", "whole", "below")
+               .unionByName(followers.where("length = 0")
+                            .select("length", "context", "kinds", "whole", F.lit(1 / 256).alias("below"))))
+    contexts = stored(
+        covered.groupBy("length", "context")
+        .agg(F.first("kinds").alias("kinds"), F.first("whole").alias("whole"), F.sum("below").alias("covered"))
+        .select("length", "context", F.when(F.col("covered") < 1, F.col("kinds") / F.col("whole")
+                                            / (1 - F.col("covered"))).otherwise(0.0).alias("escape")))
+    return followers.select("length", "context", "byte", "n", "chance"), contexts
+
+
+def chances(pairs: DataFrame, followers: DataFrame, contexts: DataFrame, length: int = ORDER) -> DataFrame:
+    """``chance`` of each distinct ``byte`` after a ``context`` of ``length`` bytes.
+
+    Only pairs never seen are looked up after the shorter context, each once, so
+    no key of a join has more than 256 rows.
+    """
+    if length < 0:
+        return pairs.withColumn("chance", F.lit(1 / 256))
+    own = F.col("length") == length
+    found = stored(pairs.join(followers.where(own).select("context", "byte", "chance"), ["context", "byte"], "left")
+                   .join(contexts.where(own).select("context", "escape"), "context", "left")
+                   .withColumn("short", shorter(length) if length else F.col("context")))
+    unseen = found.where(F.col("chance").isNull())
+    below = chances(unseen.select(F.col("short").alias("context"), "byte").distinct(), followers, contexts, length - 1)
+    below = below.select(F.col("context").alias("short"), "byte", F.col("chance").alias("below"))
+    return (found.where(F.col("chance").isNotNull()).select("context", "byte", "chance")
+            .unionByName(unseen.join(below, ["short", "byte"]).select(
+                "context", "byte", (F.coalesce("escape", F.lit(1.0)) * F.col("below")).alias("chance"))))
+
+
+def rare_windows(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """Each ``window`` of every ``chunk`` of texts that is not among the sorted ``common`` ones."""
+    def distinct(table: pa.Table) -> pa.Table:
+        seen, pieces, held = np.empty(0, np.int64), [], 0
+        for text in table.column("text"):
+            pieces.append(windows(text.as_py()))
+            held += len(pieces[-1])
+            if held >= CHUNK:
+                seen, pieces, held = np.unique(np.concatenate([seen, *pieces])), [], 0
+        seen = np.setdiff1d(np.unique(np.concatenate([seen, *pieces])), common, assume_unique=True)
+        return pa.table({"chunk": pa.array(np.full(len(seen), table.column("chunk")[0].as_py())), "window": seen})
+
+    return docs.select("chunk", "text").groupBy("chunk").applyInArrow(distinct, "chunk long, window long")
 
 
 def scored(docs: DataFrame, learn: Column) -> DataFrame:
@@ -179,35 +169,51 @@ def scored(docs: DataFrame, learn: Column) -> DataFrame:
     has only an end. Repeated rows each get a row. Without training texts every
     byte is equally likely and no token is known.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learned"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SCORED_BYTES + 1))
+    docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learned"), chunk.alias("chunk"))
     counts = stored(corpus_counts(docs.where("learned")))
     words = counts.where(F.col("word").isNotNull()).select("word", "n")
     n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = F.col("n") >= WORD_SHARE * n_train
     table = words.where(frequent).toArrow()
     known = dict(zip(table.column("word").to_pylist(), np.log10(table.column("n").to_numpy() + 1.0).tolist()))
-    model = train_bytes(counts)
+    followers, contexts = learned_bytes(counts)
+    window = F.shiftleft("context", 8).bitwiseOR(F.col("byte"))
+    whole = followers.where(F.col("length") == ORDER)
+    n_bytes = whole.agg(F.sum("n")).first()[0] or 0
+    held = (whole.where(F.col("n") >= WINDOW_SHARE * n_bytes)
+            .select(window.alias("window"), F.log10("chance").alias("log")).toArrow().sort_by("window"))
+    common, common_logs = (held.column(c).to_numpy() for c in ("window", "log"))
+    rare = stored(rare_windows(docs, common))
+    pairs = rare.select(F.shiftright("window", 8).alias("context"),
+                        F.col("window").bitwiseAND(F.lit(255).cast("long")).alias("byte")).distinct()
+    logs = chances(pairs, followers, contexts).select(window.alias("window"), F.log10("chance").alias("log"))
+    rare_logs = rare.join(logs, "window")
     schema = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()),
                         ("rare", pa.list_(pa.binary()))])
 
-    def score(batches):
-        for batch in (batch.slice(start, ROWS) for batch in batches for start in range(0, len(batch), ROWS)):
-            out = {name: [] for name in schema.names[2:]}
-            for text in batch.column("text"):
-                text = text.as_py()
-                tokens = [*lower_words(text), END_WORD]
-                logs = [known[t] for t in tokens if t in known]
-                out["n_tokens"].append(len(tokens))
-                out["n_known"].append(len(logs))
-                out["logs"].append(sum(logs))
-                out["score"].append(model.score(text))
-                out["rare"].append([t for t in tokens if t not in known])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), batch.column("learned"),
-                 *(pa.array(out[f.name], f.type) for f in list(schema)[2:])], schema=schema)
-
-    parts = stored(docs.mapInArrow(
+    def score(texts: pa.Table, rare: pa.Table) -> pa.Table:
+        seen, logs = common, common_logs
+        if len(rare):
+            seen = np.concatenate([seen, rare.column("window").to_numpy()])
+            order = np.argsort(seen)
+            seen, logs = seen[order], np.concatenate([logs, rare.column("log").to_numpy()])[order]
+        out = {name: [] for name in schema.names[2:]}
+        for text in texts.column("text"):
+            text = text.as_py()
+            tokens = [*lower_words(text), END_WORD]
+            found = [known[t] for t in tokens if t in known]
+            out["n_tokens"].append(len(tokens))
+            out["n_known"].append(len(found))
+            out["logs"].append(sum(found))
+            out["score"].append(float(logs[np.searchsorted(seen, windows(text))].sum()))
+            out["rare"].append([t for t in tokens if t not in known])
+        return pa.table([texts.column("doc_id").cast(pa.int64()), texts.column("learned"),
+                         *(pa.array(out[f.name], f.type) for f in list(schema)[2:])], schema=schema)
+
+    parts = stored(docs.groupBy("chunk").cogroup(rare_logs.groupBy("chunk")).applyInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, logs double, score double, "
                "rare array<binary>")
         .withColumn("row", F.monotonically_increasing_id()))

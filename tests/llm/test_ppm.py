@@ -66,3 +66,22 @@ def test_nothing_to_learn_from(spark):
     assert rows[1].score == pytest.approx(3 * math.log10(1 / 256)) and rows[1].n_known == 0
     assert rows[None].n_tokens == 1
     assert ppm.scored(docs.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("share", [2.0 ** -20, 0.01])  # with 0.01, most windows are joined rather than looked up
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch, share):
+    monkeypatch.setattr(ppm, "WINDOW_SHARE", share, raising=False)
+    texts = ["ab cd " * 50_000, "quick zebra", "quick zebu"]  # the last one is not learned
+    counts = {}
+    for text in texts[:2]:
+        data = b"\xff" * ppm.ORDER + text.encode() + b"\xff"
+        for at in range(ppm.ORDER, len(data)):
+            for size in range(ppm.ORDER + 1):
+                counts.setdefault(data[at - size:at], Counter())[data[at]] += 1
+    counts = type("Seen", (dict,), {"__missing__": lambda s, k: Counter()})(counts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in ppm.scored(docs, F.col("doc_id") < 2).collect()}
+    for i in (1, 2):
+        data = b"\xff" * ppm.ORDER + texts[i].encode() + b"\xff"
+        want = sum(math.log10(chance(counts, data[at - ppm.ORDER:at], data[at])) for at in range(ppm.ORDER, len(data)))
+        assert rows[i] == pytest.approx(want, rel=1e-4)
