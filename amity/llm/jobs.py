@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity.llm import (
-    decontamination, line_quality, ppm, raking, simhash_groups, token_files, toxicity, warc)
+    bpe_stream, decontamination, line_quality, periodic_runs, ppm, raking, simhash_groups, token_alignment,
+    token_files, toxicity, warc)
 from amity.llm.text import held_out
 from amity.tables import load
 
@@ -73,3 +74,38 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = warc.normalise(written, warc.repeated_payloads(written))
     return warc.read_archives(archives, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def passage_report(docs: DataFrame) -> DataFrame:
+    """Number, checksum and most repeated of the periodic runs of each text, and a checksum of the text without them."""
+    found = docs.select("doc_id", periodic_runs.repeated_passages(F.col("text")).alias("found")).select(
+        "doc_id", "found.*")
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return (found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of the token ids of every document, and of the text decoded from them."""
+    tokenizer = default_tokenizer()
+    encoded = load(spark, data_dir, "documents").select(
+        "doc_id", bpe_stream.encode(F.col("text"), tokenizer).alias("ids"))
+    return encoded.select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe_stream.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = load(spark, data_dir, "documents").select(
+        "doc_id", token_alignment.align(F.col("text"), default_tokenizer(), pieces).alias("found"))
+    checksum = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_corpus_counts(
+        aligned.select("doc_id", "found.*").select(
+            "doc_id", "n_a", "n_b", "n_groups", "n_links", checksum.alias("groups_sha256"), "links"))
