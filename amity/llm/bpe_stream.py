@@ -20,7 +20,7 @@ import functools
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,8 @@ class Vocabulary:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.wholes = [whole for _, _, whole in merges]
-        self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        #: The place of each merge in the list, by both ids in one number.
+        self.ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
         made = set(self.byte_ids)
         for left, right, whole in merges:
             if left not in made or right not in made:
@@ -93,15 +94,15 @@ class Vocabulary:
     def merged(self, data: bytes) -> list[int]:
         """The ids of ``data`` as a part of its own: the earliest merge first, from the left."""
         ids, never, rank = [self.byte_ids[b] for b in data], len(self.wholes), self.ranks.get
-        ranks = [rank(pair, never) for pair in zip(ids, ids[1:])]
+        ranks = [rank(left << 32 | right, never) for left, right in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) != never:
             at = ranks.index(best)
-            ids[at:at + 2] = [self.wholes[best]]
-            del ranks[at]
+            ids[at] = whole = self.wholes[best]
+            del ids[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank((ids[at - 1], ids[at]), never)
+                ranks[at - 1] = rank(ids[at - 1] << 32 | whole, never)
             if at < len(ranks):
-                ranks[at] = rank((ids[at], ids[at + 1]), never)
+                ranks[at] = rank(whole << 32 | ids[at + 1], never)
         return ids
 
 
@@ -129,30 +130,52 @@ class Transducer:
         return out
 
 
-class Encoder(dict):
-    """Ids of texts; a dict of the short parts seen lately.
+class Remembered(dict):
+    """The results of ``function`` for short texts seen lately."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, text: str) -> bytes:
+        result = self.function(text)
+        if len(text) < 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[text] = result
+        return result
+
+
+class Encoder:
+    """Ids of texts.
 
     With ``special`` the strings of special tokens become their ids; without it they are plain text.
     """
 
     def __init__(self, vocabulary: Vocabulary, special: bool = True):
-        super().__init__()
         self.vocabulary, self.window = vocabulary, max(64, vocabulary.lookahead)
         self.special = vocabulary.special if special else {}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
+        self.parts, self.pieces = Remembered(self.part), Remembered(self.piece)
 
-    def __missing__(self, part: str) -> bytes:
-        data, transducer, pieces = part.encode(), Transducer(self.vocabulary), []
-        for at in range(0, len(data), self.window):
-            ids = transducer.feed(data[at:at + self.window], at + self.window >= len(data))
-            pieces.append(array("I", ids).tobytes())
-        packed = b"".join(pieces)
+    def part(self, part: str) -> bytes:
+        """The ids of what the tokenizer never merges with its neighbours, such as a word."""
+        data, ids = part.encode(), array("I")
         if len(data) <= self.window:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = packed
-        return packed
+            return array("I", self.vocabulary.merged(data)).tobytes()
+        transducer = Transducer(self.vocabulary)
+        for at in range(0, len(data), self.window):
+            ids.extend(transducer.feed(data[at:at + self.window], at + self.window >= len(data)))
+        return ids.tobytes()
+
+    def piece(self, piece: str) -> bytes:
+        """The ids of a space and what follows it up to the next one."""
+        if piece.isalpha():
+            return self.part(" " + piece)  # need not be remembered twice
+        if not piece or piece[-1].isspace():
+            raise ValueError("white space before a space")
+        return b"".join(map(self.parts.__getitem__, BYTE_LEVEL_SPLIT.findall(" " + piece)))
 
     def stretches(self, text: str) -> Iterator[bytes]:
         """The ids of plain text, some thousand characters at a time."""
@@ -160,7 +183,15 @@ class Encoder(dict):
         while start < len(text):
             cut = SAFE_CUT.search(text, start + STRETCH) if len(text) - start > STRETCH else None
             end = cut.end() if cut else len(text)
-            yield b"".join(map(self.__getitem__, BYTE_LEVEL_SPLIT.findall(text[start:end])))
+            stretch = text[start:end]
+            first, *rest = stretch.split(" ")
+            try:  # most spaces follow another character, and then start a new part
+                if rest and (not first or first[-1].isspace()):
+                    raise ValueError("white space before a space")
+                ids = [*map(self.parts.__getitem__, BYTE_LEVEL_SPLIT.findall(first)), *map(self.pieces.__getitem__, rest)]
+            except ValueError:
+                ids = map(self.parts.__getitem__, BYTE_LEVEL_SPLIT.findall(stretch))
+            yield b"".join(ids)
             start = end
 
     def encode(self, text: str | None) -> bytes:

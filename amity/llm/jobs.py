@@ -103,9 +103,7 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    aligned = load(spark, data_dir, "documents").select(
-        "doc_id", token_alignment.align(F.col("text"), default_tokenizer(), pieces).alias("found"))
+    aligned = token_alignment.aligned(load(spark, data_dir, "documents"), default_tokenizer(), pieces)
     checksum = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return token_alignment.with_corpus_counts(
-        aligned.select("doc_id", "found.*").select(
-            "doc_id", "n_a", "n_b", "n_groups", "n_links", checksum.alias("groups_sha256"), "links"))
+    return token_alignment.with_corpus_counts(aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", checksum.alias("groups_sha256"), "links"))

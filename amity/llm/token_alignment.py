@@ -17,11 +17,13 @@ one. An empty table gives an empty result.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from amity.llm import bpe_stream
@@ -71,58 +73,58 @@ class Pair:
     def __init__(self, byte_definition: str, piece_model: bytes):
         self.encoder = bpe_stream.encoder(byte_definition, special=False)
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = self.encoder.vocabulary.token_bytes
+        a_bytes = self.encoder.vocabulary.token_bytes
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))]
-        self.a_sizes, self.b_sizes = (np.array([*map(len, own)], dtype=np.int64) for own in (self.a_bytes, self.b_bytes))
-        self.names = [*map(str, range(max(len(self.a_bytes), len(self.b_bytes))))]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, own)], dtype=np.int64) for own in (a_bytes, self.b_bytes))
+        self.n_ids = max(len(a_bytes), len(self.b_bytes))
+        self.signs = [f"{i}{mark}" for mark in ",|;" for i in range(self.n_ids)]
 
     def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a space and the text by both tokenizers; none unless both give the same bytes back."""
+        """The ids of a space and the text by both tokenizers; none unless both give the same bytes back.
+
+        Byte-level tokens always do, as every byte has one.
+        """
         if text:
-            a = np.frombuffer(self.encoder.encode(" " + text), "<u4").astype(np.int64)
             b = self.pieces.encode(text)  # adds the space itself
-            whole = b" " + text.encode()
-            if (b"".join(map(self.a_bytes.__getitem__, a.tolist())) == whole
-                    and b"".join(map(self.b_bytes.__getitem__, b)) == whole):
-                return a, np.array(b, dtype=np.int64)
+            if b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode():
+                return np.frombuffer(self.encoder.encode(" " + text), "<u4").astype(np.int64), np.array(b, dtype=np.int64)
         return np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def described(self, a: np.ndarray, b: np.ndarray, cuts: Iterable[int], other_cuts: Iterable[int]) -> str:
-        """The ids of each group: those of one side by commas, a bar, those of the other; groups by semicolons."""
-        a, b = ([*map(self.names.__getitem__, ids.tolist())] for ids in (a, b))
-        i = j = 0
-        out = []
-        for to_i, to_j in zip(cuts, other_cuts):
-            out.append(f"{a[i]}|{b[j]}" if to_i - i == 1 == to_j - j else f"{','.join(a[i:to_i])}|{','.join(b[j:to_j])}")
-            i, j = to_i, to_j
-        return ";".join(out)
-
-    def align(self, texts: list[str | None]) -> pa.StructArray:
-        """The ``FIELDS`` of each text."""
-        ids, sizes, groups = [], [], []
-        for text in texts:
-            a, b = self.tokens(text)
-            cuts = common_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
-            ids.append((a, b))
-            sizes.append([np.diff(side, prepend=0) for side in cuts])
-            groups.append(self.described(a, b, *cuts))
-        n_groups = np.array([len(a) for a, _ in sizes])
-        owner = np.repeat(np.arange(len(texts)), n_groups)
-        a_sizes, b_sizes = (np.concatenate(side).astype(np.int64) for side in zip(*sizes))
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """The ``FIELDS`` of the texts, which are laid end to end: each text's end is a common one."""
+        ids = [self.tokens(text) for text in texts]
+        n_a, n_b = (np.array([len(own[side]) for own in ids], dtype=np.int64) for side in (0, 1))
         a, b = (np.concatenate(side) for side in zip(*ids))
+        cuts, other_cuts = map(np.array, common_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])))
+        a_sizes, b_sizes = (np.diff(side, prepend=0).astype(np.int64) for side in (cuts, other_cuts))
+        before = np.searchsorted(cuts, np.append(0, np.cumsum(n_a)), side="right")
+        owner = np.repeat(np.arange(len(texts)), np.diff(before))
+        n_links = np.zeros(len(texts), dtype=np.int64)
+        np.add.at(n_links, owner, a_sizes * b_sizes)
         text, a_id, b_id, times = distinct_links(a, b, a_sizes, b_sizes, owner)
-        offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
         links = pa.StructArray.from_arrays(
             [pa.array(a_id, pa.int32()), pa.array(b_id, pa.int32()), pa.array(times)], ["a", "b", "times"])
-        n_links = np.zeros(len(texts), dtype=np.int64)
-        np.add.at(n_links, owner, a_sizes * b_sizes)
-        return pa.StructArray.from_arrays(
-            [pa.array([len(own) for own, _ in ids], pa.int64()), pa.array([len(own) for _, own in ids], pa.int64()),
-             pa.array(n_groups, pa.int64()), pa.array(n_links), pa.array(groups, pa.string()),
-             pa.ListArray.from_arrays(offsets, links)],
-            ["n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+        return [pa.array(n_a), pa.array(n_b), pa.array(np.diff(before)), pa.array(n_links),
+                pa.array(self.described(a, b, a_sizes, b_sizes, np.cumsum(n_a + n_b)), pa.string()),
+                pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), links)]
+
+    def described(self, a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray,
+                  ends: np.ndarray) -> list[str]:
+        """The groups of each text: ids of one side by commas, a bar, those of the other; semicolons between groups.
+
+        ``ends`` counts the tokens of both sides up to the end of each text.
+        """
+        bars, semicolons = np.cumsum(a_sizes) + np.cumsum(b_sizes) - b_sizes, np.cumsum(a_sizes + b_sizes)
+        place = np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)
+        other = np.arange(len(b)) + np.repeat(np.cumsum(a_sizes), b_sizes)
+        codes = np.empty(len(a) + len(b), dtype=np.int64)
+        codes[place], codes[other] = a, b
+        codes[bars - 1] += self.n_ids
+        codes[semicolons - 1] += 2 * self.n_ids
+        signs = [*map(self.signs.__getitem__, codes.tolist())]
+        return ["".join(signs[start:end])[:-1] for start, end in zip([0, *ends.tolist()], ends.tolist())]
 
 
 def added_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,29 +163,26 @@ def tokenizers(byte_definition: str, piece_model: bytes) -> Pair:
     return Pair(byte_definition, piece_model)
 
 
-def align(text: Column, byte_tokenizer: str, piece_tokenizer: str) -> Column:
-    """Sizes, groups and links of each text, by a byte-level BPE file and a sentencepiece model file."""
-    from pyspark.sql.pandas.types import to_arrow_type
-    from pyspark.sql.types import StructType
-
+def aligned(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
+    """``doc_id``, sizes, groups and links of each text, by a byte-level BPE file and a sentencepiece model file."""
     definition = bpe_stream.read_definition(byte_tokenizer)
     with open(piece_tokenizer, "rb") as file:
         model = file.read()
-    kind = to_arrow_type(StructType.fromDDL(FIELDS))
-
-    def run(texts: pa.Array) -> pa.Array:
-        pair, out, held, size = tokenizers(definition, model), [], [], 0
-        for text in texts.to_pylist():
-            held.append(text)
-            size += len(text or "")
-            if size >= CHARACTERS_HELD:
-                out.append(pair.align(held))
-                held, size = [], 0
-        if held:
-            out.append(pair.align(held))
-        return pa.chunked_array(out, kind).combine_chunks() if out else pa.array([], kind)
-
-    return F.arrow_udf(run, FIELDS)(text)
+    fields = f"doc_id bigint, {FIELDS}"
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = tokenizers(definition, model)
+        for batch in batches:
+            names, held, size, start = batch.column(0), [], 0, 0
+            for i, text in enumerate(batch.column(1), 1):
+                held.append(text.as_py())
+                size += len(held[-1] or "")
+                if size >= CHARACTERS_HELD or i == len(names):
+                    yield pa.RecordBatch.from_arrays([names[start:i], *pair.align(held)], schema=schema)
+                    held, size, start = [], 0, i
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, fields)
 
 
 def with_corpus_counts(aligned: DataFrame) -> DataFrame:

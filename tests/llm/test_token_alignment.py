@@ -57,8 +57,7 @@ def test_groups_links_and_counts_equal_brute_force(spark):
     library.encode_special_tokens = True
     texts = [*TEXTS, TEXTS[3]]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").withColumn("a", F.lit("clashing name"))
-    aligned = docs.repartition(3).select("doc_id", token_alignment.align(F.col("text"), *files).alias("x")).select(
-        "doc_id", "x.*")
+    aligned = token_alignment.aligned(docs.repartition(3), *files)
     rows = {r.doc_id: r for r in token_alignment.with_corpus_counts(aligned).collect()}
     assert len(rows) == len(texts)
     groups = [plain_groups(text, library, pieces) for text in texts]
