@@ -45,3 +45,8 @@ def is_single_punctuation(token: Column) -> Column:
     """True for a token that is exactly one ASCII punctuation character."""
     return (F.length(token) == 1) & F.array_contains(
         F.array(*[F.lit(c) for c in ASCII_PUNCTUATION]), token)
+
+
+def message_time(written: Column) -> Column:
+    """The time of ``Mon Jan 01 00:49:34 +0000 2018``; null if written otherwise. The weekday is not checked."""
+    return F.try_to_timestamp(F.regexp_extract(written, "^[A-Za-z]{3} (.*)$", 1), F.lit("MMM dd HH:mm:ss Z yyyy"))

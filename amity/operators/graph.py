@@ -93,7 +93,7 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_users")))
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
+def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge twice, as ``(user_id, partner_id)`` and reversed."""
     return edges.select(
         F.explode(F.array(
@@ -282,7 +282,7 @@ def pair_mutual_details(adjacency: DataFrame, profiles: DataFrame, a: int, b: in
     near = adjacency.where(F.col("user_id").isin(a, b) | F.arrays_overlap("friends", ids))
     incident = (undirected_edges(near)
                 .where(F.col("user_a").isin(a, b) | F.col("user_b").isin(a, b)))
-    ends = _both_directions(incident).where(F.col("user_id").isin(a, b))
+    ends = both_directions(incident).where(F.col("user_id").isin(a, b))
     common = (ends.groupBy(F.col("partner_id").alias("third"))
               .agg(F.countDistinct("user_id").alias("n_ends"))
               .where(F.col("n_ends") == 2)
@@ -384,7 +384,7 @@ def two_path_pairs(edges: DataFrame, block_size: int = 1024) -> DataFrame:
     and the self-join is keyed by ``(middle, block_u, block_v)``, so one join
     key never pairs more than about ``block_size^2`` partners.
     """
-    both = _both_directions(edges).select(F.col("user_id").alias("middle"), "partner_id")
+    both = both_directions(edges).select(F.col("user_id").alias("middle"), "partner_id")
     blocks = materialize(edge_degrees(edges)).select(
         F.col("user_id").alias("middle"),
         F.greatest(F.lit(1), F.ceil(F.col("degree") / F.lit(block_size))).cast("int")

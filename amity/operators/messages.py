@@ -10,7 +10,7 @@ from any other JSON value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.functions import text as tx
 from amity.operators import lexicon as lx
@@ -27,30 +27,34 @@ def unique_records(records: DataFrame) -> DataFrame:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``text``, ``message_id`` and ``reason`` (null for valid records).
+    """Add ``text``, ``message_id``, ``created_at`` and ``reason`` (null for valid records).
 
     ``reason`` is ``malformed`` when ``value`` is not a JSON object,
     ``null_text`` when ``text`` is present and null, and ``missing_text``
-    when the key is absent or not a string.
+    when the key is absent or not a string. Of a repeated key the last value counts.
     """
-    # the parser ignores what follows a value, so it is read inside an object and inside an
+    # the parsers ignore what follows a value, so it is read inside an object and inside an
     # array: text after the value breaks one or the other
-    inside = F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}")))
-    whole = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNotNull()
+    whole = (F.get_json_object(F.concat(F.lit('{"v":'), "value", F.lit("}")), "$").isNotNull()
+             & F.get_json_object(F.concat(F.lit("["), "value", F.lit("]")), "$").isNotNull())
+    fields = F.from_json("value", "text variant, id variant, created_at variant, _bad string",
+                         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_bad"})
     is_object = whole & F.col("value").rlike(r"^[ \t\n\r]*\{")
-    staged = records.withColumn("_json", F.when(is_object, F.variant_get(inside, "$.v", "variant")))
-    text_value = F.variant_get("_json", "$.text", "variant")
+    staged = records.withColumn("_json", F.when(is_object, fields))
+    staged = staged.withColumn("_json", F.when(F.col("_json._bad").isNull(), F.col("_json")))
+    text_value, id_value, made_value = (F.col(f"_json.{name}") for name in ("text", "id", "created_at"))
     text_type = F.schema_of_variant(text_value)
-    id_value = F.variant_get("_json", "$.id", "variant")
+    made = F.when(F.schema_of_variant(made_value) == "STRING", F.variant_get(made_value, "$", "string"))
     reason = (F.when(F.col("_json").isNull(), F.lit("malformed"))
               .when(text_value.isNull(), F.lit("missing_text"))
               .when(F.is_variant_null(text_value), F.lit("null_text"))
               .when(text_type != "STRING", F.lit("missing_text")))
     return staged.select(
         "*",
-        F.when(text_type == "STRING", F.variant_get("_json", "$.text", "string")).alias("text"),
+        F.when(text_type == "STRING", F.variant_get(text_value, "$", "string")).alias("text"),
         F.when(F.schema_of_variant(id_value).isin(_INTEGER_TYPES),
-               F.variant_get("_json", "$.id", "bigint")).alias("message_id"),
+               F.variant_get(id_value, "$", "bigint")).alias("message_id"),
+        tx.message_time(made).alias("created_at"),
         reason.alias("reason"),
     ).drop("_json")
 
@@ -137,3 +141,39 @@ def term_hits(messages: DataFrame, terms: list[str]) -> DataFrame:
     wanted = F.array(*[F.lit(t.lower()) for t in terms])
     return messages.select(F.explode(F.array_intersect(tx.hashtags(F.col("text")), wanted))
                            .alias("term"))
+
+
+def by_day_and_hashtag(tagged: DataFrame) -> DataFrame:
+    """Messages, labels and mean compound score per UTC day of writing and hashtag.
+
+    ``tagged`` has one row per message with its ``hashtags``, ``created_at``,
+    ``compound`` and ``sentiment``. Messages without a readable time have a null day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    return (tagged.select(day.alias("day"), F.explode("hashtags").alias("hashtag"), "compound", "sentiment")
+            .groupBy("day", "hashtag")
+            .agg(F.count(F.lit(1)).alias("n_messages"),
+                 F.count_if(F.col("sentiment") == "Positive").alias("n_positive"),
+                 F.count_if(F.col("sentiment") == "Negative").alias("n_negative"),
+                 F.avg("compound").alias("mean_compound")))
+
+
+def hashtag_bursts(tagged: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Longest runs of each hashtag's messages in which none comes more than the gap after the last.
+
+    Messages within one stretch of time as long as the gap always belong together, so
+    they are summed up before a hashtag's stretches are put in order: a hashtag in a third of
+    all messages is a row per stretch. Messages without a readable time are left out.
+    """
+    gap = gap_seconds * 1_000_000
+    stretches = (tagged.where(F.col("created_at").isNotNull())
+                 .select(F.explode("hashtags").alias("hashtag"), F.unix_micros("created_at").alias("at"))
+                 .groupBy("hashtag", F.floor(F.col("at") / gap).alias("stretch"))
+                 .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("hashtag").orderBy("stretch")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True))
+    return (stretches.withColumn("begins", begins.cast("int"))
+            .withColumn("burst", F.sum("begins").over(order)).groupBy("hashtag", "burst")
+            .agg(F.timestamp_micros(F.min("first")).alias("started_at"),
+                 F.timestamp_micros(F.max("last")).alias("ended_at"), F.sum("n").alias("n_messages"))
+            .drop("burst"))

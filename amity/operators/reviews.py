@@ -10,9 +10,10 @@ which broadcasts a small side from its measured size or splits the hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from amity.operators.joins import salted_join
+from amity.session import written
 
 DIRECTORY_COLUMNS = ["business_id", "full_address", "categories"]
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars"]
@@ -99,7 +100,7 @@ def category_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     Reviews are summed per business before they meet its categories, so a much
     reviewed business is one row in the join.
     """
-    names = F.split(F.regexp_extract("categories", r"(?s)^List\((.*)\)$", 1), ",")
+    names = F.split(F.regexp_extract("categories", r"(?s)^List\((.*)\)\z", 1), ",")
     named = (businesses.select("business_id", F.explode(names).alias("category"))
              .select("business_id", F.btrim("category").alias("category"))
              .where(F.col("category") != "").distinct())
@@ -151,3 +152,37 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                  F.count("stars").cast("bigint").alias("n_rated"),
                  F.avg("stars").alias("avg_stars")))
+
+
+def shared_reviewer_pairs(reviews: DataFrame, block_size: int = 1024) -> DataFrame:
+    """``(first_id, second_id)``, in order, once for each reviewer of both businesses.
+
+    A reviewer's businesses are dealt into blocks of about ``block_size``, and each
+    pair of blocks is a key of its own, so no key joins more than that many rows with as many.
+    """
+    reviewed = written(reviews.select("user_id", "business_id").dropna().distinct())
+    blocks = written(reviewed.groupBy("user_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("blocks")))
+    dealt = reviewed.join(blocks, "user_id").withColumn(
+        "own", F.pmod(F.xxhash64("business_id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    first = dealt.select("user_id", F.col("business_id").alias("first_id"), F.col("own").alias("x"), other.alias("y"))
+    second = dealt.select("user_id", F.col("business_id").alias("second_id"), other.alias("x"), F.col("own").alias("y"))
+    return (first.join(second, ["user_id", "x", "y"]).where(F.col("first_id") < F.col("second_id"))
+            .select("first_id", "second_id"))
+
+
+def also_reviewed(reviews: DataFrame, k: int = 10, block_size: int = 1024) -> DataFrame:
+    """Per business, the ``k`` others that share most reviewers with it, ties by id.
+
+    A reviewer counts once per business, however often and with whatever stars. Pairs are
+    counted before their shuffle, and each business keeps its first ``k`` before the last one.
+    """
+    shared = shared_reviewer_pairs(reviews, block_size).groupBy("first_id", "second_id").agg(
+        F.count(F.lit(1)).alias("n_shared"))
+    both = shared.select(F.explode(F.array(
+        F.struct(F.col("first_id").alias("business_id"), F.col("second_id").alias("also_id"), "n_shared"),
+        F.struct(F.col("second_id").alias("business_id"), F.col("first_id").alias("also_id"), "n_shared"),
+    )).alias("s")).select("s.*")
+    order = Window.partitionBy("business_id").orderBy(F.desc("n_shared"), "also_id")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

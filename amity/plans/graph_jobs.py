@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity import tables
-from amity.operators import graph
+from amity.operators import graph, networks
 from amity.session import materialize
 
 
@@ -136,3 +136,30 @@ def friend_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     suggestions grows with the sum of squared friend counts).
     """
     return graph.degree_distribution(graph.undirected_edges(_adjacency(spark, data_dir)))
+
+
+def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users are connected through any chain of friendships."""
+    return networks.friend_components(_edges(spark, data_dir), _adjacency(spark, data_dir))
+
+
+def influence_scores(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """How central each user is, friends of central users counting for more."""
+    return networks.influence_scores(_edges(spark, data_dir), _adjacency(spark, data_dir), damping)
+
+
+def friend_distances(spark: SparkSession, data_dir: str, sources: list[int] | None = None) -> DataFrame:
+    """Friendships between each source and everyone they are connected to.
+
+    Without explicit ids the sources are the three users with the most friendship edges.
+    """
+    edges = _edges(spark, data_dir)
+    if sources is None:
+        top = graph.edge_degrees(edges).orderBy(F.desc("degree"), "user_id").limit(3)
+        sources = [row["user_id"] for row in top.collect()]
+    return networks.friend_distances(edges, _adjacency(spark, data_dir).select("user_id"), sources)
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user sits in the tightly knit core of the graph."""
+    return networks.core_numbers(_edges(spark, data_dir), _adjacency(spark, data_dir))

@@ -126,3 +126,18 @@ def stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records of the stream per reason, to watch the feed's health."""
     return message_rejects(spark, data_dir).groupBy("reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_records"))
+
+
+def hashtag_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mood of messages about each hashtag changes from day to day."""
+    out = scratch_path(spark, "moods")
+    _run(stream.start_hashtag_log(_record_stream(spark, data_dir), out, f"{out}/_checkpoint",
+                                  _lexicon(spark, data_dir), once=True))
+    return msg.by_day_and_hashtag(stream.read_hashtag_log(spark, out))
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """When each hashtag was in use without a pause, and by how many messages."""
+    out = scratch_path(spark, "bursts")
+    _run(stream.start_hashtag_log(_record_stream(spark, data_dir), out, f"{out}/_checkpoint", once=True))
+    return msg.hashtag_bursts(stream.read_hashtag_log(spark, out), gap_seconds)

@@ -78,3 +78,8 @@ def place_top_reviewers(spark: SparkSession, data_dir: str, place: str = "Stanfo
 def category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses, reviews and mean stars of every business category."""
     return ops.category_ratings(_reviews(spark, data_dir), _businesses(spark, data_dir))
+
+
+def also_reviewed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every business, the ``k`` others that share most reviewers with it."""
+    return ops.also_reviewed(_reviews(spark, data_dir), k)

@@ -71,3 +71,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared folder and read it back.
+
+    Like ``materialize``, and joins know the size of the table. For the state
+    of loops; the table stays until the shared folder is cleaned.
+    """
+    path = scratch_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from amity.functions.text import tokens
+from amity.functions.text import hashtags, tokens
 from amity.operators import lexicon as lx
 from amity.operators import messages as msg
 from amity.operators import sentiment as sent
@@ -107,22 +107,44 @@ def start_sentiment(records: DataFrame, lexicon: DataFrame, out_dir: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = msg.classify_records(batch).persist()
         try:
-            messages = msg.decoded_messages(classified)
-            cleaned = msg.clean_tokens(
-                messages.select(*msg.POSITION, "text",
-                                tokens(F.col("text")).alias("tokens")),
-                lexicon=lexicon, fits=fits)
-            scored = sent.sentiment_scores(cleaned, lexicon, fits=fits).withColumn(
-                "sentiment", sent.sentiment_label(F.col("compound"), pos_cut, neg_cut))
-            scored = scored.select(*msg.POSITION, "text", "neg", "neu", "pos", "compound",
-                                   "sentiment")
-            _write_batch(scored, f"{out_dir}/scored", batch_id)
+            scored = _scored(classified, lexicon, fits, pos_cut, neg_cut)
+            _write_batch(scored.drop("created_at"), f"{out_dir}/scored", batch_id)
             _write_batch(msg.rejected_records(classified), f"{out_dir}/rejects", batch_id)
         finally:
             classified.unpersist()
     return _start(records, checkpoint, handle, once)
 
 
+def _scored(classified: DataFrame, lexicon: DataFrame, fits: bool, pos_cut: float, neg_cut: float) -> DataFrame:
+    """Scores and label of every valid record."""
+    messages = classified.where(F.col("reason").isNull())
+    cleaned = msg.clean_tokens(
+        messages.select(*msg.POSITION, "text", "created_at", tokens(F.col("text")).alias("tokens")),
+        lexicon=lexicon, fits=fits)
+    return (sent.sentiment_scores(cleaned, lexicon, fits=fits)
+            .withColumn("sentiment", sent.sentiment_label(F.col("compound"), pos_cut, neg_cut))
+            .select(*msg.POSITION, "text", "neg", "neu", "pos", "compound", "sentiment", "created_at"))
+
+
+def start_hashtag_log(records: DataFrame, out_dir: str, checkpoint: str, lexicon: DataFrame | None = None,
+                      pos_cut: float = 0.3, neg_cut: float = -0.2, once: bool = False) -> StreamingQuery:
+    """Write the hashtags and the time of every message that has any; with a lexicon also its mood.
+
+    Reports by time are made from these rows when they are read, so a message counts for
+    the time it was written at, however late it comes.
+    """
+    fits = lexicon is not None and lx.fits_in_map(lexicon)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        messages = msg.classify_records(batch).where(F.size(hashtags(F.col("text"))) > 0)
+        mood = []
+        if lexicon is not None:
+            messages, mood = _scored(messages, lexicon, fits, pos_cut, neg_cut), ["compound", "sentiment"]
+        _write_batch(messages.select(*msg.POSITION, "created_at", hashtags(F.col("text")).alias("hashtags"), *mood),
+                     f"{out_dir}/tagged", batch_id)
+    return _start(records, checkpoint, handle, once)
+
+
 def start_topic_relay(records: DataFrame, terms: list[str], out_dir: str, checkpoint: str,
                       fmt: str = "parquet", options: dict[str, str] | None = None,
                       once: bool = False) -> StreamingQuery:
@@ -212,6 +234,14 @@ def read_label_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_messages"))
 
 
+def read_hashtag_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Tagged messages written by ``start_hashtag_log``, one per record."""
+    return _one_per_record(
+        spark, f"{out_dir}/tagged",
+        "kafka_partition int, kafka_offset bigint, created_at timestamp, hashtags array<string>, "
+        "compound double, sentiment string")
+
+
 def read_relay(spark: SparkSession, out_dir: str) -> DataFrame:
     """Records forwarded by ``start_topic_relay`` (the file sink's committed output)."""
     try:
@@ -227,6 +257,6 @@ def read_hashtag_counts(spark: SparkSession, out_dir: str, terms: list[str]) ->
     tables = _batches(spark, out_dir, "term string, n_messages bigint")
     latest = tables.where(F.col("batch") == tables.agg(F.max("batch")).scalar())
     counts = latest.groupBy("term").agg(F.max("n_messages").alias("n_messages"))
-    wanted = spark.createDataFrame([(t.lower(),) for t in dict.fromkeys(terms)], "term string")
+    wanted = spark.createDataFrame([(t,) for t in dict.fromkeys(term.lower() for term in terms)], "term string")
     return (wanted.join(counts, "term", "left")
             .select("term", F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages")))

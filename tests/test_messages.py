@@ -164,3 +164,15 @@ def test_lexicon_with_a_repeated_token_scores_alike_on_both_paths(spark):
         scores.append([tuple(r) for r in sent.sentiment_scores(cleaned, lexicon, fits=fits)
                        .select("neg", "neu", "pos", "compound").collect()])
     assert scores[0] == scores[1] and scores[0][0][3] > 0
+
+
+def test_payloads_with_repeated_keys_decode(spark):
+    # made-up payloads: a repeated key anywhere is valid JSON, its last value counts
+    good = {'{"text":"a","k":1,"k":2}': ("a", None), '{"text":"a","text":"b","id":3}': ("b", 3),
+            '{"id":7,"text":"a","u":{"k":1,"k":2}}': ("a", 7)}
+    bad = {'{"k":1,"k":2}': "missing_text", '{"text":null,"k":1,"k":2}': "null_text", '{"text":"a","k":1,"k":': "malformed",
+           "{'text':'a'}": "malformed", '{"text":"a"} x': "malformed", '{"text":"a"}, "w":{"text":"b"}': "malformed"}
+    records = spark.createDataFrame([(v, "t", 0, i, None) for i, v in enumerate([*good, *bad])], msg.RECORD_SCHEMA)
+    assert {(r.kafka_offset, r.text, r.message_id) for r in msg.decode_messages(records).collect()} == {
+        (i, *fields) for i, fields in enumerate(good.values())}
+    assert {r.value: r.reason for r in msg.message_rejects(records).collect()} == bad

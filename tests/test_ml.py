@@ -177,3 +177,53 @@ def test_als_recovers_planted_ratings(spark):
     base = np.mean([(r.rating - train_mean) ** 2 for r in out])
     assert out and all(math.isfinite(r.prediction) for r in out)
     assert mse < base
+
+
+def test_neighbours_in_blocks_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    # made-up items: one cluster far larger than a block, one item alone, and equal ratings
+    vectors = rng.integers(0, 3, size=(900, 4)).astype(float)
+    ids = rng.permutation(5000)[:900]
+    cluster = np.where(np.arange(900) < 700, 0, 1)
+    cluster[-1] = 2
+    items = spark.createDataFrame([(int(i), v.tolist(), int(c)) for i, v, c in zip(ids, vectors, cluster)],
+                                  "item_id long, ratings array<double>, cluster int")
+    want = set()
+    for i, v, c in zip(ids, vectors, cluster):
+        gaps = sorted((float(np.sqrt(((v - w) ** 2).sum())), int(j)) for j, w, d in zip(ids, vectors, cluster)
+                      if c == d and i != j)[:5]
+        want |= {(int(i), j, int(c), round(gap, 9), rank) for rank, (gap, j) in enumerate(gaps, 1)}
+    got = ml.item_neighbours(items.select("item_id", "cluster"), items.select("item_id", "ratings")).collect()
+    assert {(a, b, c, round(d, 9), e) for a, b, c, d, e in got} == want and len(got) == len(want)
+
+
+def test_neighbours_of_a_saved_model_share_its_clusters(spark):
+    rows = ml_jobs.item_neighbours(spark, data_dir("sf0.01")).collect()
+    cluster = {}
+    for r in rows:
+        assert cluster.setdefault(r.item_id, r.cluster) == r.cluster
+    assert all(cluster[r.neighbour_id] == r.cluster for r in rows)
+
+
+def test_recommendations_leave_out_rated_items(spark):
+    rng = np.random.default_rng(6)
+    # made-up ratings: user 1 has rated all items, user 2 all but one, some pairs are repeated
+    pairs = {(u, i) for u in range(3, 40) for i in rng.choice(60, 12, replace=False).tolist()}
+    pairs |= {(1, i) for i in range(60)} | {(2, i) for i in range(59)}
+    big = 1 << 40  # ids beyond 32 bits
+    rows = [(u + big, i + big, 5 if i % 2 else 1, None) for u, i in [*pairs, *list(pairs)[:30]]]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating int, rated_at timestamp")
+    catalog = spark.createDataFrame([(i + big, f"title {i}") for i in range(1, 60)], "item_id long, title string")
+    got = ml.item_recommendations(ratings, catalog, k=10).collect()
+    own = {}
+    for r in got:
+        own.setdefault(r.user_id - big, []).append(r)
+    assert 1 not in own and [r.item_id - big for r in own[2]] == [59]
+    for user, best in own.items():
+        best.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in best] == list(range(1, 1 + min(10, 60 - sum(u == user for u, _ in pairs))))
+        assert all((user, r.item_id - big) not in pairs for r in best)
+        assert [(-r.prediction, r.item_id) for r in best] == sorted((-r.prediction, r.item_id) for r in best)
+    assert all(r.title == (f"title {r.item_id - big}" if r.item_id > big else None) for r in got)
+    odd = [(r.item_id - big) % 2 for r in got if r["rank"] == 1]
+    assert sum(odd) > 0.8 * len(odd)

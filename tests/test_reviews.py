@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from amity.operators import reviews as ops
@@ -87,3 +90,29 @@ def test_categories_count_each_business_once(spark, reviews):
     rows = {r.category: (r.n_businesses, r.n_reviews, r.avg_rating)
             for r in ops.category_ratings(reviews, directory).collect()}
     assert rows == {"Food": (2, 4, 3.5), "Cafes": (1, 3, 3.0), "Bars": (1, 0, None)}
+
+
+def test_also_reviewed_equals_brute_force(spark):
+    rng = random.Random(4)
+    # made-up reviews: one reviewer has been everywhere, some review a place twice or without stars
+    rows = [(f"u{rng.randrange(25)}", f"b{rng.randrange(40)}", rng.choice([None, 1.0, 5.0])) for _ in range(300)]
+    rows += [("all", f"b{i}", 3.0) for i in range(40)] + [("one", "alone", 3.0)]
+    reviewers = defaultdict(set)
+    for user, business, _ in rows:
+        reviewers[business].add(user)
+    want = set()
+    for a in reviewers:
+        shared = sorted((-len(reviewers[a] & reviewers[b]), b) for b in reviewers if b != a and reviewers[a] & reviewers[b])
+        want |= {(a, b, -n, rank) for rank, (n, b) in enumerate(shared[:5], 1)}
+    reviews = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    for block_size in (8, 1024):
+        assert {tuple(r) for r in ops.also_reviewed(reviews, 5, block_size).collect()} == want
+    # blocks split the reviewer of everything: no join key gives more pairs than two blocks have
+    busiest = ops.shared_reviewer_pairs(reviews, 8).count()
+    assert busiest == sum(len(reviewers[a] & reviewers[b]) for a in reviewers for b in reviewers if a < b)
+
+
+def test_categories_end_at_the_end_of_the_text(spark):
+    businesses = spark.createDataFrame([("a", "List(Food)\n"), ("b", "List(Cafes)")], "business_id string, categories string")
+    reviews = spark.createDataFrame([("a", 1.0)], "business_id string, stars double")
+    assert [tuple(r) for r in ops.category_ratings(reviews, businesses).collect()] == [("Cafes", 1, 0, None)]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import tempfile
+from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +137,50 @@ def test_stream_jobs_equal_batch_jobs(spark):
     assert tags == {"#launch": relayed.count()}
     labels = message_jobs.sentiment_label_counts(spark, path)
     assert labels.agg(F.sum("n_messages")).first()[0] == decoded.count()
+
+
+def test_hashtag_reports_after_restarts_equal_plain_sums(spark, split_records):
+    _, staged, folder = split_records
+    inbox, out = os.path.join(folder, "inbox-moods"), os.path.join(folder, "moods")
+    lexicon = spark.read.parquet(f"{data_dir('odd')}/sentiment_lexicon.parquet")
+    for i, path in enumerate(staged):
+        _publish(path, inbox, i)
+        source = stream.read_records(spark, inbox, max_files_per_trigger=1)
+        stream.start_hashtag_log(source, out, f"{out}/_checkpoint", lexicon, once=True).awaitTermination()
+    labels = {tuple(r)[:2]: tuple(r)[2:] for r in message_jobs.stream_sentiment(spark, data_dir("odd")).select(
+        *msg.POSITION, "sentiment", "compound", "text").collect()}
+    days, times = defaultdict(list), defaultdict(list)
+    records = spark.read.parquet(f"{data_dir('odd')}/tweet_records.parquet").dropDuplicates(msg.POSITION).collect()
+    for r in records:
+        label = labels.get((r.kafka_partition, r.kafka_offset))
+        if label:
+            written = re.fullmatch("[A-Za-z]{3} (.*)", json.loads(r.value).get("created_at") or "")
+            at = datetime.strptime(written[1], "%b %d %H:%M:%S %z %Y") if written else None
+            for tag in {t.lower() for t in re.findall(r"#\w+", label[2])}:
+                days[at and at.astimezone(timezone.utc).date(), tag].append(label)
+                times[tag] += [at.astimezone(timezone.utc).replace(tzinfo=None)] if at else []
+    log = stream.read_hashtag_log(spark, out)
+    got = {(r.day, r.hashtag): tuple(r)[2:] for r in msg.by_day_and_hashtag(log).collect()}
+    assert got.keys() == days.keys() and len(got) > 50
+    for key, own in days.items():
+        n = len(own), sum(o[0] == "Positive" for o in own), sum(o[0] == "Negative" for o in own)
+        assert got[key][:3] == n and got[key][3] == pytest.approx(sum(o[1] for o in own) / len(own))
+
+    want, gap = set(), timedelta(hours=30)
+    for tag, written in times.items():
+        runs = []
+        for at in sorted(written):
+            if runs and at - runs[-1][-1] <= gap:
+                runs[-1].append(at)
+            else:
+                runs.append([at])
+        want |= {(tag, run[0], run[-1], len(run)) for run in runs}
+    bursts = msg.hashtag_bursts(log, 30 * 3600).selectExpr(
+        "hashtag", "cast(started_at as timestamp_ntz)", "cast(ended_at as timestamp_ntz)", "n_messages").collect()
+    assert {tuple(r) for r in bursts} == want and len(bursts) == len(want)
+    assert max(n for *_, n in want) > 1
+
+
+def test_terms_in_any_case_are_one(spark):
+    counts = message_jobs.tracked_hashtag_counts(spark, data_dir("odd"), ("#Launch", "#launch")).collect()
+    assert [r.term for r in counts] == ["#launch"] and counts[0].n_messages > 0
