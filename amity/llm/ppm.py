@@ -9,15 +9,18 @@ excluded. The log probability of a text is the sum over its bytes and its end.
 The baseline scores each word by its add-one smoothed frequency.
 
 Both learn from counts over all training documents, and what they learn grows
-with the corpus. Frequent words and windows (a context and the byte after it) are
-looked up in tables whose size is bounded by the share of the corpus that an entry
-must hold. Rare ones are joined to their counts instead: texts are dealt into
-chunks, and each chunk gets the rare windows that occur in it.
+with the corpus. All windows of the texts (a context and the byte after it) are dealt
+out by the three bytes before the last one. Each of these branches of the trie is complete
+in one place, which finds the chance of its windows, also of those never seen in training;
+the contexts above the branches are few and known everywhere. Texts are then scored where they
+lie: frequent words and windows are looked up in tables whose size is bounded by the
+share of the corpus that an entry must hold, and only the rare ones of each text are joined to theirs.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,14 @@ END = 255
 END_WORD = b""
 #: Bytes in the longest context.
 ORDER = 5
+#: Bytes of a context that name its branch; shorter contexts are known everywhere.
+BRANCH = 3
 #: A word or window is held in memory from this share of the corpus on.
 WORD_SHARE = 2.0 ** -20
 WINDOW_SHARE = 2.0 ** -20
-#: Words counted, bytes looked at and bytes of text scored at once in a task; only a matter of memory.
+#: Words counted and bytes looked at at once in a task; only a matter of memory.
 WORDS_HELD = 300_000
 CHUNK = 1 << 22
-SCORED_BYTES = 8 << 20
 
 
 def padded(text: str | None) -> np.ndarray:
@@ -55,109 +59,113 @@ def windows(text: str | None) -> np.ndarray:
     return code
 
 
-def corpus_counts(texts: DataFrame) -> DataFrame:
-    """How often each ``word`` and each ``window`` of bytes occurs in ``text``, one of them null."""
-    schema = pa.schema([("word", pa.binary()), ("window", pa.int64()), ("n", pa.int64())])
+def last_bytes(codes: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of each window."""
+    return codes & ((1 << 8 * size) - 1)
 
-    def rows(words: Counter, pieces: list[np.ndarray]):
-        seen, times = np.unique(np.concatenate(pieces), return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(seen), pa.binary()), pa.array(seen.astype(np.int64)), pa.array(times)], schema=schema)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words.keys(), pa.binary()), pa.nulls(len(words), pa.int64()),
-             pa.array(words.values(), pa.int64())], schema=schema)
+
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word``, and each ``short`` window of a branch's top, occurs where ``learned``.
+
+    Short windows that only other texts hold have a count of zero.
+    """
+    schema = pa.schema([("word", pa.binary()), ("short", pa.int64()), ("n", pa.int64())])
 
     def count(batches):
-        words, pieces, held = Counter(), [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                text = text.as_py()
+        for words, codes, learned in _pieces(batches):
+            seen, place = np.unique(last_bytes(codes, BRANCH), return_inverse=True)
+            times = np.bincount(place, weights=learned, minlength=len(seen)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.binary()), pa.array(seen), pa.array(times)], schema=schema)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words.keys(), pa.binary()), pa.nulls(len(words), pa.int64()),
+                 pa.array(words.values(), pa.int64())], schema=schema)
+
+    return (docs.select("learned", "text").mapInArrow(count, "word binary, short long, n long")
+            .groupBy("word", "short").agg(F.sum("n").alias("n")))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], with_words: bool = True) -> Iterator[tuple[Counter, np.ndarray, np.ndarray]]:
+    """The words learned, all windows and whether each is learned, of some texts at a time."""
+    words, codes, flags, held = Counter(), [], [], 0
+    for batch in batches:
+        for learned, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py()
+            if learned and with_words:
                 words.update(lower_words(text))
                 words[END_WORD] += 1
-                pieces.append(windows(text))
-                held += len(pieces[-1])
-                if held >= CHUNK or len(words) >= WORDS_HELD:
-                    yield from rows(words, pieces)
-                    words, pieces, held = Counter(), [], 0
-        if pieces:
-            yield from rows(words, pieces)
+            codes.append(windows(text))
+            flags.append(np.full(len(codes[-1]), learned))
+            held += len(codes[-1])
+            if held >= CHUNK or len(words) >= WORDS_HELD:
+                yield words, np.concatenate(codes), np.concatenate(flags)
+                words, codes, flags, held = Counter(), [], [], 0
+    if codes:
+        yield words, np.concatenate(codes), np.concatenate(flags)
 
-    return (texts.select("text").mapInArrow(count, "word binary, window long, n long")
-            .groupBy("word", "window").agg(F.sum("n").alias("n")))
 
+def added_context(keys: np.ndarray, n: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """The chance of the last byte of each distinct key after the bytes before it.
 
-def shorter(length: Column | int) -> Column:
-    """The context of one byte less than ``length``, without the byte in front."""
-    mask = F.shiftleft(F.lit(1).cast("long"), 8 * (length - 1)) - 1 if isinstance(length, int) else (
-        F.element_at(F.array(*[F.lit((1 << 8 * size) - 1).cast("long") for size in range(ORDER)]), length))
-    return F.col("context").bitwiseAND(mask)
+    ``n`` counts each key, and ``below`` is its chance with one byte less in front.
+    """
+    context = np.unique(keys >> 8, return_inverse=True)[1]
+    seen = n > 0
+    kinds, covered = np.bincount(context, weights=seen), np.bincount(context, weights=below * seen)
+    whole = np.bincount(context, weights=n) + kinds
+    left = np.where(covered < 1, kinds / np.maximum(whole, 1) / np.maximum(1 - covered, 1e-300), 0.0)
+    return np.where(seen, n / np.maximum(whole, 1)[context], np.where(kinds > 0, left, 1.0)[context] * below)
 
 
-def learned_bytes(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The byte model of ``corpus_counts``: followers and contexts of every ``length``.
+def chances(codes: np.ndarray, n: np.ndarray, sizes: range, keys: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """The chance of each distinct window, one more byte of context at a time.
 
-    Followers have the ``chance`` of each ``byte`` seen after a ``context``.
-    Contexts have the ``escape`` by which the chances after the next shorter
-    context are multiplied for all other bytes.
+    ``sizes`` are the bytes of the windows to go through; the sorted ``keys``, one byte
+    shorter than the first of them, have the chances ``below``.
     """
-    lengths = F.explode(F.array(*[
-        F.struct(F.lit(size).alias("length"),
-                 F.shiftright("window", 8).bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("context"))
-        for size in range(ORDER + 1)]))
-    byte = F.col("window").bitwiseAND(F.lit(255).cast("long"))
-    followers = stored(counts.where(F.col("window").isNotNull()).select(lengths.alias("c"), byte.alias("byte"), "n")
-                       .groupBy("c.length", "c.context", "byte").agg(F.sum("n").alias("n")))
-    sizes = followers.groupBy("length", "context").agg(F.sum("n").alias("total"), F.count("n").alias("kinds"))
-    followers = stored(followers.join(sizes, ["length", "context"]).select(
-        "length", "context", "byte", "n", "kinds", (F.col("total") + F.col("kinds")).alias("whole"),
-        (F.col("n") / (F.col("total") + F.col("kinds"))).alias("chance")))
-    below = followers.select((F.col("length") + 1).alias("length"), F.col("context").alias("short"),
-                             "byte", F.col("chance").alias("below"))
-    longer = followers.where("length > 0").withColumn("short", shorter(F.col("length")))
-    covered = (longer.join(below, ["length", "short", "byte"]).select("length", "context", "kinds", "whole", "below")
-               .unionByName(followers.where("length = 0")
-                            .select("length", "context", "kinds", "whole", F.lit(1 / 256).alias("below"))))
-    contexts = stored(
-        covered.groupBy("length", "context")
-        .agg(F.first("kinds").alias("kinds"), F.first("whole").alias("whole"), F.sum("below").alias("covered"))
-        .select("length", "context", F.when(F.col("covered") < 1, F.col("kinds") / F.col("whole")
-                                            / (1 - F.col("covered"))).otherwise(0.0).alias("escape")))
-    return followers.select("length", "context", "byte", "n", "chance"), contexts
-
-
-def chances(pairs: DataFrame, followers: DataFrame, contexts: DataFrame, length: int = ORDER) -> DataFrame:
-    """``chance`` of each distinct ``byte`` after a ``context`` of ``length`` bytes.
-
-    Only pairs never seen are looked up after the shorter context, each once, so
-    no key of a join has more than 256 rows.
-    """
-    if length < 0:
-        return pairs.withColumn("chance", F.lit(1 / 256))
-    own = F.col("length") == length
-    found = stored(pairs.join(followers.where(own).select("context", "byte", "chance"), ["context", "byte"], "left")
-                   .join(contexts.where(own).select("context", "escape"), "context", "left")
-                   .withColumn("short", shorter(length) if length else F.col("context")))
-    unseen = found.where(F.col("chance").isNull())
-    below = chances(unseen.select(F.col("short").alias("context"), "byte").distinct(), followers, contexts, length - 1)
-    below = below.select(F.col("context").alias("short"), "byte", F.col("chance").alias("below"))
-    return (found.where(F.col("chance").isNotNull()).select("context", "byte", "chance")
-            .unionByName(unseen.join(below, ["short", "byte"]).select(
-                "context", "byte", (F.coalesce("escape", F.lit(1.0)) * F.col("below")).alias("chance"))))
-
-
-def rare_windows(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Each ``window`` of every ``chunk`` of texts that is not among the sorted ``common`` ones."""
-    def distinct(table: pa.Table) -> pa.Table:
-        seen, pieces, held = np.empty(0, np.int64), [], 0
-        for text in table.column("text"):
-            pieces.append(windows(text.as_py()))
-            held += len(pieces[-1])
-            if held >= CHUNK:
-                seen, pieces, held = np.unique(np.concatenate([seen, *pieces])), [], 0
-        seen = np.setdiff1d(np.unique(np.concatenate([seen, *pieces])), common, assume_unique=True)
-        return pa.table({"chunk": pa.array(np.full(len(seen), table.column("chunk")[0].as_py())), "window": seen})
-
-    return docs.select("chunk", "text").groupBy("chunk").applyInArrow(distinct, "chunk long, window long")
+    for size in sizes:
+        longer, place = np.unique(last_bytes(codes, size), return_inverse=True)
+        below = below[np.searchsorted(keys, last_bytes(longer, size - 1))]
+        keys, below = longer, added_context(longer, np.bincount(place, weights=n), below)
+    return below[np.searchsorted(keys, codes)]
+
+
+def window_logs(docs: DataFrame, short: np.ndarray, short_chances: np.ndarray, n_bytes: int) -> DataFrame:
+    """``window``, ``log`` (of its chance) and ``held`` (whether it is frequent) of all windows of ``docs``."""
+    counted = pa.schema([("branch", pa.int32()), ("window", pa.int64()), ("learned", pa.int32()), ("n", pa.int32())])
+    schema = pa.schema([("window", pa.int64()), ("log", pa.float32()), ("held", pa.bool_())])
+
+    def count(batches):
+        for _, codes, learned in _pieces(batches, with_words=False):
+            seen, place = np.unique(codes, return_inverse=True)
+            times = np.bincount(place, weights=learned, minlength=len(seen)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((last_bytes(seen, BRANCH + 1) >> 8).astype(np.int32)), pa.array(seen), pa.array(times),
+                 pa.array(np.bincount(place).astype(np.int32))], schema=counted)
+
+    def finished(rows: np.ndarray) -> pa.RecordBatch:
+        codes, place = np.unique(rows[0], return_inverse=True)
+        chance = chances(codes, np.bincount(place, weights=rows[1]), range(BRANCH + 1, ORDER + 2), short, short_chances)
+        held = np.bincount(place, weights=rows[2]) >= WINDOW_SHARE * n_bytes
+        return pa.RecordBatch.from_arrays(
+            [pa.array(codes), pa.array(np.log10(chance).astype(np.float32)), pa.array(held)], schema=schema)
+
+    def finish(batches):
+        held, size = [], 0
+        for batch in batches:
+            branch = batch.column(0).to_numpy()
+            rows = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in (1, 2, 3)])
+            last = int(np.searchsorted(branch, branch[-1])) if len(branch) else 0
+            if size + last >= CHUNK // 4 and (last or branch[0] != held[-1][0]):
+                yield finished(np.concatenate([*(r for _, r in held), rows[:, :last]], axis=1))
+                held, size, rows = [], 0, rows[:, last:]
+            held.append((branch[-1] if len(branch) else None, rows))
+            size += rows.shape[1]
+        if size:
+            yield finished(np.concatenate([r for _, r in held], axis=1))
+
+    dealt = docs.select("learned", "text").mapInArrow(count, "branch int, window long, learned int, n int")
+    return (dealt.repartition("branch").sortWithinPartitions("branch")
+            .mapInArrow(finish, "window long, log float, held boolean"))
 
 
 def scored(docs: DataFrame, learn: Column) -> DataFrame:
@@ -169,60 +177,62 @@ def scored(docs: DataFrame, learn: Column) -> DataFrame:
     has only an end. Repeated rows each get a row. Without training texts every
     byte is equally likely and no token is known.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SCORED_BYTES + 1))
-    docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learned"), chunk.alias("chunk"))
-    counts = stored(corpus_counts(docs.where("learned")))
+    docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learned"))
+    counts = stored(corpus_counts(docs))
     words = counts.where(F.col("word").isNotNull()).select("word", "n")
     n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = F.col("n") >= WORD_SHARE * n_train
     table = words.where(frequent).toArrow()
     known = dict(zip(table.column("word").to_pylist(), np.log10(table.column("n").to_numpy() + 1.0).tolist()))
-    followers, contexts = learned_bytes(counts)
-    window = F.shiftleft("context", 8).bitwiseOR(F.col("byte"))
-    whole = followers.where(F.col("length") == ORDER)
-    n_bytes = whole.agg(F.sum("n")).first()[0] or 0
-    held = (whole.where(F.col("n") >= WINDOW_SHARE * n_bytes)
-            .select(window.alias("window"), F.log10("chance").alias("log")).toArrow().sort_by("window"))
-    common, common_logs = (held.column(c).to_numpy() for c in ("window", "log"))
-    rare = stored(rare_windows(docs, common))
-    pairs = rare.select(F.shiftright("window", 8).alias("context"),
-                        F.col("window").bitwiseAND(F.lit(255).cast("long")).alias("byte")).distinct()
-    logs = chances(pairs, followers, contexts).select(window.alias("window"), F.log10("chance").alias("log"))
-    rare_logs = rare.join(logs, "window")
+    top = counts.where(F.col("short").isNotNull()).select("short", "n").toArrow().sort_by("short")
+    short, times = (top.column(c).to_numpy() for c in ("short", "n"))
+    # without any context, all 256 bytes are equally likely
+    short_chances = chances(short, times, range(1, BRANCH + 1), np.zeros(1, np.int64), np.full(1, 1 / 256))
+    n_bytes = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    logs = stored(window_logs(docs, short, short_chances, n_bytes))
+    held = logs.where("held").select("window", "log").toArrow().sort_by("window")
+    common, common_logs = (np.append(held.column(c).to_numpy(), end) for c, end in (("window", -1), ("log", 0)))
     schema = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()),
-                        ("rare", pa.list_(pa.binary()))])
-
-    def score(texts: pa.Table, rare: pa.Table) -> pa.Table:
-        seen, logs = common, common_logs
-        if len(rare):
-            seen = np.concatenate([seen, rare.column("window").to_numpy()])
-            order = np.argsort(seen)
-            seen, logs = seen[order], np.concatenate([logs, rare.column("log").to_numpy()])[order]
-        out = {name: [] for name in schema.names[2:]}
-        for text in texts.column("text"):
-            text = text.as_py()
-            tokens = [*lower_words(text), END_WORD]
-            found = [known[t] for t in tokens if t in known]
-            out["n_tokens"].append(len(tokens))
-            out["n_known"].append(len(found))
-            out["logs"].append(sum(found))
-            out["score"].append(float(logs[np.searchsorted(seen, windows(text))].sum()))
-            out["rare"].append([t for t in tokens if t not in known])
-        return pa.table([texts.column("doc_id").cast(pa.int64()), texts.column("learned"),
-                         *(pa.array(out[f.name], f.type) for f in list(schema)[2:])], schema=schema)
-
-    parts = stored(docs.groupBy("chunk").cogroup(rare_logs.groupBy("chunk")).applyInArrow(
+                        ("rare", pa.list_(pa.binary())), ("windows", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
+
+    def score(batches):
+        for batch in batches:
+            out = {name: [] for name in schema.names[2:]}
+            for text in batch.column("text"):
+                text = text.as_py()
+                tokens = [*lower_words(text), END_WORD]
+                found = [known[t] for t in tokens if t in known]
+                codes = windows(text)
+                place = np.searchsorted(common[:-1], codes)
+                there = common[place] == codes
+                rare, times = np.unique(codes[~there], return_counts=True)
+                out["n_tokens"].append(len(tokens))
+                out["n_known"].append(len(found))
+                out["logs"].append(sum(found))
+                out["score"].append(float(common_logs[place[there]].sum(dtype=np.float64)))
+                out["rare"].append([t for t in tokens if t not in known])
+                out["windows"].append(rare)
+                out["times"].append(times)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").cast(pa.int64()), batch.column("learned"),
+                 *(pa.array(out[f.name], f.type) for f in list(schema)[2:])], schema=schema)
+
+    parts = stored(docs.select("doc_id", "learned", "text").mapInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, logs double, score double, "
-               "rare array<binary>")
+               "rare array<binary>, windows array<long>, times array<int>")
         .withColumn("row", F.monotonically_increasing_id()))
     own = ["n_tokens", "n_known", "logs", "score"]
-    looked_up = (parts.select("row", F.explode("rare").alias("word"))
-                 .join(words.where(~frequent), "word")
-                 .groupBy("row").agg(F.count("n").alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
+    rare_words = (parts.select("row", F.explode("rare").alias("word"))
+                  .join(words.where(~frequent), "word")
+                  .groupBy("row").agg(F.count("n").alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
+    rare_windows = (parts.select("row", F.explode(F.arrays_zip("windows", "times")).alias("w"))
+                    .select("row", F.col("w.windows").alias("window"), F.col("w.times").alias("times"))
+                    .join(logs.where("not held").select("window", "log"), "window")
+                    .groupBy("row").agg(F.sum(F.col("times") * F.col("log").cast("double")).alias("score")))
     whole = (parts.select("row", "doc_id", "learned", *own)
-             .unionByName(looked_up, allowMissingColumns=True)
+             .unionByName(rare_words, allowMissingColumns=True)
+             .unionByName(rare_windows, allowMissingColumns=True)
              .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("learned").alias("learned"),
                                  *[F.sum(c).alias(c) for c in own]))
     share = float(np.log10(n_train + n_distinct + 1))
