@@ -212,11 +212,17 @@ def simhash_groups(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document of each group that has the least ``doc_id``, with all its columns.
 
-    A ``doc_id`` names one document: of rows that repeat it, one stays. Rows
-    without an id cannot be told apart by it and all stay.
+    Where different texts share a ``doc_id``, each is judged by its own group. Of rows
+    that repeat both, one stays. Rows without an id cannot be told apart by it and all stay.
     """
-    kept = (simhash_groups(docs).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    single = (docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
-              .dropDuplicates(["doc_id"]))
-    return single.unionByName(docs.where(F.col("doc_id").isNull()))
+    groups = stored(simhash_groups(docs))
+    firsts = groups.where("doc_id = component_id").select(
+        F.col("doc_id").alias("_first_id"), F.col("print").alias("_first_print")).distinct()
+    repeated = (groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("_first_id")).count()
+                .where("count > 1").select("_first_id"))
+    named = F.col("doc_id") == F.col("_first_id")
+    once = docs.join(firsts.join(repeated, "_first_id", "left_anti"), named, "left_semi")
+    several = (docs.join(repeated, named, "left_semi").withColumn("_print", fingerprint(F.col("text")))
+               .join(firsts, named & (F.col("_print") == F.col("_first_print")), "left_semi")
+               .dropDuplicates(["doc_id", "_print"]).drop("_print"))
+    return once.unionByName(several).unionByName(docs.where(F.col("doc_id").isNull()))

@@ -57,8 +57,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     order = [F.xxhash64("_id"), "_id"]
     picked = [known.where(F.col("label") == value).dropDuplicates(["_id"])
               .orderBy(*order).limit(per_class) for value in (0, 1)]
-    return (docs.join(F.broadcast(picked[0].unionAll(picked[1])), docs["doc_id"] == F.col("_id"))
-            .select("text", "label"))
+    return (docs.select(F.col("doc_id").alias("_doc_id"), "text")
+            .join(F.broadcast(picked[0].unionAll(picked[1])), F.col("_doc_id") == F.col("_id")).select("text", "label"))
 
 
 def stored(df: DataFrame) -> DataFrame:

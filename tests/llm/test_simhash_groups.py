@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from amity.llm import simhash_groups as groups
@@ -68,3 +69,12 @@ def test_a_crowded_key_is_dealt_in_blocks(spark):
     root = {r.node: r.root for r in components(groups.near_prints(frame, block=16)).collect()}
     want = brute_force(prints)
     assert [root.get(p, p) for p in prints] == [prints[w] for w in want]
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_different_texts_with_one_id_are_judged_apart(spark, backwards):
+    copied, unique = ("made up words about " + topic for topic in ("rivers and stones", "an old brass clock"))
+    rows = [(3, copied), (5, copied), (5, unique), (5, unique), (None, "x")]
+    docs = spark.createDataFrame(rows[::-1] if backwards else rows, "doc_id long, text string")
+    kept = groups.keep_one_of_each_group(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, copied), (5, unique), (None, "x")], key=str)
