@@ -72,10 +72,11 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("word", pa.binary()), ("short", pa.int64()), ("n", pa.int64())])
 
     def count(batches):
-        for words, codes, learned in _pieces(batches):
-            seen, place = np.unique(last_bytes(codes, BRANCH), return_inverse=True)
-            times = np.bincount(place, weights=learned, minlength=len(seen)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.binary()), pa.array(seen), pa.array(times)], schema=schema)
+        for words, *codes in _pieces(batches):
+            for learned, own in zip((1, 0), codes):
+                seen, times = np.unique(last_bytes(own, BRANCH).astype(np.int32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.binary()), pa.array(seen, pa.int64()),
+                                                  pa.array(times * learned, pa.int64())], schema=schema)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.keys(), pa.binary()), pa.nulls(len(words), pa.int64()),
                  pa.array(words.values(), pa.int64())], schema=schema)
@@ -85,22 +86,34 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], with_words: bool = True) -> Iterator[tuple[Counter, np.ndarray, np.ndarray]]:
-    """The words learned, all windows and whether each is learned, of some texts at a time."""
-    words, codes, flags, held = Counter(), [], [], 0
+    """The words learned, the windows learned and the other windows, of some texts at a time."""
+    words, codes, held = Counter(), ([], []), 0
+
+    def joined() -> tuple[Counter, np.ndarray, np.ndarray]:
+        return words, *(np.concatenate([np.empty(0, np.int64), *own]) for own in codes)
+
     for batch in batches:
         for learned, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py()
             if learned and with_words:
                 words.update(lower_words(text))
                 words[END_WORD] += 1
-            codes.append(windows(text))
-            flags.append(np.full(len(codes[-1]), learned))
-            held += len(codes[-1])
+            own = windows(text)
+            codes[0 if learned else 1].append(own)
+            held += len(own)
             if held >= CHUNK or len(words) >= WORDS_HELD:
-                yield words, np.concatenate(codes), np.concatenate(flags)
-                words, codes, flags, held = Counter(), [], [], 0
-    if codes:
-        yield words, np.concatenate(codes), np.concatenate(flags)
+                yield joined()
+                words, codes, held = Counter(), ([], []), 0
+    if held:
+        yield joined()
+
+
+def added_up(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct code once, in order, with the sum of its ``times``."""
+    order = np.argsort(codes, kind="stable")  # quick, as the codes are a few sorted stretches
+    codes = codes[order]
+    first = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[first], np.add.reduceat(times[order], first) if len(first) else times
 
 
 def added_context(keys: np.ndarray, n: np.ndarray, below: np.ndarray) -> np.ndarray:
@@ -131,16 +144,27 @@ def chances(codes: np.ndarray, n: np.ndarray, sizes: range, keys: np.ndarray, be
 
 def window_logs(docs: DataFrame, short: np.ndarray, short_chances: np.ndarray, n_bytes: int) -> DataFrame:
     """``window``, ``log`` (of its chance) and ``held`` (whether it is frequent) of all windows of ``docs``."""
-    counted = pa.schema([("branch", pa.int32()), ("window", pa.int64()), ("learned", pa.int32()), ("n", pa.int32())])
+    counted = pa.schema([("window", pa.int64()), ("learned", pa.int32()), ("n", pa.int32())])
     schema = pa.schema([("window", pa.int64()), ("log", pa.float32()), ("held", pa.bool_())])
 
+    def counts(held: list[tuple[np.ndarray, np.ndarray]], learned: int) -> pa.RecordBatch:
+        codes, times = held[learned]
+        times = times.astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(codes), pa.array(times * np.int32(learned)), pa.array(times)], schema=counted)
+
     def count(batches):
-        for _, codes, learned in _pieces(batches, with_words=False):
-            seen, place = np.unique(codes, return_inverse=True)
-            times = np.bincount(place, weights=learned, minlength=len(seen)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((last_bytes(seen, BRANCH + 1) >> 8).astype(np.int32)), pa.array(seen), pa.array(times),
-                 pa.array(np.bincount(place).astype(np.int32))], schema=counted)
+        none = np.empty(0, np.int64), np.empty(0, np.int64)
+        held = [none, none]  # of the texts not learned, and of those learned
+        for _, *codes in _pieces(batches, with_words=False):
+            for learned, own in zip((1, 0), codes):
+                new = np.unique(own, return_counts=True)
+                held[learned] = added_up(*(np.concatenate(pair) for pair in zip(held[learned], new)))
+                if len(held[learned][0]) >= 2 * CHUNK:
+                    yield counts(held, learned)
+                    held[learned] = none
+        yield counts(held, 0)
+        yield counts(held, 1)
 
     def finished(rows: np.ndarray) -> pa.RecordBatch:
         codes, place = np.unique(rows[0], return_inverse=True)
@@ -152,8 +176,8 @@ def window_logs(docs: DataFrame, short: np.ndarray, short_chances: np.ndarray, n
     def finish(batches):
         held, size = [], 0
         for batch in batches:
-            branch = batch.column(0).to_numpy()
-            rows = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in (1, 2, 3)])
+            rows = np.stack([column.to_numpy().astype(np.int64) for column in batch.columns])
+            branch = last_bytes(rows[0], BRANCH + 1) >> 8
             last = int(np.searchsorted(branch, branch[-1])) if len(branch) else 0
             if size + last >= CHUNK // 4 and (last or branch[0] != held[-1][0]):
                 yield finished(np.concatenate([*(r for _, r in held), rows[:, :last]], axis=1))
@@ -163,8 +187,9 @@ def window_logs(docs: DataFrame, short: np.ndarray, short_chances: np.ndarray, n
         if size:
             yield finished(np.concatenate([r for _, r in held], axis=1))
 
-    dealt = docs.select("learned", "text").mapInArrow(count, "branch int, window long, learned int, n int")
-    return (dealt.repartition("branch").sortWithinPartitions("branch")
+    branch = F.shiftright("window", 8).bitwiseAND(F.lit((1 << 8 * BRANCH) - 1).cast("long"))
+    dealt = docs.select("learned", "text").mapInArrow(count, "window long, learned int, n int")
+    return (dealt.repartition(branch).sortWithinPartitions(branch)
             .mapInArrow(finish, "window long, log float, held boolean"))
 
 
@@ -203,17 +228,16 @@ def scored(docs: DataFrame, learn: Column) -> DataFrame:
                 text = text.as_py()
                 tokens = [*lower_words(text), END_WORD]
                 found = [known[t] for t in tokens if t in known]
-                codes = windows(text)
+                codes, times = np.unique(windows(text), return_counts=True)
                 place = np.searchsorted(common[:-1], codes)
                 there = common[place] == codes
-                rare, times = np.unique(codes[~there], return_counts=True)
                 out["n_tokens"].append(len(tokens))
                 out["n_known"].append(len(found))
                 out["logs"].append(sum(found))
-                out["score"].append(float(common_logs[place[there]].sum(dtype=np.float64)))
+                out["score"].append(float(times[there] @ common_logs[place[there]].astype(np.float64)))
                 out["rare"].append([t for t in tokens if t not in known])
-                out["windows"].append(rare)
-                out["times"].append(times)
+                out["windows"].append(codes[~there])
+                out["times"].append(times[~there])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("learned"),
                  *(pa.array(out[f.name], f.type) for f in list(schema)[2:])], schema=schema)
