@@ -157,7 +157,7 @@ class Encoder:
         self.special = vocabulary.special if special else {}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
-        self.parts, self.pieces = Remembered(self.part), Remembered(self.piece)
+        self.parts = Remembered(self.part)
 
     def part(self, part: str) -> bytes:
         """The ids of what the tokenizer never merges with its neighbours, such as a word."""
@@ -169,29 +169,13 @@ class Encoder:
             ids.extend(transducer.feed(data[at:at + self.window], at + self.window >= len(data)))
         return ids.tobytes()
 
-    def piece(self, piece: str) -> bytes:
-        """The ids of a space and what follows it up to the next one."""
-        if piece.isalpha():
-            return self.part(" " + piece)  # need not be remembered twice
-        if not piece or piece[-1].isspace():
-            raise ValueError("white space before a space")
-        return b"".join(map(self.parts.__getitem__, BYTE_LEVEL_SPLIT.findall(" " + piece)))
-
     def stretches(self, text: str) -> Iterator[bytes]:
         """The ids of plain text, some thousand characters at a time."""
         start = 0
         while start < len(text):
             cut = SAFE_CUT.search(text, start + STRETCH) if len(text) - start > STRETCH else None
             end = cut.end() if cut else len(text)
-            stretch = text[start:end]
-            first, *rest = stretch.split(" ")
-            try:  # most spaces follow another character, and then start a new part
-                if rest and (not first or first[-1].isspace()):
-                    raise ValueError("white space before a space")
-                ids = [*map(self.parts.__getitem__, BYTE_LEVEL_SPLIT.findall(first)), *map(self.pieces.__getitem__, rest)]
-            except ValueError:
-                ids = map(self.parts.__getitem__, BYTE_LEVEL_SPLIT.findall(stretch))
-            yield b"".join(ids)
+            yield b"".join(map(self.parts.__getitem__, BYTE_LEVEL_SPLIT.findall(text[start:end])))
             start = end
 
     def encode(self, text: str | None) -> bytes:
