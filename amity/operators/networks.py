@@ -142,3 +142,66 @@ def core_numbers(edges: DataFrame, users: DataFrame) -> DataFrame:
             return (users.select("user_id").distinct().join(lower, "user_id", "left")
                     .select("user_id", F.coalesce("value", F.lit(0)).cast("int").alias("core")))
         values = lower
+
+
+#: A level of ``user_communities`` ends when fewer than this share of its nodes move, or after so many passes.
+SETTLED_SHARE, MOST_PASSES = 0.01, 20
+
+
+def _settled(links: DataFrame) -> DataFrame:
+    """``(node, home)``: every node beside those neighbours with whom modularity is highest.
+
+    In each pass a random half of the nodes move, so that neighbours seldom swap places.
+    """
+    state = written(links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("home", F.col("node")))
+    n_nodes, whole = state.agg(F.count(F.lit(1)), F.sum("degree")).first()
+    between = links.where("node <> friend")
+    for number in range(MOST_PASSES):
+        turn = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2)) == 0
+        homes = state.select(F.col("node").alias("friend"), "home")
+        ties = (between.where(turn).join(homes, "friend").select("node", "home", "weight")
+                .unionByName(state.where(turn).select("node", "home", F.lit(0).cast("long").alias("weight")))
+                .groupBy("node", "home").agg(F.sum("weight").alias("weight")))
+        sizes = state.groupBy("home").agg(F.sum("degree").alias("size"))
+        own = state.select("node", "degree", F.col("home").alias("own"))
+        stays = F.col("home") == F.col("own")
+        others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
+        gain = F.col("weight") - F.col("degree") * others / F.lit(float(whole))
+        best = (ties.join(sizes, "home").join(own, "node").groupBy("node")
+                .agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "home")).alias("best")))
+        state = written(state.join(best, "node", "left").select(
+            "node", "degree", F.coalesce("best.home", "home").alias("home"),
+            F.coalesce(~F.col("best.stays"), F.lit(False)).alias("moved")))
+        n_moved = state.where("moved").count()
+        state = state.drop("moved")
+        if n_moved < SETTLED_SHARE * n_nodes:
+            break
+    return state.select("node", "home")
+
+
+def user_communities(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """``(user_id, community_id, n_members)``: groups more closely befriended inside than with the rest.
+
+    The Louvain method (Blondel et al., "Fast unfolding of communities in large networks", 2008):
+    users join the neighbours with whom modularity is highest, each group then becomes
+    one node, and so on until no groups join. Parts of a group without a chain of edges between them
+    become groups of their own, which only raises modularity. Users without edges are alone, and
+    ``community_id`` is the smallest user of the group.
+    """
+    links = written(both_directions(edges).select(
+        F.col("user_id").alias("node"), F.col("partner_id").alias("friend"), F.lit(1).cast("long").alias("weight")))
+    member = written(links.select(F.col("node").alias("user_id"), "node").distinct())
+    while not links.isEmpty():
+        homes = _settled(links)
+        n_nodes, n_homes = homes.agg(F.count(F.lit(1)), F.count_distinct("home")).first()
+        if n_homes == n_nodes:
+            break
+        member = written(member.join(homes, "node").select("user_id", F.col("home").alias("node")))
+        links = written(links.join(homes, "node").select(F.col("home").alias("from"), F.col("friend").alias("node"), "weight")
+                        .join(homes, "node").groupBy(F.col("from").alias("node"), F.col("home").alias("friend"))
+                        .agg(F.sum("weight").alias("weight")))
+    first = member.select(F.col("user_id").alias("user_a"), F.col("node").alias("group_a"))
+    second = member.select(F.col("user_id").alias("user_b"), F.col("node").alias("group_b"))
+    inside = edges.join(first, "user_a").join(second, "user_b").where("group_a = group_b")
+    return (friend_components(inside.select("user_a", "user_b"), users)
+            .withColumnRenamed("component_id", "community_id"))

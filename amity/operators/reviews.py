@@ -93,17 +93,24 @@ def place_top_reviewers(reviews: DataFrame, businesses: DataFrame, place: str =
             .orderBy(F.desc("n_reviews"), "user_id").limit(k))
 
 
+def business_categories(businesses: DataFrame) -> DataFrame:
+    """``(business_id, category)``: each category that any row of a business names, once.
+
+    ``categories`` is text such as ``List(Cafes, Food)``; other text names none.
+    """
+    names = F.split(F.regexp_extract("categories", r"(?s)^List\((.*)\)\z", 1), ",")
+    return (businesses.select("business_id", F.explode(names).alias("category"))
+            .select("business_id", F.btrim("category").alias("category"))
+            .where(F.col("category") != "").distinct())
+
+
 def category_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per category: businesses that name it, their starred reviews and the mean stars.
 
-    ``categories`` is text such as ``List(Cafes, Food)``; other text names none.
     Reviews are summed per business before they meet its categories, so a much
     reviewed business is one row in the join.
     """
-    names = F.split(F.regexp_extract("categories", r"(?s)^List\((.*)\)\z", 1), ",")
-    named = (businesses.select("business_id", F.explode(names).alias("category"))
-             .select("business_id", F.btrim("category").alias("category"))
-             .where(F.col("category") != "").distinct())
+    named = business_categories(businesses)
     stars = reviews.groupBy("business_id").agg(F.count("stars").alias("n"), F.sum("stars").alias("total"))
     total = F.coalesce(F.sum("n"), F.lit(0))
     return (named.join(stars, "business_id", "left").groupBy("category")

@@ -8,6 +8,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from amity.operators.joins import salted_join
+from amity.session import written
+
 
 def words(lines: DataFrame, line_col: str = "line", keep_empty: bool = False) -> DataFrame:
     """One row ``word`` per piece of each line split at every U+0020 space.
@@ -99,3 +102,23 @@ def approx_top_words(lines: DataFrame, phi: float = 0.001, eps: float = 0.0001,
     merged = summaries.groupBy("word").agg(F.sum("counter").alias("est_n"))
     return (merged.where(F.col("est_n") >= F.lit(phi - eps) * total)
             .select("word", F.col("est_n").cast("bigint")))
+
+
+def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per ``doc_id``, the ``k`` words that set it apart: ``(doc_id, word, n, n_docs, score, rank)``.
+
+    Words are runs of letters and digits, in lower case. The score is the count in the document
+    times ``ln(N / n_docs)`` (tf-idf), where ``N`` documents have words and ``n_docs`` of them have this one;
+    ties go to the first word. Words of all documents set none apart and are left out.
+
+    Words are counted before they are shuffled, and a word that many documents have is dealt over
+    tasks when it meets its ``n_docs``.
+    """
+    found = lines.select("doc_id", F.explode(F.regexp_extract_all("line", F.lit(r"[\p{L}\p{Nd}]+"), 0)).alias("word"))
+    counts = written(found.groupBy("doc_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+    n_all = counts.select("doc_id").distinct().agg(F.count(F.lit(1))).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") < n_all)
+    score = F.round(F.col("n") * F.log(n_all / F.col("n_docs")), 6)
+    order = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return (salted_join(counts, spread, "word").select("doc_id", "word", "n", "n_docs", score.alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))

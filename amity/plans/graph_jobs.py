@@ -143,6 +143,11 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.friend_components(_edges(spark, data_dir), _adjacency(spark, data_dir))
 
 
+def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which groups of users are more closely befriended among themselves than with the rest."""
+    return networks.user_communities(_edges(spark, data_dir), _adjacency(spark, data_dir))
+
+
 def influence_scores(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """How central each user is, friends of central users counting for more."""
     return networks.influence_scores(_edges(spark, data_dir), _adjacency(spark, data_dir), damping)

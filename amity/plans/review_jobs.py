@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amity import tables
+from amity.operators import reach
 from amity.operators import reviews as ops
+from amity.session import scratch_path
+from amity.streaming import reviews as stream
 
 
 def _businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +86,22 @@ def category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def also_reviewed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every business, the ``k`` others that share most reviewers with it."""
     return ops.also_reviewed(_reviews(spark, data_dir), k)
+
+
+def reviewer_reach(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """How many different reviewers each category reaches in each state and overall, estimated.
+
+    The summaries of these reviews are added to those at ``path``; without it a new folder is begun.
+    """
+    path = path or scratch_path(spark, "reach")
+    reach.add_to_reach(_reviews(spark, data_dir), _businesses(spark, data_dir), path)
+    return reach.reviewer_reach(spark, path)
+
+
+def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews taken from a stream once each, the unusable ones with the reason."""
+    out = scratch_path(spark, "reviews")
+    arriving = stream.read_review_stream(spark, tables.stream_path(data_dir, "reviews"))
+    stream.start_review_load(arriving, _businesses(spark, data_dir), f"{out}/table", f"{out}/_checkpoint",
+                             once=True).awaitTermination()
+    return stream.read_loaded_reviews(spark, f"{out}/table")

@@ -31,3 +31,8 @@ def approx_top_words(spark: SparkSession, data_dir: str, phi: float = 0.001,
                      eps: float = 0.0001) -> DataFrame:
     """Frequent words with approximate counts in bounded memory."""
     return ops.approx_top_words(_lines(spark, data_dir), phi, eps)
+
+
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every document, the ``k`` words that set it apart from the others."""
+    return ops.document_keywords(tables.load(spark, data_dir, "text_lines"), k)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -227,3 +229,27 @@ def test_recommendations_leave_out_rated_items(spark):
     assert all(r.title == (f"title {r.item_id - big}" if r.item_id > big else None) for r in got)
     odd = [(r.item_id - big) % 2 for r in got if r["rank"] == 1]
     assert sum(odd) > 0.8 * len(odd)
+
+
+def test_tuning_scores_every_setting_on_the_same_ratings(spark):
+    # made-up ratings that follow one hidden taste; user 99 has a single rating and can't be predicted
+    rng = random.Random(6)
+    taste = {i: rng.uniform(0.5, 2) for i in range(60)}
+    rows = [(u, i, taste[u] * taste[i + 30]) for u in range(30) for i in range(30) if rng.random() < 0.6]
+    ratings = spark.createDataFrame(rows + rows[:40] + [(99, 5, 3.0)], "user_id long, item_id long, rating double")
+    tuned = ml.factor_model_tuning(ratings, ranks=(1, 2), regularisations=(0.01, 5.0), iterations=5).collect()
+    assert [(r.rank, r.regularisation) for r in tuned] == [(1, 0.01), (1, 5.0), (2, 0.01), (2, 5.0)]
+    assert {r.n_scored for r in tuned} == {len(rows) + 40}
+    [best] = [r for r in tuned if r.chosen]
+    assert best.mse == min(r.mse for r in tuned) < 0.1 and best.regularisation == 0.01
+    path = tempfile.mkdtemp(prefix="amity-factors-") + "/model"
+    ml.save_factors(ml.als_factors(ratings, rank=best.rank, reg=best.regularisation), path)
+    scored = ml.predict_ratings(ratings.union(spark.createDataFrame([(7, 12345, 1.0)], ratings.schema)), path)
+    assert scored.count() == ratings.count()
+    assert ml.mean_squared_error(scored).first().mse < 0.1
+
+
+def test_tuning_without_ratings_chooses_nothing(spark):
+    none = spark.createDataFrame([], "user_id long, item_id long, rating double")
+    rows = ml.factor_model_tuning(none, ranks=(1,), regularisations=(0.1,)).collect()
+    assert [tuple(r) for r in rows] == [(1, 0.1, 0, None, False)]

@@ -107,3 +107,66 @@ def test_no_edges_and_no_users(graph):
     assert {r.core for r in networks.core_numbers(none, user_rows).collect()} == {0}
     assert {round(r.score * 60, 9) for r in networks.influence_scores(none, user_rows).collect()} == {1.0}
     assert networks.friend_components(none, user_rows.limit(0)).count() == 0
+
+
+def modularity(edges, group: dict[int, int]) -> float:
+    inside, degrees = defaultdict(int), defaultdict(int)
+    for a, b in edges:
+        inside[group[a]] += group[a] == group[b]
+        degrees[group[a]] += 1
+        degrees[group[b]] += 1
+    m = len(edges)
+    return sum(inside[g] / m - (d / (2 * m)) ** 2 for g, d in degrees.items())
+
+
+def plain_louvain(edges) -> dict[int, int]:
+    """One node at a time moves to the best group, then groups become nodes."""
+    links = defaultdict(lambda: defaultdict(int))
+    for a, b in edges:
+        links[a][b] += 1
+        links[b][a] += 1
+    group = {user: user for user in links}
+    while True:
+        home, degree = {n: n for n in links}, {n: sum(near.values()) for n, near in links.items()}
+        size, whole, moved = dict(degree), sum(degree.values()), True
+        while moved:
+            moved = False
+            for node, near in links.items():
+                weight = defaultdict(int, {home[node]: 0})
+                for other, w in near.items():
+                    weight[home[other]] += w if other != node else 0
+                size[home[node]] -= degree[node]
+                best = max(weight, key=lambda h: (weight[h] - degree[node] * size[h] / whole, h == home[node]))
+                size[best] += degree[node]
+                moved, home[node] = moved or best != home[node], best
+        if len(set(home.values())) == len(home):
+            return group
+        group = {user: home[node] for user, node in group.items()}
+        merged = defaultdict(lambda: defaultdict(int))
+        for node, near in links.items():
+            for other, w in near.items():
+                merged[home[node]][home[other]] += w
+        links = merged
+
+
+def test_communities_are_as_close_as_those_of_one_task(spark):
+    users, edges = made_up_graph(300, 250)
+    for start in range(0, 280, 20):  # made-up circles of friends
+        circle = users[start:start + 20]
+        edges |= {tuple(sorted(rng.sample(circle, 2))) for _ in range(90)}
+    rows = networks.user_communities(spark.createDataFrame(list(edges), "user_a long, user_b long"),
+                                     spark.createDataFrame([(u,) for u in users], "user_id long")).collect()
+    group = {r.user_id: r.community_id for r in rows}
+    assert len(rows) == len(group) == len(users)
+    assert modularity(edges, group) >= 0.9 * modularity(edges, plain_louvain(edges))
+    inside = neighbours((a, b) for a, b in edges if group[a] == group[b])
+    for r in rows:
+        members = {u for u, g in group.items() if g == r.community_id}
+        assert r.n_members == len(members) and r.community_id == min(members)
+        assert set(distances_from(r.community_id, inside)) == members
+
+
+def test_communities_without_edges(spark):
+    none = spark.createDataFrame([], "user_a long, user_b long")
+    rows = networks.user_communities(none, spark.createDataFrame([(5,), (3,), (5,)], "user_id long")).collect()
+    assert sorted(tuple(r) for r in rows) == [(3, 3, 1), (5, 5, 1)]

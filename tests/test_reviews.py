@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from collections import defaultdict
 
 import pytest
 
+from amity.operators import reach
 from amity.operators import reviews as ops
 from amity.plans import review_jobs
 from amity.plans.reference import reference_sql
@@ -116,3 +118,41 @@ def test_categories_end_at_the_end_of_the_text(spark):
     businesses = spark.createDataFrame([("a", "List(Food)\n"), ("b", "List(Cafes)")], "business_id string, categories string")
     reviews = spark.createDataFrame([("a", 1.0)], "business_id string, stars double")
     assert [tuple(r) for r in ops.category_ratings(reviews, businesses).collect()] == [("Cafes", 1, 0, None)]
+
+
+def exact_reach(reviews, businesses) -> dict:
+    """Reviewers per category and state, and in total, counted with Python sets."""
+    places = defaultdict(lambda: (set(), set()))
+    for business, category, state in businesses:
+        places[business][0].add(category)
+        places[business][1].add(state)
+    users = defaultdict(set)
+    for user, business in reviews:
+        categories, states = places.get(business, ((), ()))
+        for category in {*categories, None} if business in places else ():
+            for state in {*states, None}:
+                users[category, state].add(user)
+    return {key: len(found) for key, found in users.items()}
+
+
+def test_reach_adds_new_reviews_to_stored_summaries(spark):
+    # made-up directory: a business in two categories, one in two states, one that names neither
+    listed = [("a", "Food", "OH"), ("a", "Bars", "OH"), ("b", "Food", "AZ"), ("b", "Food", "OH"), ("c", None, None)]
+    businesses = spark.createDataFrame(
+        [(b, f"1 Oak StAvon, {s.lower()} 44011" if s else "Avon, OH", f"List( {c} )" if c else "Food") for b, c, s in listed],
+        "business_id string, full_address string, categories string")
+    rng = random.Random(4)
+    rows = [(f"u{rng.randrange(9000)}", rng.choice("aaaabcx")) for _ in range(20_000)]
+    path = tempfile.mkdtemp(prefix="amity-reach-") + "/summaries"
+    for part in (rows[:12_000], rows[8_000:], rows[:10]):  # some arrive twice
+        reach.add_to_reach(spark.createDataFrame(part, "user_id string, business_id string"), businesses, path)
+    found = {(r.category, r.state): r.est_reviewers for r in reach.reviewer_reach(spark, path).collect()}
+    want = exact_reach(rows, listed)
+    assert found.keys() == want.keys()
+    assert all(abs(found[key] - n) <= max(1, 0.05 * n) for key, n in want.items())
+
+
+def test_the_last_state_of_an_address_counts(spark):
+    frame = spark.createDataFrame([("a", "Mesa, AZ 12345\nAvon, oh 44011"), ("b", "Avon, OHIO 44011"), ("c", None)],
+                                  "business_id string, full_address string")
+    assert [tuple(r) for r in reach.business_states(frame).collect()] == [("a", "OH")]

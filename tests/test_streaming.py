@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from amity.operators import messages as msg
 from amity.plans import message_jobs
 from amity.streaming import messages as stream
-from tests.helpers import data_dir
+from amity.streaming import reviews as review_stream
+from amity.plans.reference import reference_sql
+from tests.helpers import assert_same, data_dir, duck
 
 
 def _rows(df, cols):
@@ -184,3 +186,33 @@ def test_hashtag_reports_after_restarts_equal_plain_sums(spark, split_records):
 def test_terms_in_any_case_are_one(spark):
     counts = message_jobs.tracked_hashtag_counts(spark, data_dir("odd"), ("#Launch", "#launch")).collect()
     assert [r.term for r in counts] == ["#launch"] and counts[0].n_messages > 0
+
+
+def test_reviews_are_loaded_once_over_restarts(spark):
+    folder = tempfile.mkdtemp(prefix="amity-reviews-")
+    reviews = spark.read.parquet(f"{data_dir('odd')}/reviews.parquet")
+    businesses = spark.read.parquet(f"{data_dir('odd')}/businesses.parquet")
+    part = F.pmod(F.xxhash64("review_id"), F.lit(3))
+    deliveries = [reviews.where(part == 1), reviews.where(part <= 1), reviews]  # most arrive again
+    inbox, out = f"{folder}/inbox", f"{folder}/table"
+    seen = 0
+    for i, delivery in enumerate(deliveries):
+        delivery.coalesce(1).write.parquet(f"{folder}/staged-{i}")
+        _publish(f"{folder}/staged-{i}", inbox, i)
+        source = review_stream.read_review_stream(spark, inbox, max_files_per_trigger=1)
+        review_stream.start_review_load(source, businesses, out, f"{folder}/checkpoint", once=True).awaitTermination()
+        loaded = review_stream.read_loaded_reviews(spark, out)
+        assert loaded.count() == delivery.select("review_id").distinct().count() > seen
+        seen = loaded.count()
+    assert_same(loaded, duck(data_dir("odd")), reference_sql("load_reviews"))
+    accepted = review_stream.read_loaded_reviews(spark, out, "accepted")
+    assert 0 < accepted.count() == loaded.where("reason IS NULL").count() < seen
+
+
+def test_unusable_reviews_have_a_reason(spark):
+    reviews = spark.createDataFrame(
+        [("r1", "u", "b", 3.0), ("r2", "u", "b", None), ("r3", "u", "b", float("nan")), ("r4", "u", "B", None)],
+        review_stream.REVIEW_SCHEMA)
+    directory = spark.createDataFrame([("b",), ("b",)], "business_id string")
+    assert _rows(review_stream.judged_reviews(reviews, directory).fillna("", ["reason"]), ["review_id", "reason"]) == [
+        ("r1", ""), ("r2", "no_stars"), ("r3", "no_stars"), ("r4", "unknown_business")]

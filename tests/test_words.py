@@ -62,3 +62,19 @@ def test_task_summary_bounds_memory():
     exact = {"a": 9, "b": 8, "c": 7, "d": 6, "e": 5, "f": 4, "g": 3, "h": 2}
     for w, c in zip(summary["word"], summary["counter"]):
         assert exact[w] - 44 / 4 <= c <= exact[w]
+
+
+def test_keywords_of_small_documents(spark):
+    lines = spark.createDataFrame(
+        [(1, "The CAT, the cat"), (1, "sat"), (2, "the dog\u2019s bone"), (3, None), (4, "..."), (5, "the")],
+        "doc_id long, line string")
+    rows = [tuple(r) for r in words.document_keywords(lines, 2).orderBy("doc_id", "rank").collect()]
+    assert rows == [(1, "cat", 2, 1, 2.197225, 1), (1, "sat", 1, 1, 1.098612, 2),
+                    (2, "bone", 1, 1, 1.098612, 1), (2, "dog", 1, 1, 1.098612, 2)]
+    assert words.document_keywords(lines.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_keywords_match_sql(spark, folder):
+    assert_same(text_jobs.document_keywords(spark, data_dir(folder)), duck(data_dir(folder)),
+                reference_sql("document_keywords"))
