@@ -1,7 +1,9 @@
 """Find documents that hold benchmark items, also edited or paraphrased ones.
 
-1. A document that shares a word trigram with an item is a candidate, however
-   common the trigram is: in an edited copy any of them may be the only one left.
+1. The trigrams of all items are counted in all documents. The rarer four fifths of
+   an item's trigrams are its seeds, and a document that holds a seed is a candidate. A changed word
+   breaks three trigrams at most, so a copy with up to a quarter of its words changed keeps a seed,
+   whichever words they are.
 2. Candidates are dropped where the words around that place cannot reach
    ``MIN_SCORE`` in any order; this loses no match.
 3. The others are aligned with the item around that place (Smith-Waterman over
@@ -9,13 +11,13 @@
    ``MIN_SCORE`` on the document counts as contaminated.
 
 The benchmark is the query set. It is read in blocks of at most
-``BLOCK_BYTES`` of text and each block is searched for in all documents where
+``BLOCK_BYTES`` of text and each block is counted and searched for in all documents where
 they lie, so documents are never shuffled, and a task holds one block and one
 batch of documents.
 
 Words are compared in lower case without ASCII punctuation around them. Null
 texts have no words. Items with fewer than ``SEED_WORDS`` words match nothing.
-Repeated documents and items give one row per pair of rows.
+Repeated documents and items give one row per pair of rows, and an empty table gives none.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 SEED_WORDS = 3
+#: Share of an item's trigrams, the rarest first, that lead to it.
+SEED_SHARE = 0.8
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_BYTES = 8 << 20
@@ -87,11 +91,22 @@ class ItemIndex:
         self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         self.place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, int)
         self.gram = np.concatenate(grams) if grams else np.empty(0, int)
-        order = np.argsort(self.gram, kind="stable")
-        self.owner, self.place, self.gram = self.owner[order], self.place[order], self.gram[order]
+        self.keep(np.argsort(self.gram, kind="stable"))
+        self.near = np.zeros(len(known) + 1, dtype=bool)  # the last one stands for words of no item
+
+    def keep(self, entries: np.ndarray) -> None:
+        """Keep only these trigrams of items, given in the order of their codes."""
+        self.owner, self.place, self.gram = self.owner[entries], self.place[entries], self.gram[entries]
         self.distinct, self.first = np.unique(self.gram, return_index=True)
         self.size = np.diff(self.first, append=len(self.gram))
-        self.near = np.zeros(len(known) + 1, dtype=bool)  # the last one stands for words of no item
+
+    def keep_seeds(self, counts: np.ndarray) -> None:
+        """Keep the rarest trigrams of each item, by their ``counts`` in the order of ``distinct``."""
+        count = np.repeat(counts, self.size)
+        order = np.lexsort((self.place, count, self.owner))
+        n_grams = np.bincount(self.owner, minlength=len(self.items))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(n_grams) - n_grams, n_grams)
+        self.keep(np.sort(order[rank < np.ceil(SEED_SHARE * np.repeat(n_grams, n_grams))]))
 
     def grams(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and codes of the trigrams made only of words that items use."""
@@ -149,15 +164,34 @@ class ItemIndex:
         return out
 
 
-def _indexes(benchmark: DataFrame, block_bytes: int) -> Iterator[ItemIndex]:
-    """The benchmark block by block."""
+def _trigram_counts(docs: DataFrame, index: ItemIndex) -> np.ndarray:
+    """How often each trigram of the index occurs in all documents; tasks add up before the shuffle."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, total = WordNumbers(index.known), np.zeros(len(index.distinct), dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                np.add.at(total, index.found(words.read(text))[1], 1)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+
+    sums = (docs.select("text").mapInArrow(count, "gram long, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(len(index.distinct), dtype=np.int64)
+    counts[sums["gram"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def _indexes(docs: DataFrame, benchmark: DataFrame, block_bytes: int) -> Iterator[ItemIndex]:
+    """The benchmark block by block, each item with its seeds."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-size // block_bytes)
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
         rows = rows.sort_by([("item_id", "ascending"), ("text", "ascending")]).to_pydict()
-        yield ItemIndex(rows["item_id"], rows["text"])
+        index = ItemIndex(rows["item_id"], rows["text"])
+        index.keep_seeds(_trigram_counts(docs, index))
+        yield index
 
 
 def _matches(text: Column, index: ItemIndex) -> Column:
@@ -177,7 +211,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
                            block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and the place of each benchmark item in a document."""
     found = docs.sparkSession.createDataFrame([], f"doc_id long, match {MATCHES[6:-1]}")
-    for index in _indexes(benchmark, block_bytes):
+    for index in _indexes(docs, benchmark, block_bytes):
         found = found.unionAll(docs.select("doc_id", F.explode(_matches(F.col("text"), index))))
     return found.select("doc_id", "match.*")
 
@@ -186,6 +220,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame,
                          block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     clean = docs
-    for index in _indexes(benchmark, block_bytes):
+    for index in _indexes(docs, benchmark, block_bytes):
         clean = clean.where(F.size(_matches(F.col("text"), index)) == 0)
     return clean

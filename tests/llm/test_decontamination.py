@@ -51,3 +51,36 @@ def test_heavily_edited_copies_are_found(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = sorted((r.doc_id, r.item_id) for r in dec.contaminated_documents(docs, benchmark).collect())
     assert found == [(i, i % 10) for i in range(15)]
+
+
+def test_copies_with_a_quarter_of_the_words_changed_keep_a_seed(spark):
+    # made-up benchmark and documents of few words, so that some trigrams are common
+    words = [f"w{i}" for i in range(12)]
+    items = [" ".join(rng.choices(words, k=40)) for _ in range(8)]
+    texts = [" ".join(w if (k + shift) % 4 else f"x{k}" for k, w in enumerate(item.split()))
+             for item in items for shift in range(4)]
+    texts += [" ".join(rng.choices(words, k=200)) for _ in range(50)] + items[:3] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dec.contaminated_documents(docs, benchmark).collect()}
+    assert {(i, i // 4) for i in range(32)} <= found
+    assert {(82 + i, i % 3) for i in range(60)} <= found
+
+
+def test_candidates_equal_aligning_everything(spark):
+    # made-up benchmark and documents; copies with one word in ten changed, between other words
+    words = [f"word{i}" for i in range(60)]
+    items = [" ".join(rng.choices(words, k=rng.randrange(5, 40))) for _ in range(15)]
+    texts = [" ".join(rng.choices(words, k=30) + [w if rng.random() > 0.1 else "changed" for w in item.split()]
+                      + rng.choices(words, k=30)) for item in items]
+    texts += texts[:2] + [" ".join(rng.choices(words, k=80)) for _ in range(10)] + [None, ""]
+    number = {w: i for i, w in enumerate([*words, "changed"])}
+    coded = lambda text: np.array([number[w] for w in (text or "").split()], dtype=int)
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+            if dec.align(coded(item), coded(text))[0] >= dec.MIN_SCORE * dec.MATCH * len(item.split())}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in dec.contaminated_documents(docs, benchmark).collect()]
+    assert len(found) == len(set(found)) and set(found) == want
+    assert dec.contaminated_documents(docs.limit(0), benchmark).count() == 0
+    assert dec.contaminated_documents(docs, benchmark.limit(0)).count() == 0
