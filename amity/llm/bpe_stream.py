@@ -82,8 +82,11 @@ class Vocabulary:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.wholes = [whole for _, _, whole in merges]
-        #: The place of each merge in the list, by both ids in one number.
-        self.ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
+        #: For each id, the place in the list of its merge with each id after it; then the same for pairs of bytes.
+        self.ranks: list[dict[int, int]] = [{} for _ in self.token_bytes]
+        for rank, (left, right, _) in enumerate(merges):
+            self.ranks[left][right] = rank
+        self.byte_ranks = [self.ranks[a].get(b, len(merges)) for a in self.byte_ids for b in self.byte_ids]
         made = set(self.byte_ids)
         for left, right, whole in merges:
             if left not in made or right not in made:
@@ -93,16 +96,16 @@ class Vocabulary:
 
     def merged(self, data: bytes) -> list[int]:
         """The ids of ``data`` as a part of its own: the earliest merge first, from the left."""
-        ids, never, rank = [self.byte_ids[b] for b in data], len(self.wholes), self.ranks.get
-        ranks = [rank(left << 32 | right, never) for left, right in zip(ids, ids[1:])]
+        ids, never, after, wholes = [self.byte_ids[b] for b in data], len(self.wholes), self.ranks, self.wholes
+        ranks = [self.byte_ranks[a << 8 | b] for a, b in zip(data, data[1:])]
         while ranks and (best := min(ranks)) != never:
             at = ranks.index(best)
-            ids[at] = whole = self.wholes[best]
+            ids[at] = whole = wholes[best]
             del ids[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank(ids[at - 1] << 32 | whole, never)
+                ranks[at - 1] = after[ids[at - 1]].get(whole, never)
             if at < len(ranks):
-                ranks[at] = rank(whole << 32 | ids[at + 1], never)
+                ranks[at] = after[whole].get(ids[at + 1], never)
         return ids
 
 
@@ -131,16 +134,22 @@ class Transducer:
 
 
 class Remembered(dict):
-    """The results of ``function`` for short texts seen lately."""
+    """The results of ``function`` for short texts seen lately.
+
+    When half of the room is used, the results are set aside, and those asked for again come back.
+    """
 
     def __init__(self, function: Callable[[str], bytes]):
         super().__init__()
-        self.function = function
+        self.function, self.aside = function, {}
 
     def __missing__(self, text: str) -> bytes:
-        result = self.function(text)
+        result = self.aside.get(text)
+        if result is None:
+            result = self.function(text)
         if len(text) < 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.aside = dict(self)
                 self.clear()
             self[text] = result
         return result
