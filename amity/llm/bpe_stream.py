@@ -20,10 +20,12 @@ import functools
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, functions as F
 
@@ -34,6 +36,12 @@ REMEMBERED = 300_000
 STRETCH = 1 << 16
 #: A space after another character always starts a new part.
 SAFE_CUT = regex.compile(r"\S(?= )")
+#: Characters of texts encoded together, and bytes of the longest word merged with others.
+TOGETHER, SHORT = 1 << 22, 32
+#: Where texts are cut beside spaces, and how: marks that follow white space go again, as no part may end
+#: there; further marks stand between a letter and a sign, and between the end of a line and a letter.
+CUTS = [(r"([\s\x0B\x1C-\x1F\x{85}\p{Z}])\x00", r"\1"), (r"(\p{L})([!-&(-/:;=?@])", "\\1\0\\2"),
+        (r"([\p{L}\p{P}]\n)(\p{L})", "\\1\0\\2")]
 
 
 def letter_bytes() -> dict[str, int]:
@@ -87,6 +95,11 @@ class Vocabulary:
         for rank, (left, right, _) in enumerate(merges):
             self.ranks[left][right] = rank
         self.byte_ranks = [self.ranks[a].get(b, len(merges)) for a in self.byte_ids for b in self.byte_ids]
+        #: The same once more for arrays: the pairs as sorted numbers with their places, and the tables of bytes.
+        codes = np.array([left << 32 | right for left, right, _ in merges] + [1 << 62])
+        self.pair_ranks = np.argsort(codes)
+        self.pairs = codes[self.pair_ranks]
+        self.tables = np.array(self.byte_ids), np.array(self.byte_ranks), np.array([*self.wholes, 0])
         made = set(self.byte_ids)
         for left, right, whole in merges:
             if left not in made or right not in made:
@@ -108,6 +121,35 @@ class Vocabulary:
                 ranks[at] = after[whole].get(ids[at + 1], never)
         return ids
 
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place in the list of the merge of each pair of ids; the length of the list where there is none."""
+        pairs = left << 32 | right
+        place = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[place] == pairs, self.pair_ranks[place], len(self.wholes))
+
+    def merged_together(self, parts: Sequence[bytes]) -> Iterator[tuple[int, bytes]]:
+        """The place of each of ``parts``, which are equally long, and its ids as ``merged`` gives them.
+
+        Every part still open makes one merge at a time, so those stay equally long.
+        """
+        byte_ids, byte_ranks, wholes = self.tables
+        data = np.frombuffer(b"".join(parts), np.uint8).reshape(len(parts), -1).astype(np.int64)
+        part, ids, ranks = np.arange(len(parts)), byte_ids[data], byte_ranks[data[:, :-1] << 8 | data[:, 1:]]
+        while len(part):
+            best = ranks.min(axis=1, initial=len(wholes) - 1)
+            done = best == len(wholes) - 1
+            size, packed = 4 * ids.shape[1], ids[done].astype("<u4").tobytes()
+            yield from zip(part[done].tolist(), (packed[i:i + size] for i in range(0, len(packed), size)))
+            part, ids, ranks, best = (own[~done] for own in (part, ids, ranks, best))
+            if len(part):
+                row, at, whole = np.arange(len(part)), ranks.argmin(axis=1), wholes[best]
+                ids[row, at] = whole
+                ids = ids[np.arange(ids.shape[1]) != at[:, None] + 1].reshape(len(part), -1)
+                ranks = ranks[np.arange(ranks.shape[1]) != at[:, None]].reshape(len(part), -1)
+                before, after = np.flatnonzero(at > 0), np.flatnonzero(at < ranks.shape[1])
+                ranks[before, at[before] - 1] = self.rank(ids[before, at[before] - 1], whole[before])
+                ranks[after, at[after]] = self.rank(whole[after], ids[after, at[after] + 1])
+
 
 class Transducer:
     """Turns the bytes of one part of a text into ids, holding a bounded number of them."""
@@ -134,22 +176,16 @@ class Transducer:
 
 
 class Remembered(dict):
-    """The results of ``function`` for short texts seen lately.
-
-    When half of the room is used, the results are set aside, and those asked for again come back.
-    """
+    """The results of ``function`` for short texts; all are forgotten when there is no more room."""
 
     def __init__(self, function: Callable[[str], bytes]):
         super().__init__()
-        self.function, self.aside = function, {}
+        self.function = function
 
     def __missing__(self, text: str) -> bytes:
-        result = self.aside.get(text)
-        if result is None:
-            result = self.function(text)
+        result = self.function(text)
         if len(text) < 64:
-            if len(self) >= REMEMBERED // 2:
-                self.aside = dict(self)
+            if len(self) >= REMEMBERED:
                 self.clear()
             self[text] = result
         return result
@@ -166,6 +202,8 @@ class Encoder:
         self.special = vocabulary.special if special else {}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
+        #: Whether no cut of ``CUTS`` can fall into a special token.
+        self.whole_marks = not regex.search(r"[^\w|<>\[\]]", "".join(self.special))
         self.parts = Remembered(self.part)
 
     def part(self, part: str) -> bytes:
@@ -196,6 +234,47 @@ class Encoder:
         return b"".join(self.special[piece].to_bytes(4, "little") if i % 2 else b"".join(self.stretches(piece))
                         for i, piece in enumerate(self.marks.split(text)))
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces of texts. New words are merged together, which is quicker than one by one."""
+        if len(self.parts) >= REMEMBERED // 2:
+            self.parts.clear()
+        found, words = [*map(self.parts.get, pieces)], defaultdict(list)
+        for place, (piece, ids) in enumerate(zip(pieces, found)):
+            if ids is None:
+                data = piece.encode()
+                if len(data) <= SHORT and piece.removeprefix(" ").isalpha():
+                    words[len(data)].append((place, data))
+                else:
+                    found[place] = self.encode(piece)
+        for same_size in words.values():
+            places, parts = zip(*same_size)
+            for i, ids in self.vocabulary.merged_together(parts):
+                self.parts[pieces[places[i]]] = found[places[i]] = ids
+        return found
+
+    def encode_together(self, texts: pa.Array) -> pa.Array:
+        """All ids of each text. Pieces that occur more than once are encoded once."""
+        texts = texts.fill_null("")
+        if (not self.whole_marks or pc.any(pc.match_substring(texts, "\0")).as_py()
+                or pc.max(pc.utf8_length(texts)).as_py() > TOGETHER):
+            return pa.array(map(self.encode, texts.to_pylist()), pa.binary())
+        cut = pc.replace_substring(texts, " ", "\0 ")
+        for pattern, kept in CUTS:
+            cut = pc.replace_substring_regex(cut, pattern, kept)
+        cut = pc.split_pattern(cut, "\0")
+        coded = cut.flatten().dictionary_encode()
+        ids = pa.array(self.encode_pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int32)[cut.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), data])
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """All ids of each text, some million characters at a time."""
+        group = np.cumsum(pc.utf8_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // TOGETHER
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        return pa.concat_arrays([pa.array([], pa.binary()), *(
+            self.encode_together(texts[start:end]) for start, end in zip(starts, [*starts[1:], len(texts)]))])
+
 
 class TextDecoder:
     """Turns ids into text as they come; bytes that are no UTF-8 become replacement characters."""
@@ -228,7 +307,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     definition = read_definition(tokenizer_file)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(map(encoder(definition).encode, texts.to_pylist()), pa.binary())
+        return encoder(definition).encode_all(texts)
 
     return F.arrow_udf(run, "binary")(text)
 

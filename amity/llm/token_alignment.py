@@ -81,20 +81,23 @@ class Pair:
         self.n_ids = max(len(a_bytes), len(self.b_bytes))
         self.signs = [f"{i}{mark}" for mark in ",|;" for i in range(self.n_ids)]
 
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a space and the text by both tokenizers; none unless both give the same bytes back.
+    def tokens(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of a space and each text by both tokenizers; none unless both give the same bytes back.
 
         Byte-level tokens always do, as every byte has one.
         """
-        if text:
-            b = self.pieces.encode(text)  # adds the space itself
-            if b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode():
-                return np.frombuffer(self.encoder.encode(" " + text), "<u4").astype(np.int64), np.array(b, dtype=np.int64)
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        none = np.empty(0, np.int64)
+        encoded = self.encoder.encode_all(pa.array([" " + text if text else None for text in texts], pa.string()))
+        for text, a in zip(texts, encoded):
+            b = self.pieces.encode(text) if text else []  # adds the space itself
+            if text and b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode():
+                yield np.frombuffer(a.as_buffer(), "<u4").astype(np.int64), np.array(b, dtype=np.int64)
+            else:
+                yield none, none
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """The ``FIELDS`` of the texts, which are laid end to end: each text's end is a common one."""
-        ids = [self.tokens(text) for text in texts]
+        ids = [*self.tokens(texts)]
         n_a, n_b = (np.array([len(own[side]) for own in ids], dtype=np.int64) for side in (0, 1))
         a, b = (np.concatenate(side) for side in zip(*ids))
         cuts, other_cuts = map(np.array, common_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])))

@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
@@ -68,6 +69,22 @@ def test_encoding_and_decoding_equal_the_library(spark):
         assert text == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_texts_encoded_together_equal_the_library(monkeypatch):
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_file(path), bpe_stream.Encoder(bpe_stream.Vocabulary(bpe_stream.read_definition(path)))
+    monkeypatch.setattr(bpe_stream, "TOGETHER", 5000)
+    monkeypatch.setattr(bpe_stream, "REMEMBERED", 3000)
+    letters = [*"  \n\n\t\x85\xa0\u3000\x1faab1é漢½²_+<.,'s!?\"-", "the", "<|endoftext|>", "'ll"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(20_000)]
+    texts += [None, "a\0 b", "word " * 2000]
+    rng.shuffle(texts)
+    ids = encoder.encode_all(pa.array(texts)).to_pylist()
+    for text, packed in zip(texts, ids, strict=True):
+        assert np.frombuffer(packed, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
+    assert len(encoder.encode_all(pa.array([], pa.string()))) == 0
+
+
 def test_other_tokenizers_are_refused():
     definition = json.loads(made_up_definition(3))
     with pytest.raises(ValueError):
