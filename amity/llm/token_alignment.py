@@ -40,13 +40,15 @@ FIELDS = f"n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups strin
 
 def common_ends(left: np.ndarray, right: np.ndarray) -> tuple[list[int], list[int]]:
     """How many tokens of each side lie before every common end, for 64-bit ends of the same bytes."""
-    left_bytes, right_bytes, left, right = left.tobytes(), right.tobytes(), left.tolist(), right.tolist()
+    # the last value differs, so no stretch that goes beyond the last token is equal
+    left_bytes, right_bytes = np.append(left, -1).tobytes(), np.append(right, -2).tobytes()
+    left, right, n = left.tolist(), right.tolist(), len(left)
     cuts, other_cuts, i, shift = [], [], 0, 0
-    while i < len(left):
+    while i < n:
         first, step, growing = i, 1, True
         while step:
-            if (i + step <= len(left) and left_bytes[8 * i:8 * (i + step)]
-                    == right_bytes[8 * (i + shift):8 * (i + shift + step)]):
+            at, size = 8 * i, 8 * step
+            if left_bytes[at:at + size] == right_bytes[at + 8 * shift:at + 8 * shift + size]:
                 i += step
                 step = 2 * step if growing else step // 2
             else:
@@ -54,7 +56,7 @@ def common_ends(left: np.ndarray, right: np.ndarray) -> tuple[list[int], list[in
         if i > first:
             cuts += range(first + 1, i + 1)
             other_cuts += range(first + shift + 1, i + shift + 1)
-        if i < len(left):
+        if i < n:
             j = i + shift
             while left[i] != right[j]:
                 if left[i] < right[j]:
