@@ -8,6 +8,9 @@ the chain ends, and its longest length in bytes follows from the merge list
 long a part of the text is. The decoder is a state machine over bytes, which keeps
 at most the start of one character.
 
+Texts of usual length are encoded some million characters at a time, so that each of their
+words is merged once; a longer text goes through the encoder on its own, stretch by stretch.
+
 A null text is an empty one and has no ids; null ids stay null. Ids are 32-bit
 unsigned and little-endian, in one binary value per row. Rows are independent, so
 repeated rows, other columns and empty tables need no care.
