@@ -10,9 +10,11 @@ which broadcasts a small side from its measured size or splits the hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from amity.operators.joins import salted_join
+from amity.operators.numbering import dense_ids
+from amity.operators.overlap import most_shared
 from amity.session import written
 
 DIRECTORY_COLUMNS = ["business_id", "full_address", "categories"]
@@ -179,17 +181,18 @@ def shared_reviewer_pairs(reviews: DataFrame, block_size: int = 1024) -> DataFra
             .select("first_id", "second_id"))
 
 
-def also_reviewed(reviews: DataFrame, k: int = 10, block_size: int = 1024) -> DataFrame:
+def also_reviewed(reviews: DataFrame, k: int = 10, block_size: int = 4096) -> DataFrame:
     """Per business, the ``k`` others that share most reviewers with it, ties by id.
 
-    A reviewer counts once per business, however often and with whatever stars. Pairs are
-    counted before their shuffle, and each business keeps its first ``k`` before the last one.
+    A reviewer counts once per business, however often and with whatever stars. Shared reviewers
+    are counted in memory, block by block (``overlap.most_shared``), so no pair of businesses is shuffled
+    unless it is among the best. Businesses are numbered in the order of their ids first.
     """
-    shared = shared_reviewer_pairs(reviews, block_size).groupBy("first_id", "second_id").agg(
-        F.count(F.lit(1)).alias("n_shared"))
-    both = shared.select(F.explode(F.array(
-        F.struct(F.col("first_id").alias("business_id"), F.col("second_id").alias("also_id"), "n_shared"),
-        F.struct(F.col("second_id").alias("business_id"), F.col("first_id").alias("also_id"), "n_shared"),
-    )).alias("s")).select("s.*")
-    order = Window.partitionBy("business_id").orderBy(F.desc("n_shared"), "also_id")
-    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    reviewed = written(reviews.select("user_id", "business_id").dropna().distinct())
+    businesses = dense_ids(reviewed, "business_id", in_order=True)
+    links = written(reviewed.join(businesses.withColumnRenamed("_index", "id"), "business_id")
+                    .join(dense_ids(reviewed, "user_id").withColumnRenamed("_index", "via"), "user_id").select("id", "via"))
+    return (most_shared(links, k, block_size=block_size)
+            .join(businesses.select(F.col("_index").alias("id"), "business_id"), "id")
+            .join(businesses.select(F.col("_index").alias("match"), F.col("business_id").alias("also_id")), "match")
+            .select("business_id", "also_id", F.col("n_shared").cast("bigint").alias("n_shared"), "rank"))
