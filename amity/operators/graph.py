@@ -11,8 +11,8 @@ friend lists to every pair: each edge is oriented from its lower-degree end
 to its higher-degree end, so a user's out-list never exceeds ``sqrt(2m)``
 entries even when the user is a hub, and the wedges of the oriented graph
 (at most ``O(m^1.5)`` of them, see Suri and Vassilvitskii, "Counting Triangles
-and the Curse of the Last Reducer", WWW 2011) are closed with a join against
-the edge set. Every step is a join or aggregation that Spark partitions by
+and the Curse of the Last Reducer", WWW 2011) are closed where out-lists meet.
+Every step is a join or aggregation that Spark partitions by
 key; nothing collects a user's neighbourhood into one task.
 """
 
@@ -108,8 +108,8 @@ def both_directions(edges: DataFrame) -> DataFrame:
 # Triangles and common friends
 # --------------------------------------------------------------------------
 
-def oriented_edges(edges: DataFrame) -> DataFrame:
-    """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst)``.
+def _ranked_edges(edges: DataFrame) -> DataFrame:
+    """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst, dst_degree)``.
 
     Degrees are a grouped count (pre-aggregated before its shuffle) joined
     to both ends. They are written first: a join shuffles a table it reads,
@@ -124,23 +124,32 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
         (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b")))
     return ranked.select(
         F.when(a_first, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
-        F.when(a_first, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"))
+        F.when(a_first, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"),
+        F.greatest("deg_a", "deg_b").alias("dst_degree"))
+
+
+def oriented_edges(edges: DataFrame) -> DataFrame:
+    """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst)``."""
+    return _ranked_edges(edges).select("src", "dst")
 
 
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as ``(apex, user_a, user_b)`` with ``user_a < user_b``.
 
     ``apex`` is the triangle's lowest-ranked vertex; ``(user_a, user_b)`` is
-    the edge opposite to it. Both sides of the wedge join are the same
-    oriented edge set, so Spark shuffles it once and reuses the exchange.
+    the edge opposite to it. Each user's out-list, in order of rank, meets those of
+    its members: what follows a member in the list can only be found in the member's own.
+    So wedges are shuffled as parts of lists, and only triangles become rows.
     """
-    oriented = oriented_edges(edges)
-    x, y = oriented.alias("x"), oriented.alias("y")
-    wedges = x.join(y, (F.col("x.src") == F.col("y.src")) & (F.col("x.dst") < F.col("y.dst")))
-    open_pairs = wedges.select(F.col("x.src").alias("apex"),
-                               F.col("x.dst").alias("user_a"),
-                               F.col("y.dst").alias("user_b"))
-    return open_pairs.join(edges, ["user_a", "user_b"], "left_semi")
+    by_rank = F.array_sort(F.collect_list(F.struct("dst_degree", "dst")))
+    lists = written(_ranked_edges(edges).groupBy(F.col("src").alias("apex"))
+                    .agg(F.transform(by_rank, lambda d: d["dst"]).alias("out")))
+    after = (lists.select("apex", "out", F.posexplode("out").alias("at", "middle"))
+             .where(F.col("at") + 1 < F.size("out"))
+             .select("apex", "middle", F.expr("slice(out, at + 2, size(out))").alias("later")))
+    met = after.join(lists.select(F.col("apex").alias("middle"), "out"), "middle")
+    closed = met.select("apex", "middle", F.explode(F.array_intersect("later", "out")).alias("last"))
+    return closed.select("apex", F.least("middle", "last").alias("user_a"), F.greatest("middle", "last").alias("user_b"))
 
 
 def _triangle_credits(tris: DataFrame) -> DataFrame:

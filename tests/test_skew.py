@@ -39,6 +39,22 @@ def test_graph_jobs_with_a_hub(spark, hub_folder, job):
     assert_same(getattr(graph_jobs, job)(spark, hub_folder), duck(hub_folder), reference_sql(job))
 
 
+#: Jobs that list triangles.
+LISTING = ["mutual_friend_counts_nonzero"]
+
+
+@pytest.mark.parametrize("job", LISTING)
+def test_wedges_are_never_rows(spark, hub_folder, capsys, job):
+    from amity import tables
+    profiles = spark.createDataFrame([(i, "A", "B", "C St", "D") for i in range(9)],  # made-up people
+                                     "user_id long, first_name string, last_name string, street string, city string")
+    with pytest.MonkeyPatch.context() as patch:
+        load = tables.load
+        patch.setattr(tables, "load", lambda s, d, name: profiles if name == "user_profiles" else load(s, d, name))
+        getattr(graph_jobs, job)(spark, hub_folder).explain()
+    assert "array_intersect(later" in capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def hot_business_folder(spark):
     # made-up directory and reviews: business "hot" holds a third of all reviews
