@@ -41,7 +41,8 @@ def test_graph_jobs_with_a_hub(spark, hub_folder, job):
 
 #: Jobs that list triangles.
 LISTING = ["mutual_friend_counts_nonzero", "user_triangle_counts", "mutual_friend_details",
-           "top_pairs_with_profiles", "top_mutual_pairs", "top_pairs_then_profiles", "mutual_friend_counts"]
+           "top_pairs_with_profiles", "top_mutual_pairs", "top_pairs_then_profiles", "mutual_friend_counts",
+           "mutual_friends"]
 
 
 @pytest.mark.parametrize("job", LISTING)
