@@ -29,15 +29,24 @@ def _vectors(rows: pa.StructArray) -> np.ndarray:
     return rows.field("vector").flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
 
 
+def _least(costs: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` least finite costs in order, ties by position."""
+    near = np.flatnonzero(costs <= np.partition(costs, k - 1)[k - 1]) if k < len(costs) else np.arange(len(costs))
+    best = near[np.argsort(costs[near], kind="stable")[:k]]
+    return best[costs[best] < np.inf]
+
+
 def best_matches(queries: DataFrame, candidates: DataFrame, excluded: DataFrame, k: int,
-                 cost: Callable[[np.ndarray, np.ndarray], np.ndarray], block_size: int = 512) -> DataFrame:
+                 cost: Callable[[np.ndarray, np.ndarray], np.ndarray], block_size: int = 512,
+                 candidate_blocks: int = 8) -> DataFrame:
     """``(id, match, cost, rank)``: per query the ``k`` candidates of its group with the least cost.
 
     ``queries`` and ``candidates`` have ``id``, ``grouping`` and ``vector``, each id once;
     ``excluded`` has the pairs ``(id, match)`` that are no matches. Equal costs are ranked by
-    ``match``. A query without a candidate gives no row.
+    ``match``. A query without a candidate gives no row. Candidates are compared ``candidate_blocks``
+    blocks at a time, as every comparison leaves ``k`` rows per query to sort.
     """
-    sizes = candidates.groupBy("grouping").agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("blocks"))
+    sizes = candidates.groupBy("grouping").agg(F.ceil(F.count(F.lit(1)) / (block_size * candidate_blocks)).cast("int").alias("blocks"))
     n_queries = F.ceil(F.lit(queries.count()) / block_size).cast("int")
 
     def dealt(column: str, blocks: Column) -> Column:
@@ -67,8 +76,7 @@ def best_matches(queries: DataFrame, candidates: DataFrame, excluded: DataFrame,
                 own, found, least = [], [], []
                 for query, barred, row in zip(some.field("id").to_pylist(), some.field("barred"), costs):
                     row[np.searchsorted(ids, barred.values.to_numpy())] = np.inf
-                    best = np.argsort(row, kind="stable")[:k]  # stable: ties stay in order of their ids
-                    best = best[row[best] < np.inf]
+                    best = _least(row, k)  # candidates are in order of their ids
                     own += [query] * len(best)
                     found.append(ids[best])
                     least.append(row[best])

@@ -253,3 +253,11 @@ def test_tuning_without_ratings_chooses_nothing(spark):
     none = spark.createDataFrame([], "user_id long, item_id long, rating double")
     rows = ml.factor_model_tuning(none, ranks=(1,), regularisations=(0.1,)).collect()
     assert [tuple(r) for r in rows] == [(1, 0.1, 0, None, False)]
+
+
+def test_least_costs_keep_ties_in_order_and_leave_out_what_is_barred():
+    import numpy as np
+    from amity.operators.nearest import _least
+    costs = np.array([3.0, 1.0, np.inf, 1.0, 2.0, 2.0, 2.0])
+    assert _least(costs, 4).tolist() == [1, 3, 4, 5]
+    assert _least(costs, 7).tolist() == _least(costs, 9).tolist() == [1, 3, 4, 5, 6, 0]
