@@ -4,13 +4,16 @@ Each works on the edges ``(user_a, user_b)`` of ``graph.undirected_edges`` and k
 one small row per user between passes. That table is written below the shared folder
 after each pass, so a pass never repeats those before it, and a hub's edges, read
 from a table, can be split across tasks.
+Measures whose every pass needs all edges keep those in blocks (``graph_blocks``) instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import numpy as np
+from pyspark.sql import DataFrame, functions as F
 
 from amity.operators.graph import both_directions, edge_degrees
+from amity.operators.graph_blocks import Block, GraphBlocks
 from amity.operators.joins import salted_join
 from amity.session import scratch_path, written
 
@@ -113,16 +116,26 @@ def friend_distances(edges: DataFrame, users: DataFrame, sources: list[int]) ->
             .select("source_id", "user_id", "distance"))
 
 
-def _most_at_least(edge_values: DataFrame, own: Column) -> DataFrame:
-    """Per user, the largest h such that h friends have a value of at least h.
+def _most_at_least(block: Block, values: np.ndarray, received: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Per user, the largest h up to their value such that h friends have a value of at least h.
 
-    Equal values are counted together first, and values above the user's own are one, so
-    a hub is a few rows when its friends are ranked.
+    Users of one block follow each other's changes at once, until only news from other blocks can matter.
     """
-    counted = edge_values.groupBy("user_id", F.least("value", own).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    above = Window.partitionBy("user_id").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
-    return (counted.withColumn("so_far", F.sum("n").over(above)).groupBy("user_id")
-            .agg(F.max(F.least("value", "so_far")).alias("value")))
+    values, received, degrees, n_falls = values.copy(), received.copy(), block.degrees, 0
+    while True:
+        near, most = received[block.friends], np.repeat(values, degrees)
+        falls = np.add.reduceat((near >= most).astype(np.int32), block.first) < values
+        if not falls.any():
+            return values, values, n_falls
+        chosen = np.repeat(falls, degrees)
+        sizes = degrees[falls]
+        first = np.cumsum(sizes) - sizes
+        near = np.minimum(near, most)[chosen]
+        near = near[np.lexsort((-near, np.repeat(np.arange(len(sizes)), sizes)))]
+        so_far = np.arange(1, len(near) + 1) - np.repeat(first, sizes)
+        values[falls] = np.maximum.reduceat(np.minimum(near, so_far), first)
+        block.take_own(received, values)
+        n_falls += len(sizes)
 
 
 def core_numbers(edges: DataFrame, users: DataFrame) -> DataFrame:
@@ -132,16 +145,18 @@ def core_numbers(edges: DataFrame, users: DataFrame) -> DataFrame:
     for which h friends have at least h (Lü et al., "The H-index of a network node and its
     relation to degree and coreness", 2016), until nothing changes.
     """
-    links = written(both_directions(edges))
-    values = written(edge_degrees(edges).select("user_id", F.col("degree").alias("value")))
-    while True:
-        of_friends = (links.join(values, "user_id").select(F.col("partner_id").alias("user_id"), "value")
-                      .join(values.withColumnRenamed("value", "own"), "user_id"))
-        lower = written(_most_at_least(of_friends, F.col("own")))
-        if lower.agg(F.sum("value")).first() == values.agg(F.sum("value")).first():  # values only ever fall
-            return (users.select("user_id").distinct().join(lower, "user_id", "left")
-                    .select("user_id", F.coalesce("value", F.lit(0)).cast("int").alias("core")))
-        values = lower
+    blocks = GraphBlocks(edges)
+    try:
+        mail = blocks.begin(lambda block: (block.degrees.astype(np.int32),) * 2)
+        while True:
+            mail = blocks.advance(mail, _most_at_least, np.int32)
+            if not mail.agg(F.sum("change")).first()[0]:
+                break
+        cores = blocks.kept(mail, np.int32, "value")
+    finally:
+        blocks.close()
+    return (users.select("user_id").distinct().join(cores, "user_id", "left")
+            .select("user_id", F.coalesce("value", F.lit(0)).cast("int").alias("core")))
 
 
 #: A level of ``user_communities`` ends when fewer than this share of its nodes move, or after so many passes.
