@@ -12,8 +12,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from amity.operators.graph import both_directions, edge_degrees
-from amity.operators.graph_blocks import Block, GraphBlocks
+from amity.operators.graph import both_directions
+from amity.operators.graph_blocks import Block, GraphBlocks, Update
 from amity.operators.joins import salted_join
 from amity.session import scratch_path, written
 
@@ -65,26 +65,35 @@ def influence_scores(edges: DataFrame, users: DataFrame, damping: float = 0.85,
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = written(both_directions(edges))
-    state = written(users.select("user_id").distinct().join(edge_degrees(edges), "user_id", "left")
-                    .select("user_id", F.coalesce("degree", F.lit(0)).alias("degree"),
-                            F.lit(1.0).alias("now"), F.lit(0.0).alias("before")))
-    weight, nothing = 1.0, F.lit(None).cast("double")
-    while True:
-        sent = links.join(state.where("degree > 0").select("user_id", (damping * F.col("now") / F.col("degree")).alias("part")), "user_id")
-        passed = (sent.select(F.col("partner_id").alias("user_id"), "part", F.lit(None).cast("long").alias("degree"),
-                              nothing.alias("now"), nothing.alias("before"))
-                  .unionByName(state.withColumn("part", F.lit(0.0)))
-                  .groupBy("user_id").agg(F.max("degree").alias("degree"), F.max("now").alias("now"),
-                                          F.max("before").alias("before"), (1 + F.sum("part")).alias("next")))
-        state = written(passed.select(
-            "user_id", "degree", (F.lit(weight) * (F.col("next") - F.col("before")) + F.col("before")).alias("now"),
-            F.col("now").alias("before"), F.abs(F.col("next") - F.col("now")).alias("off")))
-        off, total = state.agg(F.max("off"), F.sum("before")).first()
-        if off is None or off <= tolerance:
-            return state.select("user_id", (F.col("before") / F.lit(total or 1.0)).alias("score"))
-        weight = 1 / (1 - damping ** 2 / 2) if weight == 1.0 else 1 / (1 - damping ** 2 * weight / 4)
-        state = state.drop("off")
+
+    def start(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        ones = np.ones(len(block.users))
+        return np.concatenate([ones, np.zeros(len(ones))]), damping / block.degrees
+
+    def passed_on(weight: float) -> Update:
+        def update(block: Block, kept: np.ndarray, received: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+            now, before = np.split(kept, 2)
+            following = 1 + np.add.reduceat(received[block.friends], block.first)
+            later = weight * (following - before) + before
+            return np.concatenate([later, now]), damping * later / block.degrees, np.abs(following - now).max()
+        return update
+
+    blocks = GraphBlocks(edges)
+    try:
+        mail, weight = blocks.begin(start), 1.0
+        while True:
+            mail = blocks.advance(mail, passed_on(weight), np.float64)
+            off = mail.agg(F.max("change")).first()[0]
+            if off is None or off <= tolerance:
+                break
+            weight = 1 / (1 - damping ** 2 / 2) if weight == 1.0 else 1 / (1 - damping ** 2 * weight / 4)
+        scores = blocks.kept(mail, np.float64, "t", part=1)  # those that the last pass found to be right
+    finally:
+        blocks.close()
+    whole = written(users.select("user_id").distinct().join(scores, "user_id", "left")
+                    .select("user_id", F.coalesce("t", F.lit(1.0)).alias("t")))
+    total = whole.agg(F.sum("t")).first()[0]
+    return whole.select("user_id", (F.col("t") / F.lit(total or 1.0)).alias("score"))
 
 
 def friend_distances(edges: DataFrame, users: DataFrame, sources: list[int]) -> DataFrame:

@@ -22,6 +22,10 @@ def test_core_numbers_over_many_blocks(graph, small_blocks):
     test_networks.test_core_numbers_equal_peeling(graph)
 
 
+def test_influence_over_many_blocks(graph, small_blocks):
+    test_networks.test_influence_equals_the_solved_equations(graph)
+
+
 def test_core_numbers_of_a_long_chain_take_few_passes(spark, monkeypatch):
     tables, scratch_path = [], session.scratch_path
     monkeypatch.setattr(session, "scratch_path", lambda *parts: tables.append(parts) or scratch_path(*parts))
