@@ -12,13 +12,14 @@ to its higher-degree end, so a user's out-list never exceeds ``sqrt(2m)``
 entries even when the user is a hub, and the wedges of the oriented graph
 (at most ``O(m^1.5)`` of them, see Suri and Vassilvitskii, "Counting Triangles
 and the Curse of the Last Reducer", WWW 2011) are closed where out-lists meet.
+The length of friend lists orients edges as well as degrees do (``sized_edges``).
 Every step is a join or aggregation that Spark partitions by
 key; nothing collects a user's neighbourhood into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from amity.functions.dates import age_in_year, birth_year
 from amity.operators.joins import attach_to_top, salted_join, within_rows
@@ -64,6 +65,27 @@ def undirected_edges(adjacency: DataFrame) -> DataFrame:
             .select("user_a", "user_b"))
 
 
+def sized_edges(adjacency: DataFrame) -> DataFrame:
+    """The edges of ``undirected_edges`` with ``size_a`` and ``size_b``, the lengths of both friend lists.
+
+    Each listing brings the length of its list along, so triangles need no joins to find
+    out who has more friends. A user has one length in all edges: that of their longest line.
+    """
+    length = F.size("friends")
+    lengths = adjacency.groupBy("user_id").agg(F.min(length).alias("least"), F.max(length).alias("size"))
+    if lengths.where("least < size").isEmpty():
+        lines = adjacency.withColumn("size", length)
+    else:
+        lines = adjacency.join(lengths.select("user_id", "size"), "user_id")
+    listed = (lines.select("user_id", "size", F.explode("friends").alias("friend_id"))
+              .where(F.col("friend_id").isNotNull() & (F.col("user_id") != F.col("friend_id"))))
+    forward = F.col("user_id") < F.col("friend_id")
+    return (listed.select(F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b"),
+                          F.when(forward, F.col("size")).alias("from_a"), F.when(~forward, F.col("size")).alias("from_b"))
+            .groupBy("user_a", "user_b").agg(F.max("from_a").alias("size_a"), F.max("from_b").alias("size_b"))
+            .where(F.col("size_a").isNotNull() & F.col("size_b").isNotNull()))
+
+
 def asymmetric_edges(adjacency: DataFrame) -> DataFrame:
     """Listings ``(user_id, friend_id)`` whose reverse listing is missing.
 
@@ -108,8 +130,8 @@ def both_directions(edges: DataFrame) -> DataFrame:
 # Triangles and common friends
 # --------------------------------------------------------------------------
 
-def _ranked_edges(edges: DataFrame) -> DataFrame:
-    """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst, dst_degree)``.
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    """``edges`` with the degrees of their ends as ``size_a`` and ``size_b``.
 
     Degrees are a grouped count (pre-aggregated before its shuffle) joined
     to both ends. They are written first: a join shuffles a table it reads,
@@ -117,38 +139,57 @@ def _ranked_edges(edges: DataFrame) -> DataFrame:
     where the other side comes straight from an aggregation.
     """
     degrees = materialize(edge_degrees(edges))
-    deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
-    deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
-    ranked = edges.join(deg_a, "user_a").join(deg_b, "user_b")
-    a_first = (F.col("deg_a") < F.col("deg_b")) | (
-        (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b")))
+    size_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("size_a"))
+    size_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("size_b"))
+    return edges.join(size_a, "user_a").join(size_b, "user_b")
+
+
+def _ranked_edges(edges: DataFrame) -> DataFrame:
+    """Edges pointed from the lower ``(size, id)`` end: ``(src, dst, dst_size)``.
+
+    Sizes are those of ``sized_edges``, or degrees where ``edges`` have none.
+    """
+    ranked = edges if "size_a" in edges.columns else _with_degrees(edges)
+    a_first = (F.col("size_a") < F.col("size_b")) | (
+        (F.col("size_a") == F.col("size_b")) & (F.col("user_a") < F.col("user_b")))
     return ranked.select(
         F.when(a_first, F.col("user_a")).otherwise(F.col("user_b")).alias("src"),
         F.when(a_first, F.col("user_b")).otherwise(F.col("user_a")).alias("dst"),
-        F.greatest("deg_a", "deg_b").alias("dst_degree"))
+        F.greatest("size_a", "size_b").alias("dst_size"))
 
 
 def oriented_edges(edges: DataFrame) -> DataFrame:
-    """Edges pointed from the lower ``(degree, id)`` end: ``(src, dst)``."""
+    """Edges pointed from the lower ``(size, id)`` end: ``(src, dst)``."""
     return _ranked_edges(edges).select("src", "dst")
 
 
+def _short_hash(user: Column) -> Column:
+    """Two bytes that stand for a user."""
+    return (F.pmod(F.hash(user), F.lit(1 << 16)) - F.lit(1 << 15)).cast("short")
+
+
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as ``(apex, user_a, user_b)`` with ``user_a < user_b``.
 
     ``apex`` is the triangle's lowest-ranked vertex; ``(user_a, user_b)`` is
     the edge opposite to it. Each user's out-list, in order of rank, meets those of
     its members: what follows a member in the list can only be found in the member's own.
-    So wedges are shuffled as parts of lists, and only triangles become rows.
+    Few wedges are part of a triangle, so they are shuffled as parts of lists, with two bytes for each
+    user. Those that seem to close are then looked up in the apex's own list.
     """
-    by_rank = F.array_sort(F.collect_list(F.struct("dst_degree", "dst")))
+    by_rank = F.array_sort(F.collect_list(F.struct("dst_size", "dst")))
     lists = written(_ranked_edges(edges).groupBy(F.col("src").alias("apex"))
                     .agg(F.transform(by_rank, lambda d: d["dst"]).alias("out")))
-    after = (lists.select("apex", "out", F.posexplode("out").alias("at", "middle"))
-             .where(F.col("at") + 1 < F.size("out"))
-             .select("apex", "middle", F.expr("slice(out, at + 2, size(out))").alias("later")))
+    after = (lists.withColumn("hashes", F.transform("out", _short_hash))
+             .select("apex", "hashes", F.posexplode("out").alias("at", "middle"))
+             .where(F.col("at") + 1 < F.size("hashes"))
+             .select("apex", "middle", F.expr("slice(hashes, at + 2, size(hashes))").alias("later")))
     met = after.join(lists.select(F.col("apex").alias("middle"), "out"), "middle")
-    closed = met.select("apex", "middle", F.explode(F.array_intersect("later", "out")).alias("last"))
+    alike = met.select("apex", "middle", "out", F.explode(
+        F.array_intersect("later", F.transform("out", _short_hash))).alias("hash"))
+    likely = alike.select("apex", "middle", F.explode(
+        F.filter("out", lambda user: _short_hash(user) == F.col("hash"))).alias("last"))
+    closed = likely.join(lists, "apex").where(F.array_contains("out", F.col("last")))
     return closed.select("apex", F.least("middle", "last").alias("user_a"), F.greatest("middle", "last").alias("user_b"))
 
 

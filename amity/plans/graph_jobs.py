@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from amity import tables
 from amity.operators import graph, networks
-from amity.session import materialize
+from amity.session import materialize, written
 
 
 def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(graph.undirected_edges(_adjacency(spark, data_dir)))
 
 
+def _sized_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge set for triangle listing, written once, with the length of both friend lists."""
+    return written(graph.sized_edges(_adjacency(spark, data_dir)))
+
+
 def friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean undirected friendship edges, each once, smaller id first."""
     return graph.undirected_edges(_adjacency(spark, data_dir))
@@ -121,7 +126,7 @@ def profile_ages(spark: SparkSession, data_dir: str, as_of_year: int = 2018) ->
 
 def user_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: number of friends and of friendships among those friends."""
-    return graph.user_triangle_counts(_edges(spark, data_dir))
+    return graph.user_triangle_counts(_sized_edges(spark, data_dir))
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from amity.operators import graph
 from amity.plans import graph_jobs
@@ -218,3 +219,22 @@ def test_two_path_join_keys_are_bounded_by_blocks(spark):
         nbrs.setdefault(a, set()).add(b)
         nbrs.setdefault(b, set()).add(a)
     assert total == sum(len(n) * (len(n) - 1) // 2 for n in nbrs.values())
+
+
+def test_list_lengths_orient_edges_without_joins(spark):
+    # made-up lists: user 2 has two lines of different lengths, and nobody lists user 9 back
+    lines = spark.createDataFrame([(1, [2, 3, 9]), (2, [1]), (2, [3, 1, None, 2]), (3, [2, 1]), (4, None)],
+                                  "user_id long, friends array<long>")
+    assert _rows(graph.sized_edges(lines)) == [(1, 2, 3, 4), (1, 3, 3, 2), (2, 3, 4, 2)]
+    even = graph.sized_edges(lines.where("user_id <> 2").unionAll(spark.createDataFrame([(2, [1, 3])], lines.schema)))
+    assert "Join" not in graph.oriented_edges(even)._jdf.queryExecution().optimizedPlan().toString()
+    for edges in (even, graph.sized_edges(lines), graph.undirected_edges(lines)):
+        assert [sorted(triangle) for triangle in _rows(graph.triangles(edges))] == [[1, 2, 3]]
+
+
+def test_users_with_the_same_short_hash_are_told_apart(spark):
+    alike = (spark.range(10, 3000).groupBy(graph._short_hash(F.col("id"))).agg(F.collect_list("id").alias("ids"))
+             .where(F.size("ids") > 1).first().ids)
+    edges = spark.createDataFrame([(1, 2, 1, 2), (1, alike[0], 1, 9), (2, alike[0], 2, 9), (2, alike[1], 2, 9)],
+                                  "user_a long, user_b long, size_a int, size_b int")
+    assert _rows(graph.triangles(edges)) == [(1, 2, alike[0])]
