@@ -68,7 +68,7 @@ def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def mutual_friend_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of friends, ``first_name:city`` of each profiled common friend."""
-    return graph.mutual_friend_details(_edges(spark, data_dir), _profiles(spark, data_dir))
+    return graph.mutual_friend_details(_sized_edges(spark, data_dir), _profiles(spark, data_dir))
 
 
 def pair_mutual_details(spark: SparkSession, data_dir: str, a: int | None = None,
