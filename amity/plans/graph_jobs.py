@@ -109,7 +109,7 @@ def top_youngest_friend_age(spark: SparkSession, data_dir: str, k: int = 10,
 
 def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top pairs among profiled users, with names and streets."""
-    counts = graph.mutual_friend_counts(_edges(spark, data_dir))
+    counts = graph.mutual_friend_counts(_sized_edges(spark, data_dir))
     return graph.top_pairs_with_profiles(counts, _profiles(spark, data_dir), k)
 
 
