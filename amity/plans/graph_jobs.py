@@ -63,7 +63,7 @@ def mutual_friend_counts_nonzero(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` pairs of friends with most friends in common."""
-    return graph.top_pairs(graph.mutual_friend_counts(_edges(spark, data_dir)), k)
+    return graph.top_pairs(graph.mutual_friend_counts(_sized_edges(spark, data_dir)), k)
 
 
 def mutual_friend_details(spark: SparkSession, data_dir: str) -> DataFrame:
