@@ -53,12 +53,12 @@ def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of common friends of every pair of friends, zero included."""
-    return graph.mutual_friend_counts(_edges(spark, data_dir))
+    return graph.mutual_friend_counts(_sized_edges(spark, data_dir))
 
 
 def mutual_friend_counts_nonzero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common-friend counts of the pairs with at least one common friend."""
-    return graph.mutual_friend_counts(_edges(spark, data_dir), keep_zero=False)
+    return graph.mutual_friend_counts(_sized_edges(spark, data_dir), keep_zero=False)
 
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
