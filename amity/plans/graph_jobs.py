@@ -48,7 +48,7 @@ def friend_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common friends of every pair of friends, as an ascending id array."""
-    return graph.mutual_friends(_edges(spark, data_dir))
+    return graph.mutual_friends(_sized_edges(spark, data_dir))
 
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
