@@ -9,12 +9,13 @@ excluded. The log probability of a text is the sum over its bytes and its end.
 The baseline scores each word by its add-one smoothed frequency.
 
 Both learn from counts over all training documents, and what they learn grows
-with the corpus. All windows of the texts (a context and the byte after it) are dealt
-out by the three bytes before the last one. Each of these branches of the trie is complete
+with the corpus. The texts are dealt into chunks of some megabytes. A window (a context and
+the byte after it) of a chunk is sent once, however often it occurs there, to the place of its branch:
+that of the three bytes before the last one. Each of these branches of the trie is complete
 in one place, which finds the chance of its windows, also of those never seen in training;
-the contexts above the branches are few and known everywhere. Texts are then scored where they
-lie: frequent words and windows are looked up in tables whose size is bounded by the
-share of the corpus that an entry must hold, and only the rare ones of each text are joined to theirs.
+the contexts above the branches are few and known everywhere. The chances go back to
+the chunks, where the texts are scored. Frequent words are looked up in a table whose size is bounded by the
+share of the corpus that a word must have, and only the rare ones of each text are joined to theirs.
 """
 
 from __future__ import annotations
@@ -36,27 +37,36 @@ END_WORD = b""
 ORDER = 5
 #: Bytes of a context that name its branch; shorter contexts are known everywhere.
 BRANCH = 3
-#: A word or window is held in memory from this share of the corpus on.
+MARKS = bytes([END] * ORDER)
+#: A word is held in memory from this share of the corpus on.
 WORD_SHARE = 2.0 ** -20
-WINDOW_SHARE = 2.0 ** -20
-#: Words counted and bytes looked at at once in a task; only a matter of memory.
+#: Words counted, bytes looked at at once in a task, and bytes in a chunk of texts; only a matter of memory.
 WORDS_HELD = 300_000
-CHUNK = 1 << 22
+PIECE = 1 << 22
+CHUNK = 1 << 24
 
 
-def padded(text: str | None) -> np.ndarray:
-    """The bytes of the text (A-Z in lower case) between a context of end marks and its end."""
-    own = text.encode().lower() if text else b""
-    return np.frombuffer(bytes([END] * ORDER) + own + bytes([END]), dtype=np.uint8).astype(np.int32)
+def windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts (A-Z in lower case) and their ends: the bytes before it and itself, as one number.
 
-
-def windows(text: str | None) -> np.ndarray:
-    """For every byte of the text and its end: the bytes before it and itself, as one number."""
-    data = padded(text).astype(np.int64)
-    code = data[ORDER:].copy()
+    Also gives how many of them each text has. Before a text stand as many end marks as a context is long.
+    """
+    own = [text.encode().lower() if text else b"" for text in texts]
+    data = np.frombuffer(b"".join(part for text in own for part in (MARKS, text, MARKS[:1])), dtype=np.uint8)
+    sizes = np.array([len(text) + 1 for text in own], dtype=np.int64)
+    code = data[ORDER:].astype(np.int64)
     for back in range(1, ORDER + 1):
-        code |= data[ORDER - back:-back] << 8 * back
-    return code
+        code |= data[ORDER - back:-back].astype(np.int64) << 8 * back
+    inside = np.ones(len(code), dtype=bool)
+    between = np.cumsum(sizes + ORDER)[:-1] - ORDER  # the marks before the next text
+    inside[between[:, None] + np.arange(ORDER)] = False
+    return code[inside], sizes
+
+
+def encoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, in no order, and the place of each code among them."""
+    found = pa.array(codes).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy()
 
 
 def last_bytes(codes: np.ndarray, size: int) -> np.ndarray:
@@ -72,11 +82,12 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("word", pa.binary()), ("short", pa.int64()), ("n", pa.int64())])
 
     def count(batches):
-        for words, *codes in _pieces(batches):
-            for learned, own in zip((1, 0), codes):
-                seen, times = np.unique(last_bytes(own, BRANCH).astype(np.int32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.binary()), pa.array(seen, pa.int64()),
-                                                  pa.array(times * learned, pa.int64())], schema=schema)
+        for words, learned, texts in _pieces(batches):
+            codes, sizes = windows(texts)
+            seen, place = encoded(last_bytes(codes, BRANCH).astype(np.int32))
+            times = np.bincount(place[np.repeat(learned, sizes)], minlength=len(seen))
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(seen), pa.binary()), pa.array(seen, pa.int64()), pa.array(times, pa.int64())], schema=schema)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.keys(), pa.binary()), pa.nulls(len(words), pa.int64()),
                  pa.array(words.values(), pa.int64())], schema=schema)
@@ -85,35 +96,23 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word", "short").agg(F.sum("n").alias("n")))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], with_words: bool = True) -> Iterator[tuple[Counter, np.ndarray, np.ndarray]]:
-    """The words learned, the windows learned and the other windows, of some texts at a time."""
-    words, codes, held = Counter(), ([], []), 0
-
-    def joined() -> tuple[Counter, np.ndarray, np.ndarray]:
-        return words, *(np.concatenate([np.empty(0, np.int64), *own]) for own in codes)
-
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Counter, list[bool], list[str | None]]]:
+    """The words learned, and which texts are learned, of some texts at a time."""
+    words, flags, texts, held = Counter(), [], [], 0
     for batch in batches:
         for learned, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py()
-            if learned and with_words:
+            if learned:
                 words.update(lower_words(text))
                 words[END_WORD] += 1
-            own = windows(text)
-            codes[0 if learned else 1].append(own)
-            held += len(own)
-            if held >= CHUNK or len(words) >= WORDS_HELD:
-                yield joined()
-                words, codes, held = Counter(), ([], []), 0
+            flags.append(learned)
+            texts.append(text)
+            held += len(text or "") + 1
+            if held >= PIECE or len(words) >= WORDS_HELD:
+                yield words, flags, texts
+                words, flags, texts, held = Counter(), [], [], 0
     if held:
-        yield joined()
-
-
-def added_up(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct code once, in order, with the sum of its ``times``."""
-    order = np.argsort(codes, kind="stable")  # quick, as the codes are a few sorted stretches
-    codes = codes[order]
-    first = np.flatnonzero(np.diff(codes, prepend=-1))
-    return codes[first], np.add.reduceat(times[order], first) if len(first) else times
+        yield words, flags, texts
 
 
 def added_context(keys: np.ndarray, n: np.ndarray, below: np.ndarray) -> np.ndarray:
@@ -142,55 +141,76 @@ def chances(codes: np.ndarray, n: np.ndarray, sizes: range, keys: np.ndarray, be
     return below[np.searchsorted(keys, codes)]
 
 
-def window_logs(docs: DataFrame, short: np.ndarray, short_chances: np.ndarray, n_bytes: int) -> DataFrame:
-    """``window``, ``log`` (of its chance) and ``held`` (whether it is frequent) of all windows of ``docs``."""
-    counted = pa.schema([("window", pa.int64()), ("learned", pa.int32()), ("n", pa.int32())])
-    schema = pa.schema([("window", pa.int64()), ("log", pa.float32()), ("held", pa.bool_())])
-
-    def counts(held: list[tuple[np.ndarray, np.ndarray]], learned: int) -> pa.RecordBatch:
-        codes, times = held[learned]
-        times = times.astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(codes), pa.array(times * np.int32(learned)), pa.array(times)], schema=counted)
+class Chunk:
+    """The distinct windows of some texts, in the order in which they are dealt to ``n_places`` by their branch."""
 
-    def count(batches):
-        none = np.empty(0, np.int64), np.empty(0, np.int64)
-        held = [none, none]  # of the texts not learned, and of those learned
-        for _, *codes in _pieces(batches, with_words=False):
-            for learned, own in zip((1, 0), codes):
-                new = np.unique(own, return_counts=True)
-                held[learned] = added_up(*(np.concatenate(pair) for pair in zip(held[learned], new)))
-                if len(held[learned][0]) >= 2 * CHUNK:
-                    yield counts(held, learned)
-                    held[learned] = none
-        yield counts(held, 0)
-        yield counts(held, 1)
-
-    def finished(rows: np.ndarray) -> pa.RecordBatch:
-        codes, place = np.unique(rows[0], return_inverse=True)
-        chance = chances(codes, np.bincount(place, weights=rows[1]), range(BRANCH + 1, ORDER + 2), short, short_chances)
-        held = np.bincount(place, weights=rows[2]) >= WINDOW_SHARE * n_bytes
-        return pa.RecordBatch.from_arrays(
-            [pa.array(codes), pa.array(np.log10(chance).astype(np.float32)), pa.array(held)], schema=schema)
-
-    def finish(batches):
+    def __init__(self, texts: pa.ChunkedArray, n_places: int):
+        #: Per piece of the texts: its distinct windows, the place of each window among them, and the windows per text.
+        self.pieces: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         held, size = [], 0
-        for batch in batches:
-            rows = np.stack([column.to_numpy().astype(np.int64) for column in batch.columns])
-            branch = last_bytes(rows[0], BRANCH + 1) >> 8
-            last = int(np.searchsorted(branch, branch[-1])) if len(branch) else 0
-            if size + last >= CHUNK // 4 and (last or branch[0] != held[-1][0]):
-                yield finished(np.concatenate([*(r for _, r in held), rows[:, :last]], axis=1))
-                held, size, rows = [], 0, rows[:, last:]
-            held.append((branch[-1] if len(branch) else None, rows))
-            size += rows.shape[1]
-        if size:
-            yield finished(np.concatenate([r for _, r in held], axis=1))
-
-    branch = F.shiftright("window", 8).bitwiseAND(F.lit((1 << 8 * BRANCH) - 1).cast("long"))
-    dealt = docs.select("learned", "text").mapInArrow(count, "window long, learned int, n int")
-    return (dealt.repartition(branch).sortWithinPartitions(branch)
-            .mapInArrow(finish, "window long, log float, held boolean"))
+        for text in texts:
+            held.append(text.as_py())
+            size += len(held[-1] or "") + 1
+            if size >= PIECE:
+                self._add(held)
+                held, size = [], 0
+        if held:
+            self._add(held)
+        self.codes = np.unique(np.concatenate([own for own, *_ in self.pieces]))
+        mixed = (last_bytes(self.codes, BRANCH + 1) >> 8) * 2_654_435_761 & 0xFFFFFFFF
+        places = mixed * n_places >> 32
+        self.order = np.argsort(places, kind="stable")
+        self.places, self.first = np.unique(places[self.order], return_index=True)
+
+    def _add(self, texts: list[str | None]) -> None:
+        codes, sizes = windows(texts)
+        self.pieces.append((*encoded(codes), sizes))
+
+    def times(self, learned: np.ndarray) -> np.ndarray:
+        """How often each of ``codes`` occurs in the texts that are learned."""
+        total, start = np.zeros(len(self.codes), dtype=np.int64), 0
+        for own, place, sizes in self.pieces:
+            taken = np.repeat(learned[start:start + len(sizes)], sizes)
+            total[np.searchsorted(self.codes, own)] += np.bincount(place[taken], minlength=len(own))
+            start += len(sizes)
+        return total
+
+    def sums(self, logs: np.ndarray) -> np.ndarray:
+        """The sum over the windows of each text, from the ``logs`` of the windows as they were dealt."""
+        by_code = np.empty(len(logs))
+        by_code[self.order] = logs
+        return np.concatenate([
+            np.add.reduceat(by_code[np.searchsorted(self.codes, own)][place], np.cumsum(sizes) - sizes)
+            for own, place, sizes in self.pieces])
+
+
+def window_logs(docs: DataFrame, short: np.ndarray, short_chances: np.ndarray, n_places: int) -> DataFrame:
+    """``chunk``, ``place`` and ``logs``: of the chances of those windows of a chunk that were dealt to the place."""
+    dealt = pa.schema([("chunk", pa.int64()), ("place", pa.int64()),
+                       ("windows", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
+    schema = pa.schema([("chunk", pa.int64()), ("place", pa.int64()), ("logs", pa.list_(pa.float32()))])
+
+    def count(texts: pa.Table) -> pa.Table:
+        chunk = Chunk(texts.column("text"), n_places)
+        times = chunk.times(texts.column("learned").to_numpy())
+        ends = pa.array(np.append(chunk.first, len(chunk.codes)), pa.int32())
+        own = [pa.ListArray.from_arrays(ends, pa.array(values[chunk.order], kind))
+               for values, kind in ((chunk.codes, pa.int64()), (times, pa.int32()))]
+        number = np.full(len(chunk.places), texts.column("chunk")[0].as_py())
+        return pa.Table.from_arrays([pa.array(number), pa.array(chunk.places), *own], schema=dealt)
+
+    def finish(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        lists = rows.column("windows").combine_chunks()
+        codes, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        times = rows.column("times").combine_chunks().flatten().to_numpy()
+        chance = chances(codes, np.bincount(place, weights=times), range(BRANCH + 1, ORDER + 2), short, short_chances)
+        ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int32)
+        logs = pa.ListArray.from_arrays(ends, pa.array(np.log10(chance).astype(np.float32)[place]))
+        return pa.Table.from_arrays([rows.column("chunk"), rows.column("place"), logs], schema=schema)
+
+    return (docs.groupBy("chunk").applyInArrow(count, "chunk long, place long, windows array<long>, times array<int>")
+            .groupBy("place").applyInArrow(finish, "chunk long, place long, logs array<float>"))
 
 
 def scored(docs: DataFrame, learn: Column) -> DataFrame:
@@ -214,49 +234,36 @@ def scored(docs: DataFrame, learn: Column) -> DataFrame:
     # without any context, all 256 bytes are equally likely
     short_chances = chances(short, times, range(1, BRANCH + 1), np.zeros(1, np.int64), np.full(1, 1 / 256))
     n_bytes = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    logs = stored(window_logs(docs, short, short_chances, n_bytes))
-    held = logs.where("held").select("window", "log").toArrow().sort_by("window")
-    common, common_logs = (np.append(held.column(c).to_numpy(), end) for c, end in (("window", -1), ("log", 0)))
-    schema = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()),
-                        ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()),
-                        ("rare", pa.list_(pa.binary())), ("windows", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
-
-    def score(batches):
-        for batch in batches:
-            out = {name: [] for name in schema.names[2:]}
-            for text in batch.column("text"):
-                text = text.as_py()
-                tokens = [*lower_words(text), END_WORD]
-                found = [known[t] for t in tokens if t in known]
-                codes, times = np.unique(windows(text), return_counts=True)
-                place = np.searchsorted(common[:-1], codes)
-                there = common[place] == codes
-                out["n_tokens"].append(len(tokens))
-                out["n_known"].append(len(found))
-                out["logs"].append(sum(found))
-                out["score"].append(float(times[there] @ common_logs[place[there]].astype(np.float64)))
-                out["rare"].append([t for t in tokens if t not in known])
-                out["windows"].append(codes[~there])
-                out["times"].append(times[~there])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), batch.column("learned"),
-                 *(pa.array(out[f.name], f.type) for f in list(schema)[2:])], schema=schema)
-
-    parts = stored(docs.select("doc_id", "learned", "text").mapInArrow(
-        score, "doc_id long, learned boolean, n_tokens long, n_known long, logs double, score double, "
-               "rare array<binary>, windows array<long>, times array<int>")
+    n_chunks = n_bytes // CHUNK + 1
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)))
+    schema = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                        ("logs", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.binary()))])
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        out = {name: [] for name in ("n_tokens", "n_known", "logs", "rare")}
+        for text in texts.column("text"):
+            tokens = [*lower_words(text.as_py()), END_WORD]
+            own = [*map(known.get, tokens)]
+            rare = [t for t, log in zip(tokens, own) if log is None]
+            out["n_tokens"].append(len(tokens))
+            out["n_known"].append(len(tokens) - len(rare))
+            out["logs"].append(sum(filter(None, own)))
+            out["rare"].append(rare)
+        logs = found.sort_by("place").column("logs").combine_chunks().flatten().to_numpy()
+        out["score"] = Chunk(texts.column("text"), n_chunks).sums(logs)
+        return pa.Table.from_arrays([texts.column("doc_id").cast(pa.int64()), texts.column("learned"),
+                                     *(pa.array(out[f.name], f.type) for f in list(schema)[2:])], schema=schema)
+
+    logs = window_logs(docs, short, short_chances, n_chunks)
+    parts = stored(docs.groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInArrow(
+        score, "doc_id long, learned boolean, n_tokens long, n_known long, logs double, score double, rare array<binary>")
         .withColumn("row", F.monotonically_increasing_id()))
     own = ["n_tokens", "n_known", "logs", "score"]
     rare_words = (parts.select("row", F.explode("rare").alias("word"))
                   .join(words.where(~frequent), "word")
                   .groupBy("row").agg(F.count("n").alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
-    rare_windows = (parts.select("row", F.explode(F.arrays_zip("windows", "times")).alias("w"))
-                    .select("row", F.col("w.windows").alias("window"), F.col("w.times").alias("times"))
-                    .join(logs.where("not held").select("window", "log"), "window")
-                    .groupBy("row").agg(F.sum(F.col("times") * F.col("log").cast("double")).alias("score")))
     whole = (parts.select("row", "doc_id", "learned", *own)
              .unionByName(rare_words, allowMissingColumns=True)
-             .unionByName(rare_windows, allowMissingColumns=True)
              .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("learned").alias("learned"),
                                  *[F.sum(c).alias(c) for c in own]))
     share = float(np.log10(n_train + n_distinct + 1))

@@ -1,5 +1,7 @@
 import math
+import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +87,18 @@ def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch, share):
         data = b"\xff" * ppm.ORDER + texts[i].encode() + b"\xff"
         want = sum(math.log10(chance(counts, data[at - ppm.ORDER:at], data[at])) for at in range(ppm.ORDER, len(data)))
         assert rows[i] == pytest.approx(want, rel=1e-4)
+
+
+def test_windows_are_not_kept_for_each_text(spark):
+    rng = random.Random(3)
+    parts = [f"{rng.randrange(10 ** 6)}" for _ in range(300)]  # made-up words
+    texts = [" ".join(rng.choices(parts, k=150)) for _ in range(1500)]
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def stored() -> int:
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    before = stored()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert ppm.scored(docs, F.col("doc_id") % 2 == 0).where("score < 0").count() == len(texts)
+    assert stored() - before < sum(map(len, texts)) / 4
