@@ -3,8 +3,8 @@
 Both tokenizers cut the same bytes. Where tokens of both end at the same byte, a
 group ends, and all tokens of a group are linked. Most groups are one token against
 one, so the alignment compares whole stretches of ends at the current index shift,
-doubling the stretch while they agree and halving it where they don't; only the group
-behind such a stretch is matched token by token, which gives the next shift.
+doubling the stretch while they agree and taking the first difference where they don't; only the
+group behind such a stretch is matched token by token, which gives the next shift.
 
 Token ids can be carried over from one vocabulary to the other by the links most
 common in a corpus: ``with_corpus_counts`` says how usual the links of each text are.
@@ -33,6 +33,8 @@ from amity.llm.text import stored
 HELD_SHARE = 2.0 ** -20
 #: Characters of text aligned at once; only a matter of memory.
 CHARACTERS_HELD = 1 << 20
+#: Bytes of ends, eight each, that are compared first.
+FIRST_STRETCH = 128
 
 LINKS = "array<struct<a: int, b: int, times: bigint>>"
 FIELDS = f"n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links {LINKS}"
@@ -40,33 +42,49 @@ FIELDS = f"n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups strin
 
 def common_ends(left: np.ndarray, right: np.ndarray) -> tuple[list[int], list[int]]:
     """How many tokens of each side lie before every common end, for 64-bit ends of the same bytes."""
+    cuts, other_cuts = cuts_of(left, right)
+    return cuts.tolist(), other_cuts.tolist()
+
+
+def cuts_of(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``common_ends`` as arrays. Only the groups between equal stretches are gone through one by one."""
     # the last value differs, so no stretch that goes beyond the last token is equal
     left_bytes, right_bytes = np.append(left, -1).tobytes(), np.append(right, -2).tobytes()
-    left, right, n = left.tolist(), right.tolist(), len(left)
-    cuts, other_cuts, i, shift = [], [], 0, 0
+    left_ends, right_ends = memoryview(left_bytes).cast("q"), memoryview(right_bytes).cast("q")
+    number, n, i, shift = int.from_bytes, len(left), 0, 0
+    starts, lasts, shifts = [], [], []
     while i < n:
-        first, step, growing = i, 1, True
-        while step:
-            at, size = 8 * i, 8 * step
-            if left_bytes[at:at + size] == right_bytes[at + 8 * shift:at + 8 * shift + size]:
-                i += step
-                step = 2 * step if growing else step // 2
-            else:
-                growing, step = False, step // 2
-        if i > first:
-            cuts += range(first + 1, i + 1)
-            other_cuts += range(first + shift + 1, i + shift + 1)
+        size = FIRST_STRETCH
+        while True:
+            at = 8 * i
+            other = at + 8 * shift
+            unlike = number(left_bytes[at:at + size], "little") ^ number(right_bytes[other:other + size], "little")
+            if unlike:
+                i += (unlike & -unlike).bit_length() - 1 >> 6  # the lowest bit that differs is in the first end that does
+                break
+            i += size >> 3
+            size *= 2
         if i < n:
+            starts.append(i)
             j = i + shift
-            while left[i] != right[j]:
-                if left[i] < right[j]:
+            end, other_end = left_ends[i], right_ends[j]
+            while end != other_end:
+                if end < other_end:
                     i += 1
+                    end = left_ends[i]
                 else:
                     j += 1
-            i, shift = i + 1, j - i
-            cuts.append(i)
-            other_cuts.append(j + 1)
-    return cuts, other_cuts
+                    other_end = right_ends[j]
+            shift = j - i
+            lasts.append(i)
+            shifts.append(shift)
+            i += 1
+    inside, moved = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
+    inside[starts] += 1
+    inside[lasts] -= 1
+    moved[lasts] = np.diff(shifts, prepend=0)
+    cuts = np.flatnonzero(np.cumsum(inside) == 0)
+    return cuts + 1, cuts + np.cumsum(moved)[cuts] + 1
 
 
 class Pair:
@@ -102,7 +120,7 @@ class Pair:
         ids = [*self.tokens(texts)]
         n_a, n_b = (np.array([len(own[side]) for own in ids], dtype=np.int64) for side in (0, 1))
         a, b = (np.concatenate(side) for side in zip(*ids))
-        cuts, other_cuts = map(np.array, common_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])))
+        cuts, other_cuts = cuts_of(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
         a_sizes, b_sizes = (np.diff(side, prepend=0).astype(np.int64) for side in (cuts, other_cuts))
         before = np.searchsorted(cuts, np.append(0, np.cumsum(n_a)), side="right")
         owner = np.repeat(np.arange(len(texts)), np.diff(before))

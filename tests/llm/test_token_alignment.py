@@ -27,6 +27,15 @@ def test_common_ends_equal_a_plain_comparison():
         assert cuts == tuple([e.index(end) + 1 for end in common] for e in ends)
 
 
+def test_long_equal_stretches_between_shifts():
+    # more equal ends in a row than are compared at once, then one side has tokens of its own
+    left = [*range(1, 400), 450, *range(500, 1200), 1300]
+    right = [*range(1, 400), 420, 430, *range(500, 1200), 1250, 1300]
+    cuts, other_cuts = token_alignment.cuts_of(np.array(left), np.array(right))
+    common = sorted({*left} & {*right})
+    assert [left[i - 1] for i in cuts] == [right[i - 1] for i in other_cuts] == common
+
+
 def plain_groups(text, a, pieces):
     """Groups of ids by walking over both lists of tokens, in the order of the text."""
     if not text:
