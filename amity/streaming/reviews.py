@@ -5,6 +5,7 @@ whatever order it is delivered: the ids already taken are the state of the strea
 One file sink writes the usable reviews to ``status=accepted`` and the others, with the
 reason, to ``status=quarantined``. Its commit log and the checkpoint make every
 review land exactly once, also when the stream is stopped and started again.
+The ids taken are kept on disk (RocksDB), as they grow with the table and would fill the memory of tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from amity.session import state_on_disk
+
 REVIEW_SCHEMA = "review_id string, user_id string, business_id string, stars double"
 UNKNOWN_BUSINESS, NO_STARS = "unknown_business", "no_stars"
 #: Parts into which the reviews of one business are dealt for the directory lookup.
@@ -52,7 +55,8 @@ def start_review_load(reviews: DataFrame, businesses: DataFrame, out_dir: str, c
     writer = (judged.withColumn("status", status).writeStream.format("parquet").partitionBy("status")
               .option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if once else writer
-    return writer.start()
+    with state_on_disk(reviews.sparkSession):
+        return writer.start()
 
 
 def read_loaded_reviews(spark: SparkSession, out_dir: str, status: str | None = None) -> DataFrame:

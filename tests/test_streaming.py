@@ -209,6 +209,18 @@ def test_reviews_are_loaded_once_over_restarts(spark):
     assert 0 < accepted.count() == loaded.where("reason IS NULL").count() < seen
 
 
+def test_ids_of_loaded_reviews_are_kept_on_disk(spark):
+    folder = tempfile.mkdtemp(prefix="amity-reviews-")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.createDataFrame([("r1", "u", "b", 3.0)], review_stream.REVIEW_SCHEMA).write.parquet(f"{folder}/inbox")
+    load = review_stream.start_review_load(
+        review_stream.read_review_stream(spark, f"{folder}/inbox"), spark.createDataFrame([("b",)], "business_id string"),
+        f"{folder}/table", f"{folder}/checkpoint", once=True)
+    load.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in load.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_unusable_reviews_have_a_reason(spark):
     reviews = spark.createDataFrame(
         [("r1", "u", "b", 3.0), ("r2", "u", "b", None), ("r3", "u", "b", float("nan")), ("r4", "u", "B", None)],
